@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +45,9 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _WHOLE_NUMBER = r"\A\s*+[+-]?+\d++\s*+\z"
 
+_TOKENS = f"array{MISSING_TOKENS!r}"
+_LONGEST_TOKEN = max(map(len, MISSING_TOKENS))
+
 
 def quoted(name: str) -> str:
     """Escape a column name that came from a file header and may hold dots or backticks."""
@@ -56,14 +57,21 @@ def quoted(name: str) -> str:
 def present(*path: str) -> Column:
     """The text of a column, or of a field in a struct column; null if it is a missing token."""
     text = f"string({'.'.join(map(quoted, path))})"
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"CASE WHEN {text} NOT IN ({tokens}) THEN {text} END")
-
-
-def parse_number(text: Column) -> Column:
-    """The finite decimal number that ``text`` spells, outer white space aside."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    is_token = f"octet_length({text}) <= {_LONGEST_TOKEN} AND array_contains({_TOKENS}, {text})"
+    return F.expr(f"if({is_token}, NULL, {text})")
+
+
+def parse_number(name: str) -> Column:
+    """The finite decimal number that a column's text spells, outer white space aside."""
+    text = quoted(name)
+    # The pattern costs more than all else. A cast alone is right for text that is unpadded, ends
+    # in a digit and isn't hexadecimal, which is nearly all.
+    is_plain = f"""{text} >= '+' AND contains('0123456789', substring({text}, -1))
+        AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"""
+    number = f"if({is_plain} OR {text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
+    # Only a finite number less itself is zero. Being repeated also gets the parse a generated
+    # method of its own; eight of them inlined are more than the JVM is willing to compile.
+    return F.expr(f"if({number} - {number} = 0, {number}, NULL)")
 
 
 def is_whole_number(text: Column) -> Column:

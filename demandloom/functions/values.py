@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -18,13 +17,12 @@ TOLERANCE = 1e-6
 
 def finite(name: str) -> Column:
     """The number in column ``name``, or null where it is NaN or infinite."""
-    value = F.col(name)
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"if(abs(double(`{name}`)) < double('inf'), `{name}`, NULL)")
 
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, names))
+    return reduce(operator.and_, map(F.isnotnull, names), F.lit(True))
 
 
 def clamp(value: Column, lower: Column | float, upper: Column | float) -> Column:

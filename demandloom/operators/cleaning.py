@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from demandloom.functions import values
 from demandloom.functions.parsing import parse_date, parse_number, present, quoted
+from demandloom.operators.joins import lookup_join
 from demandloom.operators.quantiles import QUARTILES, quantiles, with_quantiles
+from demandloom.sources.scratch import stage
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
 
@@ -27,14 +29,11 @@ def parse_time(
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn columns of any type into finite doubles; everything else becomes null."""
     types = dict(rows.dtypes)
-    return rows.withColumns(
-        {
-            name: parse_number(F.col(name))
-            if types[name] == "string"
-            else values.finite(name).cast("double")
-            for name in columns
-        }
-    )
+    numbers = {
+        name: parse_number(name) if types[name] == "string" else values.finite(name).cast("double")
+        for name in columns
+    }
+    return rows.withColumns(numbers)
 
 
 def drop_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,16 +55,22 @@ def deduplicate(rows: DataFrame, keep_lowest: str | None = None) -> DataFrame:
 
 
 def fill_group_median(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], erase_unkeyed: bool = False
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    erase_unkeyed: bool = False,
+    reused: bool = False,
 ) -> DataFrame:
     """Replace nulls by the exact median of the row's group, if the group has any value.
 
-    Rows with a null key are in no group. They keep their values unless ``erase_unkeyed``.
+    Rows with a null key are in no group. They keep their values unless ``erase_unkeyed``. Set
+    ``reused`` if the result is read several times.
     """
     filled = {name: F.coalesce(name, F.get(f"{name}_quantiles", 0)) for name in columns}
     if erase_unkeyed:
         filled = {name: F.when(values.all_present(keys), value) for name, value in filled.items()}
-    with_medians = with_quantiles(rows, columns, [0.5], keys)
+    medians = stage(quantiles(rows, columns, [0.5], keys))
+    with_medians = lookup_join(rows, medians, keys, reused=reused)
     return with_medians.withColumns(filled).drop(*[f"{name}_quantiles" for name in columns])
 
 

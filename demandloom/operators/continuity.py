@@ -48,7 +48,7 @@ def series_with_gaps(rows: DataFrame, series: SeriesSpec, step: timedelta = ONE_
     return gaps(rows, series, step).select(*series.keys).distinct()
 
 
-def continuity_verdict(rows: DataFrame, series: SeriesSpec, step: timedelta = ONE_DAY) -> DataFrame:
-    """One row with ``n_series_with_gaps``, and ``gap_free`` if that is zero."""
-    counted = series_with_gaps(rows, series, step).agg(F.count("*").alias("n_series_with_gaps"))
+def continuity_verdict(gapped: DataFrame) -> DataFrame:
+    """Sum up ``series_with_gaps`` in one row: their number, and ``gap_free`` if that is zero."""
+    counted = gapped.agg(F.count("*").alias("n_series_with_gaps"))
     return counted.withColumn("gap_free", F.col("n_series_with_gaps") == 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from demandloom.spec import SeriesSpec
 
 TRAIN_SHARE = 0.8
 
+_BLOCK_ROWS = 7
+
 
 def add_calendar(rows: DataFrame, time: str) -> DataFrame:
     """Add ``year``, ``month``, ``day``, ``day_of_week`` (Monday 0) and ``quarter``."""
@@ -47,17 +50,16 @@ def add_history(
     sizes = [*lags, *rolling_means, *prior_means]
     if not sizes or min(sizes) < 1:
         raise ValueError(f"Lags and window sizes must be given and positive, but are {sizes}")
-    value = finite(column)
-
-    def full_mean(frame: WindowSpec, size: int) -> Column:
-        return F.when(F.count(value).over(frame) == size, F.sum(value).over(frame) / size)
+    # NaN, unlike null, spreads through a sum, so no separate count is needed.
+    value = F.coalesce(finite(column), F.lit(math.nan))
 
     def features(window: WindowSpec) -> dict[str, Column]:
         columns = {f"lag_{lag}": F.lag(column, lag).over(window) for lag in lags}
-        for size in rolling_means:
-            columns[f"rolling_mean_{size}"] = full_mean(window.rowsBetween(1 - size, 0), size)
-        for size in prior_means:
-            columns[f"prior_mean_{size}"] = full_mean(window.rowsBetween(-size, -1), size)
+        for name, skipped, means in (("rolling", 0, rolling_means), ("prior", 1, prior_means)):
+            for size in means:
+                is_full = F.row_number().over(window) >= size + skipped
+                mean = F.nanvl(_moving_sum(value, window, size, skipped) / size, F.lit(None))
+                columns[f"{name}_mean_{size}"] = F.when(is_full, mean)
         return columns
 
     return with_series_window(rows, series, max(sizes), features)
@@ -80,3 +82,18 @@ def time_split(
     """The train and the test rows. No time lies on both sides, so test may be empty."""
     is_train = F.col(time) <= time_literal(split_cutoff(rows, time, train_share))
     return rows.filter(is_train), rows.filter(~is_train)
+
+
+def _moving_sum(value: Column, window: WindowSpec, size: int, skipped: int) -> Column:
+    """The sum of the ``size`` rows that end ``skipped`` rows before this one.
+
+    Spark adds up a sliding frame anew for every row, so long ones are put together from the sums
+    of short blocks. Differences of running totals would lose precision after one huge value.
+    """
+    if size < 2 * _BLOCK_ROWS:
+        return F.sum(value).over(window.rowsBetween(1 - size - skipped, -skipped))
+    n_blocks, rest = divmod(size, _BLOCK_ROWS)
+    block = _moving_sum(value, window, _BLOCK_ROWS, 0)
+    ends = [skipped + rest + _BLOCK_ROWS * number for number in range(n_blocks)]
+    total = sum(F.lag(block, end).over(window) for end in ends)
+    return total + _moving_sum(value, window, rest, skipped) if rest else total

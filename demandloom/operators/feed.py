@@ -21,11 +21,13 @@ RAW = "raw"
 def type_fields(lines: DataFrame, date_layout: str = DEFAULT_RULES.date_layout) -> DataFrame:
     """Type the eleven fields, and keep them as they were written in the struct column ``raw``.
 
-    Missing tokens and junk both give null. A date that is already typed is left as it is.
+    Missing tokens and junk both give null. Rows whose date is already typed have been read before,
+    so their date and keys are taken as they are.
     """
-    typed = lines.withColumns({RAW: F.struct(*FIELDS), **{key: present(key) for key in KEYS}})
+    typed = lines.withColumn(RAW, F.struct(*FIELDS))
     if dict(lines.dtypes)[DATE] == "string":
-        typed = parse_time(typed, DATE, date_layout)
+        keys = {key: present(key) for key in KEYS}
+        typed = parse_time(typed, DATE, date_layout).withColumns(keys)
     return coerce_numeric(typed, NUMBERS)
 
 

@@ -20,20 +20,24 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, keeping the column order.
 
-    No broadcast is forced, because a lookup may grow with the data: Spark broadcasts it when its
-    size allows. For the shuffle join beyond that size, the rows of large groups are salted over
-    several tasks, and only those groups' lookup rows are repeated.
+    A lookup may grow with the data, so it is counted, and broadcast only if one task can hold it.
+    Beyond that, both sides are shuffled: the rows of large groups are salted over several tasks,
+    and only those groups' lookup rows are repeated.
 
     Args:
         rows: The large side. Rows are salted by their values, so they should not be all alike.
-        lookup: The side with few rows per key.
+        lookup: The side with few rows per key. It is read twice, so it should be stored.
         keys: Columns of both sides that must be equal. Null keys match nothing.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further condition on the pairs.
+        reused: Whether the result is read several times, and so worth storing if it was shuffled.
     """
+    if lookup.count() <= task_rows(rows.sparkSession):
+        return _join(rows, F.broadcast(lookup), keys, how, where)
     hot = hot_groups(rows, keys)
     if hot is not None:
         n_slices = F.coalesce("_n_slices", F.lit(1))
@@ -42,28 +46,15 @@ def lookup_join(
         rows = attach(rows, hot, keys).withColumn(_SALT, salt).drop("_n_slices")
         lookup = attach(lookup, hot, keys).withColumn(_SALT, every_salt).drop("_n_slices")
         keys = [*keys, _SALT]
+    joined = _join(rows, lookup, keys, how, where).drop(_SALT)
+    return stage(joined) if reused else joined
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
     aliases = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
     condition = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     if where is not None:
         condition.append(where)
-    joined = rows.join(lookup.withColumnsRenamed(aliases), condition, how)
-    return joined.drop(_SALT, *aliases.values())
-
-
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit in one task's memory, and those of all others, if there are any.
-
-    Groups are counted exactly, so the first side is safe to gather into arrays. Keys must not be
-    null; without keys, the table is one group.
-    """
-    limit = task_rows(rows.sparkSession)
-    if rows.count() <= limit:
-        return rows, None
-    if not keys:
-        return rows.limit(0), rows
-    large = stage(rows.groupBy(*keys).count().filter(F.col("count") > limit).select(*keys))
-    if large.isEmpty():
-        return rows, None
-    marked = lookup_join(rows, large.withColumn("_is_large", F.lit(True)), keys)
-    is_large = F.isnotnull("_is_large")
-    return marked.filter(~is_large).drop("_is_large"), marked.filter(is_large).drop("_is_large")
+    return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -37,7 +37,7 @@ def describe(
     ``std`` is the sample standard deviation, and percentiles are named like ``p05`` and ``p50``.
     With ``exact=False`` the percentiles are estimated, in the same pass as everything else.
     """
-    rows = drop_missing(rows, keys) if keys else rows
+    rows = drop_missing(rows, keys)
     ids, names, shares = list(keys), list(columns), [percent / 100 for percent in percents]
     summaries = [_summary(name) for name in columns]
     if not exact:

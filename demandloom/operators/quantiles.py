@@ -13,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.values import all_present
-from demandloom.operators.joins import lookup_join, split_by_group_size
+from demandloom.operators.groups import by_group_size
+from demandloom.operators.joins import lookup_join
 from demandloom.operators.skew import SLICE, plan_slices
 from demandloom.sources.scratch import stage
 
@@ -43,8 +45,7 @@ def quantiles(
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"Probabilities must lie from 0 to 1, but are {list(probabilities)}")
     rows = rows.select(*keys, *[F.col(name).cast("double") for name in columns])
-    if keys:
-        rows = rows.filter(all_present(keys))
+    rows = rows.filter(all_present(keys))
     if not exact:
         estimates = [
             estimated_quantiles(name, probabilities).alias(f"{name}_quantiles") for name in columns
@@ -64,7 +65,8 @@ def medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
 
 def estimated_quantiles(column: str, probabilities: Sequence[float]) -> Column:
     """Aggregate: quantiles from a mergeable summary of bounded size."""
-    return F.percentile_approx(column, list(map(float, probabilities)), ESTIMATE_ACCURACY)
+    shares = ", ".join(f"{probability}D" for probability in probabilities)
+    return F.percentile_approx(column, F.expr(f"array({shares})"), ESTIMATE_ACCURACY)
 
 
 def with_quantiles(
@@ -111,11 +113,8 @@ def _neighbours(
     in floating point a position that is a whole number can come out just below it.
     """
     shares = ", ".join(f"{Decimal(str(probability)):f}BD" for probability in probabilities)
-    small, large = split_by_group_size(rows, keys)
-    if large is None:
-        return _from_arrays(small, keys, columns, shares)
-    found = _from_slices(large, keys, columns, shares)
-    return found.unionByName(_from_arrays(small, keys, columns, shares)) if keys else found
+    task = {"keys": keys, "columns": columns, "shares": shares}
+    return by_group_size(rows, keys, partial(_from_arrays, **task), partial(_from_slices, **task))
 
 
 def _from_arrays(
@@ -182,7 +181,7 @@ def _values_at_positions(values: DataFrame, group: Sequence[str], shares: str) -
         .count()
         .withColumns(
             {
-                "_end": F.coalesce("_n_before", F.lit(0)) + F.sum("count").over(window),
+                "_end": F.zeroifnull("_n_before") + F.sum("count").over(window),
                 "_n": F.coalesce("_n_total", F.sum("count").over(whole)),
             }
         )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.operators.skew import ON_BOUND, SLICE, Slicing, plan_slices
+from demandloom.operators.skew import SLICE, plan_slices
 
 
 def with_running_totals(
@@ -16,7 +16,8 @@ def with_running_totals(
     """Add ``<weight>_running``, up to and including each row, and the group's ``<weight>_total``.
 
     A large group is summed in slices, each of which starts from the sum of those before it.
-    ``order`` must tell the rows of a group apart, and weights must not be null.
+    ``order`` must tell the rows of a group apart, and weights must not be null. A weight of 1
+    gives ranks.
     """
     slicing = plan_slices(rows, keys, order)
     if slicing:
@@ -29,48 +30,8 @@ def with_running_totals(
     for name in weights:
         running, total = F.sum(name).over(so_far), F.sum(name).over(whole)
         if slicing:
-            running += F.coalesce(f"{name}_before", F.lit(0))
+            running += F.zeroifnull(f"{name}_before")
             total = F.coalesce(f"{name}_total", total)
         columns |= {f"{name}_running": running, f"{name}_total": total}
     helpers = [f"{name}_{part}" for name in weights for part in ("before", "within")]
-    return rows.withColumns(columns).drop(SLICE, ON_BOUND, *helpers)
-
-
-def with_mean_ranks(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_id: str
-) -> DataFrame:
-    """Add ``<column>_rank``: the place of each non-null value in its group, from 1.
-
-    Tied values share the mean of their places.
-    """
-    slicings = {name: plan_slices(rows, keys, [name]) for name in columns}
-    ranked = rows
-    for name, slicing in slicings.items():
-        if slicing:
-            ranked = _rank_in_slices(ranked, rows, slicing, row_id)
-        else:
-            ranked = ranked.withColumn(f"{name}_rank", _mean_rank(keys, name))
-    return ranked
-
-
-def _rank_in_slices(ranked: DataFrame, rows: DataFrame, slicing: Slicing, row_id: str) -> DataFrame:
-    """Rank one column. Values on a bound may be most of a group, so they are only counted."""
-    (name,) = slicing.order
-    weights = {"_n": F.lit(1), "_ties": F.col(ON_BOUND).cast("int")}
-    ranked = slicing.assign_with(ranked, slicing.offsets(rows, weights))
-    ties = F.coalesce("_ties_within", F.lit(0))
-    apart = F.when(F.col(ON_BOUND), F.col(row_id))
-    within = F.when(F.col(ON_BOUND), (ties + 1) / 2).otherwise(
-        ties + _mean_rank([*slicing.keys, SLICE, "_apart"], name)
-    )
-    helpers = [f"{weight}_{part}" for weight in weights for part in ("before", "within", "total")]
-    return (
-        ranked.withColumn("_apart", apart)
-        .withColumn(f"{name}_rank", F.coalesce("_n_before", F.lit(0)) + within)
-        .drop(SLICE, ON_BOUND, "_apart", *helpers)
-    )
-
-
-def _mean_rank(keys: Sequence[str], name: str) -> Column:
-    window = Window.partitionBy(*keys).orderBy(name)
-    return (F.rank().over(window) + F.count("*").over(window)) / 2
+    return rows.withColumns(columns).drop(SLICE, *helpers)

@@ -26,7 +26,6 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 64
 
 SLICE = "_slice"
-ON_BOUND = "_on_bound"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -48,20 +47,14 @@ class Slicing:
     most_bounds: int
 
     def assign(self, rows: DataFrame, only_cut: bool = False) -> DataFrame:
-        """Add each row's ``SLICE``, and ``ON_BOUND`` for rows equal to their slice's bound.
-
-        Groups that aren't cut are slice 0, or are left out with ``only_cut``.
-        """
-        place, bounds, found = F.struct(*self.order), F.col("_bounds"), F.col(SLICE)
+        """Add each row's ``SLICE``. Uncut groups are slice 0, or are left out with ``only_cut``."""
         rows = attach(rows, self.bounds, self.keys, "inner" if only_cut else "left")
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumns({"_place": _place(self.order), SLICE: F.lit(0)})
         # An unrolled binary search stays in generated code, unlike a higher-order function.
         for bit in reversed(range(self.most_bounds.bit_length())):
-            step = 1 << bit
-            reached = F.get(bounds, found + (step - 1)) <= place
-            rows = rows.withColumn(SLICE, found + F.when(reached, step).otherwise(0))
-        on_bound = F.get(bounds, found - 1).eqNullSafe(place)
-        return rows.withColumn(ON_BOUND, on_bound).drop("_bounds")
+            is_reached = f"get(_bounds, {SLICE} + {2**bit - 1}) <= _place"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({is_reached}, {2**bit}, 0)"))
+        return rows.drop("_bounds", "_place")
 
     def offsets(self, rows: DataFrame, weights: dict[str, Column]) -> DataFrame:
         """One row per slice of the cut groups, with the sums that a window over it can't see.
@@ -79,7 +72,7 @@ class Slicing:
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {}
         for name in weights:
-            columns[f"{name}_before"] = F.coalesce(F.sum(f"{name}_within").over(earlier), F.lit(0))
+            columns[f"{name}_before"] = F.zeroifnull(F.sum(f"{name}_within").over(earlier))
             columns[f"{name}_total"] = F.sum(f"{name}_within").over(whole)
         return sums.withColumns(columns)
 
@@ -96,7 +89,7 @@ def plan_slices(
     Bounds are sampled rows with at least ``min_rows`` sampled rows from one to the next. Where
     ``order`` tells rows apart, every slice between two bounds thus has ``min_rows`` rows or more.
     """
-    drawn = _sample(rows.select(*keys, F.struct(*order).alias("_place")), min_rows)
+    drawn = _sample(rows.select(*keys, _place(order).alias("_place")), min_rows)
     if drawn is None:
         return None
     sample, per_slice = drawn
@@ -117,7 +110,7 @@ def plan_slices(
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the large groups and the ``_n_slices`` that each needs; None if there are none."""
+    """The keys of the large groups, if there are any, and the ``_n_slices`` that each needs."""
     drawn = _sample(rows.select(*keys))
     if drawn is None:
         return None
@@ -136,6 +129,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
+def _place(order: Sequence[str]) -> Column:
+    """One comparable value for a row's place; a bare column compares much faster than a struct."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def _sample(rows: DataFrame, min_per_slice: int = 1) -> tuple[DataFrame, int] | None:
     """A sample and the number of its rows that stand for one slice; None for a small table."""
     limit, n_rows = task_rows(rows.sparkSession), rows.count()

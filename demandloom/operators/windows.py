@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.values import all_present
 from demandloom.operators.ordering import series_order
-from demandloom.operators.skew import ON_BOUND, SLICE, plan_slices
+from demandloom.operators.skew import SLICE, plan_slices
 from demandloom.sources.scratch import stage
 from demandloom.spec import SeriesSpec
 
@@ -40,7 +40,7 @@ def with_trailing_window(
         .unionByName(borrowed, allowMissingColumns=True)
         .withColumns(columns(in_slice.orderBy(*order)))
         .filter(F.isnull("_from_end"))
-        .drop(SLICE, ON_BOUND, "_from_end")
+        .drop(SLICE, "_from_end")
     )
 
 

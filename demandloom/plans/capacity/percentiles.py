@@ -34,7 +34,9 @@ def summarize_days(readings: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def percentiles_by_period(summaries: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+def percentiles_by_period(
+    summaries: DataFrame, percents: tuple[int, ...] = (50, 95, 99)
+) -> DataFrame:
     """Merge daily summaries into days, weeks from Monday and months, and read off percentiles."""
     starts = {"day": F.col(DAY), "week": F.trunc(DAY, "week"), "month": F.trunc(DAY, "month")}
     period = ["geography", "grain", "period_start"]
@@ -48,7 +50,8 @@ def percentiles_by_period(summaries: DataFrame, percents: tuple[int, ...] = (50,
         F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
         for percent in percents
     ]
-    return merged.select(*period, F.kll_sketch_get_n_double("sketch").alias("n_readings"), *estimates)
+    n_readings = F.kll_sketch_get_n_double("sketch").alias("n_readings")
+    return merged.select(*period, n_readings, *estimates)
 
 
 def approx_utilization_percentiles(

@@ -18,7 +18,7 @@ _PEAK_TOLERANCE = 1e-9
 
 
 def compare_peaks(days: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per geography, service and month: the sum of the regions' peaks, and the peak of their sum."""
+    """Per geography, service and month: the sum of regional peaks, and the peak of their sum."""
     month = ["geography", "service_type", "month_start"]
     located = with_geography(days.filter(F.col(DEMAND) > 0), directory)
     located = located.withColumn("month_start", F.trunc(DAY, "month"))
@@ -77,6 +77,6 @@ def pooled_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each geography's daily capacity among its regions, aiming at 1.25 times their demand."""
+    """Share each geography's daily capacity among its regions, aiming at 1.25 times demand."""
     days = latest_per_day(read_history(spark, data_dir), [DEMAND, CAPACITY])
     return share_fairly(days, read_directory(spark, data_dir))

@@ -30,7 +30,7 @@ from demandloom.sources.tables import read_directory, read_history, read_rates
 
 @dataclass(frozen=True)
 class PlanningTerms:
-    """How far to plan, how surely to cover each day's demand, and the dollars that a change costs."""
+    """How far to plan, how surely to cover each day's demand, and a change's cost in dollars."""
 
     n_weeks: int = 13
     service_level: float = SERVICE_LEVEL
@@ -119,7 +119,7 @@ def _source_additions(schedule: DataFrame) -> DataFrame:
     shares = schedule.groupBy(*pool).agg(covered.alias("covered"))
     transferred = added * F.zeroifnull("covered")
     return (
-        lookup_join(schedule, shares, pool)
+        lookup_join(schedule, stage(shares), pool)
         .withColumns({"transferred_units": transferred, "purchased_units": added - transferred})
         .drop("covered")
     )
@@ -127,7 +127,7 @@ def _source_additions(schedule: DataFrame) -> DataFrame:
 
 @F.pandas_udf(ArrayType(DoubleType()))
 def _cheapest(needs: pd.Series, prices: pd.Series, current: pd.Series, fee: pd.Series) -> pd.Series:
-    """Between two changes it is best to hold just the largest need, so only the weeks are chosen."""
+    """Between two changes it is best to hold just the largest need, so only weeks are chosen."""
     need, weekly_price = np.stack(needs), 7 * np.stack(prices)
     n_series, n_weeks = need.shape
     costs, plans = [np.zeros(n_series)], [np.zeros((n_series, 0))]

@@ -1,7 +1,8 @@
 -- Uses: series_days
 WITH members AS (
     SELECT region, service_type, usage_day, geography,
-           sum(capacity_allocated) OVER pool AS pool_capacity, 1.25e0 * demand_units AS wanted_units,
+           sum(capacity_allocated) OVER pool AS pool_capacity,
+           1.25e0 * demand_units AS wanted_units,
            list(wanted_units) OVER pool AS all_wants
     FROM series_days
     JOIN region_directory USING (region)

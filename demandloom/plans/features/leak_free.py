@@ -16,7 +16,7 @@ from demandloom.operators.joins import lookup_join
 from demandloom.operators.quantiles import medians
 from demandloom.schema import DATE, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
-from demandloom.sources.store import StoredTable
+from demandloom.sources.store import StoredTable, save_tables
 from demandloom.sources.tables import read_history
 from demandloom.spec import HISTORY_SERIES
 
@@ -38,7 +38,7 @@ class TrainStatistics:
         cutoff = split_cutoff(records, DATE)
         train = records.filter(F.col(DATE) <= time_literal(cutoff))
         by_series = stage(medians(train, DEMAND, KEYS))
-        fences = iqr_fences(stage(_fill(train, by_series).select(PREPARED)), [PREPARED]).first()
+        fences = iqr_fences(_fill(train, by_series), [PREPARED]).first()
         return cls(by_series, cutoff, fences.lower_fence, fences.upper_fence)
 
     @classmethod
@@ -49,21 +49,18 @@ class TrainStatistics:
 
     def save(self, folder: str) -> None:
         """Write the tables ``medians`` and ``limits``."""
-        spark = self.medians.sparkSession
-        StoredTable(spark, f"{folder}/medians").replace(self.medians)
-        StoredTable(spark, f"{folder}/limits").replace(
-            spark.range(1, numPartitions=1).select(
-                time_literal(self.cutoff).alias("cutoff"),
-                F.lit(self.lower_fence).cast("double").alias("lower_fence"),
-                F.lit(self.upper_fence).cast("double").alias("upper_fence"),
-            )
+        limits = self.medians.sparkSession.range(1, numPartitions=1).select(
+            time_literal(self.cutoff).alias("cutoff"),
+            F.lit(self.lower_fence).cast("double").alias("lower_fence"),
+            F.lit(self.upper_fence).cast("double").alias("upper_fence"),
         )
+        save_tables(folder, {"medians": self.medians, "limits": limits})
 
     def featurize(self, records: DataFrame) -> DataFrame:
-        """Add ``split``, ``prepared_demand``, its two lags, and the mean of the seven rows before."""
+        """Add ``split``, ``prepared_demand``, its two lags and its mean over seven earlier rows."""
         filled = _fill(label_split(records, DATE, self.cutoff), self.medians)
         capped = clamp(F.col(PREPARED), F.lit(self.lower_fence), F.lit(self.upper_fence))
-        prepared = stage(filled.withColumn(PREPARED, capped))
+        prepared = filled.withColumn(PREPARED, capped)
         return add_history(prepared, PREPARED, HISTORY_SERIES, lags=[1, 7], prior_means=[7])
 
 
@@ -79,5 +76,5 @@ def leak_free_features(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _fill(records: DataFrame, by_series: DataFrame) -> DataFrame:
-    with_median = lookup_join(records, by_series, KEYS)
+    with_median = lookup_join(records, by_series, KEYS, reused=True)
     return with_median.withColumn(PREPARED, F.coalesce(DEMAND, "median")).drop("median")

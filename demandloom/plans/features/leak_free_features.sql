@@ -21,7 +21,8 @@ WITH sides AS (
     ) END AS prepared_demand
     FROM with_quartiles
 )
-SELECT *, lag(prepared_demand, 1) OVER series AS lag_1, lag(prepared_demand, 7) OVER series AS lag_7,
+SELECT *, lag(prepared_demand, 1) OVER series AS lag_1,
+       lag(prepared_demand, 7) OVER series AS lag_7,
        if(count(prepared_demand) OVER seven = 7, avg(prepared_demand) OVER seven, NULL)
            AS prior_mean_7
 FROM prepared

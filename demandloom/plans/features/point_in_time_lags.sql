@@ -1,7 +1,8 @@
 -- Uses: series_lines
 WITH pairs AS (
     SELECT d.region, d.service_type, d.usage_day, l.line_id, l.demand_units,
-           d.usage_day - l.usage_day AS age, l.received_at <= d.usage_day + INTERVAL 12 HOUR AS known
+           d.usage_day - l.usage_day AS age,
+           l.received_at <= d.usage_day + INTERVAL 12 HOUR AS known
     FROM (SELECT DISTINCT region, service_type, usage_day FROM series_lines) d
     JOIN series_lines l USING (region, service_type)
     WHERE age IN (0, 1, 7)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.values import clamp, ratio, sorted_quantile
 from demandloom.operators.daily import days_around, latest_per_day
 from demandloom.plans.forecasting.blend import Blend
-from demandloom.plans.forecasting.seasonal import with_weekday_factor
+from demandloom.plans.forecasting.seasonal import idle_chance, with_weekday_factor
 from demandloom.schema import COST, DAY, DEMAND, KEYS
 from demandloom.sources.scratch import stage
 from demandloom.sources.tables import read_history
@@ -30,11 +30,12 @@ def learn_fills(days: DataFrame) -> DataFrame:
     """
     factor, base = F.col("factor"), F.col("base")
     surroundings = (
-        with_weekday_factor(days)
-        .withColumn("units_per_dollar", ratio(F.col(DEMAND), F.col(COST)))
+        with_weekday_factor(days.withColumn("busy", F.nullifzero(DEMAND)), "busy")
+        .withColumn("units_per_dollar", ratio(F.col("busy"), F.col(COST)))
         .withColumns(
             {
                 "median_fill": F.median(DEMAND).over(Window.partitionBy(*KEYS)),
+                "idle_chance": idle_chance(),
                 "levels": _others("adjusted", _REACH_DAYS),
                 "adjacent": _others("adjusted", 1),
                 "prices": _others("units_per_dollar", _REACH_DAYS),
@@ -54,12 +55,14 @@ def learn_fills(days: DataFrame) -> DataFrame:
         clamp(hints[name], base / limit, base * limit).alias(name)
         for name, limit in _HINT_LIMITS.items()
     ]
+    # Where the series is billed at all, a day's cost tells whether it was idle.
+    is_unbilled = F.when(price.isNotNull() & (F.col("idle_chance") > 0), F.col(COST) == 0)
+    is_idle = F.coalesce(is_unbilled, F.col("idle_chance") > 0.5).alias("is_idle")
     estimates = surroundings.withColumn("base", F.coalesce(level, "median_fill") * factor)
-    estimates = stage(estimates.select(*days.columns, "median_fill", "base", *limited))
+    estimates = stage(estimates.select(*days.columns, "median_fill", "base", is_idle, *limited))
     blend = Blend.fit(estimates, DEMAND, "base", list(hints))
-    return estimates.filter(F.isnull(DEMAND)).select(
-        *days.columns, "median_fill", blend.estimate("base").alias("learned_fill")
-    )
+    learned = F.when(F.col("is_idle"), 0.0).otherwise(blend.estimate("base")).alias("learned_fill")
+    return estimates.filter(F.isnull(DEMAND)).select(*days.columns, "median_fill", learned)
 
 
 def impute_demand_learned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.functions.values import clamp, sorted_quantile
-from demandloom.operators.cleaning import drop_missing
 from demandloom.operators.daily import latest_per_day
 from demandloom.operators.joins import lookup_join
 from demandloom.operators.windows import with_series_window
 from demandloom.plans.forecasting.blend import Blend
-from demandloom.plans.forecasting.seasonal import factors_by_weekday, with_weekday_factor
+from demandloom.plans.forecasting.seasonal import by_weekday, with_weekday_factor
 from demandloom.plans.preparation.cleaning import clean
 from demandloom.plans.preparation.featurize import featurize
 from demandloom.schema import DATE, DEMAND, KEYS
@@ -44,7 +43,7 @@ class OneStepModel:
     def fit(cls, train: DataFrame) -> OneStepModel:
         """Learn from cleaned rows."""
         days = with_weekday_factor(latest_per_day(train, [DEMAND], sequence="line_id"))
-        factors = stage(days.groupBy(*KEYS).agg(factors_by_weekday().alias("factors")))
+        factors = stage(days.groupBy(*KEYS).agg(by_weekday("factor", F.lit(1.0)).alias("factors")))
         return cls(factors, Blend.fit(_with_estimates(train, factors), DEMAND, "base", _HINTS))
 
     @classmethod
@@ -62,7 +61,8 @@ class OneStepModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_demand`` to all rows that follow one with a demand, in any series."""
         estimated = _with_estimates(rows, self.factors)
-        return estimated.select(*rows.columns, self.blend.estimate("base").alias("predicted_demand"))
+        predicted = self.blend.estimate("base").alias("predicted_demand")
+        return estimated.select(*rows.columns, predicted)
 
 
 def predict_test_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def predict_test_demand(spark: SparkSession, data_dir: str, output: str | None =
 
 def _with_estimates(rows: DataFrame, factors: DataFrame) -> DataFrame:
     factor = F.coalesce(F.get("factors", F.weekday(DATE)), F.lit(1.0))
-    rows = lookup_join(rows, factors, KEYS).withColumn("factor", factor).drop("factors")
+    rows = lookup_join(rows, factors, KEYS, reused=True).withColumn("factor", factor)
     adjusted = F.col(DEMAND) / F.col("factor")
 
     def earlier(window: WindowSpec) -> dict:
@@ -107,7 +107,9 @@ def _with_estimates(rows: DataFrame, factors: DataFrame) -> DataFrame:
     base = F.col("base")
     lowest, highest = base * (1 - _MAX_DEVIATION), base * (1 + _MAX_DEVIATION)
     return (
-        with_series_window(stage(rows), FEED_SERIES, _LEVEL_ROWS, earlier)
+        with_series_window(rows.drop("factors"), FEED_SERIES, _LEVEL_ROWS, earlier)
         .withColumn("base", sorted_quantile(F.col("recent"), 0.5) * F.col("factor"))
-        .withColumns({name: clamp(F.col(name) * F.col("factor"), lowest, highest) for name in _HINTS})
+        .withColumns(
+            {name: clamp(F.col(name) * F.col("factor"), lowest, highest) for name in _HINTS}
+        )
     )

@@ -21,7 +21,7 @@ SERVICE_LEVEL = 0.95
 
 
 def forecast_with_intervals(days: DataFrame, origin: date) -> DataFrame:
-    """Four weeks of forecasts with 80 percent intervals, beside the last week's mean and actuals."""
+    """Four weeks of forecasts with 80 percent intervals, beside actuals and a flat baseline."""
     forecasts = forecast_demand(days, origin, FORECAST_DAYS, {"lower_80": 0.1, "upper_80": 0.9})
     baseline = F.col("last_week_mean").alias("baseline")
     return with_actuals(forecasts, days.filter(F.col(DAY) > origin)).select(
@@ -57,7 +57,7 @@ def forecast_four_weeks(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def recommend_capacity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Size the history's last two weeks from the time before, into the table ``recommendations``."""
+    """Size the history's last two weeks from the time before, saved as ``recommendations``."""
     history = read_history(spark, data_dir)
     origin = latest_day(history) - timedelta(days=PLAN_DAYS)
     path = f"{output_folder(spark, output, 'recommend_capacity')}/recommendations"

@@ -1,7 +1,13 @@
-"""The backbone of the demand models: a level that spikes can't move, times a weekday factor."""
+"""The backbone of the demand models: a level that spikes can't move, times a weekday factor.
+
+Some series are idle on most days, and their median would hide the days that need capacity. So the
+chance of an idle day and the demand on the other days are modelled apart (Croston, 1972).
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping
 from datetime import date
 from statistics import NormalDist
@@ -9,7 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from demandloom.functions.values import ratio, sorted_quantile
+from demandloom.functions.values import clamp, ratio, sorted_quantile
 from demandloom.operators.daily import by_day, days_around, days_earlier
 from demandloom.operators.quantiles import estimated_quantiles
 from demandloom.schema import DAY, DEMAND, KEYS
@@ -25,6 +31,11 @@ _TREND_DAMPING = 0.5
 _MIN_FACTOR = 0.01
 _MIN_NOISE = 0.01
 
+# A share of idle days this far from the usual one, over four weeks, means that the usual has ended.
+_IDLE_SHIFT = 0.35
+
+_PERCENTS = range(1, 100)
+
 
 def with_weekday_factor(days: DataFrame, demand: str = DEMAND) -> DataFrame:
     """Add each day's ``factor``, and its demand ``adjusted`` by it.
@@ -48,10 +59,21 @@ def moving_median(value: Column | str, frame: WindowSpec) -> Column:
     return sorted_quantile(F.sort_array(F.collect_list(value).over(frame)), 0.5)
 
 
-def factors_by_weekday() -> Column:
-    """Aggregate over a series: its seven factors from Monday on."""
-    factors = [F.max(F.when(F.weekday(DAY) == weekday, F.col("factor"))) for weekday in range(7)]
-    return F.array(*[F.coalesce(factor, F.lit(1.0)) for factor in factors])
+def idle_chance() -> Column:
+    """The share of the series' demands on this weekday that are zero.
+
+    The share over all weekdays counts as one more day, so that a few weeks never give certainty.
+    """
+    is_idle = (F.col(DEMAND) == 0).cast("int")
+    series, weekday = Window.partitionBy(*KEYS), Window.partitionBy(*KEYS, F.weekday(DAY))
+    n_idle = F.zeroifnull(F.sum(is_idle).over(weekday)) + F.avg(is_idle).over(series)
+    return n_idle / (F.count(is_idle).over(weekday) + 1)
+
+
+def by_weekday(name: str, default: Column) -> Column:
+    """Aggregate over a series: the seven values, from Monday on, of a column fixed by weekday."""
+    values = [F.expr(f"max({name}) FILTER (WHERE weekday({DAY}) = {day})") for day in range(7)]
+    return F.array(*[F.coalesce(value, default) for value in values])
 
 
 def forecast_demand(
@@ -71,35 +93,36 @@ def forecast_demand(
         min_days: A series is active with this many demands, one of them in the origin's week.
 
     Returns:
-        Keys, ``forecast_day``, ``last_week_mean``, ``forecast`` and the bounds, none negative.
+        Keys, ``forecast_day``, ``last_week_mean``, the median ``forecast`` and the bounds.
     """
     fitted = stage(_fit(days.filter(F.col(DAY) <= origin)))
-    errors = _error_quantiles(fitted, -(-horizon // 7), list(bounds.values()))
-    in_last_week = F.datediff(F.lit(origin), DAY) < 7
+    errors = _error_percentiles(fitted, n_weeks=math.ceil(horizon / 7))
+    age, is_idle = F.datediff(F.lit(origin), DAY), (F.col(DEMAND) == 0).cast("int")
+    usual_idle, recent_idle = F.avg(is_idle), F.avg(F.when(age < 28, is_idle))
+    idle_chances = F.when(
+        F.abs(recent_idle - usual_idle) > _IDLE_SHIFT, F.array_repeat(recent_idle, 7)
+    ).otherwise(by_weekday("idle_chance", usual_idle))
+    last_known = F.when(F.isnotnull("level"), F.col(DAY))
     active = (
         fitted.groupBy(*KEYS)
         .agg(
             F.count("*").alias("n_days"),
-            F.avg(F.when(in_last_week, F.col(DEMAND))).alias("last_week_mean"),
-            factors_by_weekday().alias("factors"),
-            *[F.max_by(name, DAY).alias(name) for name in ("level", "slope", "noise")],
+            F.avg(F.when(age < 7, F.col(DEMAND))).alias("last_week_mean"),
+            by_weekday("factor", F.lit(1.0)).alias("factors"),
+            idle_chances.alias("idle_chances"),
+            *[F.max_by(name, last_known).alias(name) for name in ("level", "slope", "noise")],
         )
         .filter((F.col("n_days") >= min_days) & F.isnotnull("last_week_mean"))
     )
-    ahead = F.col("ahead")
+    weekday = F.weekday("forecast_day")
     future = (
         active.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("forecast_day", F.date_add(F.lit(origin), ahead))
-        .withColumn("factor", F.get("factors", F.weekday("forecast_day")))
-        .withColumn("errors", F.get(F.lit(errors), ((ahead - 1) / 7).cast("int")))
+        .withColumn("forecast_day", F.date_add(F.lit(origin), "ahead"))
+        .withColumns({"factor": F.get("factors", weekday), "idle": F.get("idle_chances", weekday)})
     )
-    expected, unit = _projection(F.col("level"), F.col("slope"), ahead)
-    columns = {"forecast": expected}
-    for place, (name, chance) in enumerate(bounds.items()):
-        on_its_side = F.least if chance < 0.5 else F.greatest
-        columns[name] = expected + unit * on_its_side(F.get("errors", place), F.lit(0.0))
-    non_negative = [F.greatest(value, F.lit(0.0)).alias(name) for name, value in columns.items()]
-    return future.select(*KEYS, "forecast_day", "last_week_mean", *non_negative)
+    chances = {"forecast": 0.5, **bounds}
+    quantiles = [_quantile(errors, chance).alias(name) for name, chance in chances.items()]
+    return future.select(*KEYS, "forecast_day", "last_week_mean", *quantiles)
 
 
 def with_actuals(forecasts: DataFrame, days: DataFrame) -> DataFrame:
@@ -109,17 +132,17 @@ def with_actuals(forecasts: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _fit(days: DataFrame) -> DataFrame:
-    """Each day's ``level`` and ``slope`` as seen on that day, and the series' relative ``noise``."""
+    """Each day's ``level`` and ``slope`` as seen then, and the series' relative ``noise``."""
     level = F.col("level")
     rise = level - F.lag(level, _TREND_DAYS).over(by_day())
     run = F.datediff(DAY, F.lag(DAY, _TREND_DAYS).over(by_day()))
     surprise = F.abs(ratio(F.col("adjusted"), F.lag(level).over(by_day())) - 1)
     noise = F.median("surprise").over(Window.partitionBy(*KEYS))
     return (
-        with_weekday_factor(days)
+        with_weekday_factor(days.withColumn("busy", F.nullifzero(DEMAND)), "busy")
         .withColumn("level", moving_median("adjusted", by_day().rowsBetween(1 - LEVEL_DAYS, 0)))
         .withColumns({"slope": F.zeroifnull(rise / run) * _TREND_DAMPING, "surprise": surprise})
-        .withColumn("noise", F.greatest(noise, F.lit(_MIN_NOISE)))
+        .withColumns({"noise": F.greatest(noise, F.lit(_MIN_NOISE)), "idle_chance": idle_chance()})
         .drop("adjusted", "surprise")
     )
 
@@ -130,19 +153,27 @@ def _projection(level: Column, slope: Column, ahead: Column | int) -> tuple[Colu
     return (level + slope * ahead) * factor, F.abs(level) * F.col("noise") * factor
 
 
-def _error_quantiles(fitted: DataFrame, n_weeks: int, chances: list[float]) -> list[list[float]]:
-    """For each week ahead, the quantiles of past errors in units of a typical error."""
-    errors = {}
+def _quantile(errors: list[list[float]], chance: float) -> Column:
+    """The demand of a future day that isn't exceeded with this chance; never negative."""
+    ahead, idle = F.col("ahead"), F.col("idle")
+    percent = clamp(F.round(ratio(chance - idle, 1 - idle) * 100), _PERCENTS[0], _PERCENTS[-1])
+    table = F.from_json(F.lit(json.dumps(errors)), "array<array<double>>")
+    error = table[((ahead - 1) / 7).cast("int")][percent.cast("int") - _PERCENTS[0]]
+    expected, unit = _projection(F.col("level"), F.col("slope"), ahead)
+    return F.greatest(F.when(idle < chance, expected + unit * error), F.lit(0.0))
+
+
+def _error_percentiles(fitted: DataFrame, n_weeks: int) -> list[list[float]]:
+    """For each week ahead, the percentiles of past errors in units of a typical error."""
+    errors, shares = {}, [percent / 100 for percent in _PERCENTS]
     for week in range(1, n_weeks + 1):
-        then = days_earlier("state", 7 * week)
-        expected, unit = _projection(then["level"], then["slope"], 7 * week)
-        errors[f"week_{week}"] = ratio(F.col(DEMAND) - expected, unit)
-    past = fitted.withColumn("state", F.struct("level", "slope")).withColumns(errors)
-    observed = past.agg(*[estimated_quantiles(name, chances) for name in errors]).first()
+        level, slope = (days_earlier(name, 7 * week) for name in ("level", "slope"))
+        expected, unit = _projection(level, slope, 7 * week)
+        errors[f"week_{week}"] = ratio(F.col("busy") - expected, unit)
+    estimates = [estimated_quantiles(name, shares) for name in errors]
 
     # Weeks that history can't show repeat the week before; with no history errors count as normal.
-    normal = NormalDist()
-    known = [[normal.inv_cdf(chance) / normal.inv_cdf(0.75) for chance in chances]]
-    for quantiles in observed:
-        known.append(quantiles or known[-1])
+    known = [[NormalDist().inv_cdf(share) / NormalDist().inv_cdf(0.75) for share in shares]]
+    for percentiles in fitted.withColumns(errors).agg(*estimates).first():
+        known.append(percentiles or known[-1])
     return known[1:]

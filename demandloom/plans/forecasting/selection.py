@@ -45,19 +45,25 @@ def backtest_candidates(
     independent rows, so the whole grid runs as one parallel job.
     """
     grid = [
-        F.struct(F.lit(rank).alias("simplicity"), F.lit(name).alias("model"), gains.as_column().alias("gains"))
+        F.struct(
+            F.lit(rank).alias("simplicity"),
+            F.lit(name).alias("model"),
+            gains.as_column().alias("gains"),
+        )
         for rank, (name, gains) in enumerate(candidates)
     ]
     origin = F.date_sub("last_day", F.col("fold") * HORIZON)
     folds = series.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(n_origins)))).select(
         *KEYS,
         F.filter("points", lambda point: point[DAY] <= origin).alias("training"),
-        F.filter("points", lambda point: F.datediff(point[DAY], origin).between(1, HORIZON)).alias("tests"),
+        F.filter("points", lambda at: F.datediff(at[DAY], origin).between(1, HORIZON)).alias(
+            "tests"
+        ),
     )
     trained_until = F.element_at("training", -1)[DAY]
     errors = F.transform(
         "tests",
-        lambda test: F.abs(test[DEMAND] - project(F.col("state"), F.col("trained_until"), test[DAY])),
+        lambda at: F.abs(at[DEMAND] - project(F.col("state"), F.col("trained_until"), at[DAY])),
     )
     return (
         folds.filter((F.size("training") >= MIN_TRAINING_DAYS) & (F.size("tests") > 0))
@@ -95,7 +101,9 @@ def refit_winners(series: DataFrame, scores: DataFrame) -> DataFrame:
     return forecast_series(chosen, F.struct(*Gains._fields)).drop("error_limit")
 
 
-def select_series_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def select_series_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each series' best model, its backtest error and its forecasts for the next two weeks.
 
     Saves the scores of all candidates as ``backtests``, and the result as ``forecasts``.

@@ -59,7 +59,8 @@ def forecast_series(series: DataFrame, gains: Column, horizon: int = HORIZON) ->
     return (
         series.withColumn("state", smooth(F.col("points"), gains))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumns({"forecast_day": day, "forecast": project(F.col("state"), F.col("last_day"), day)})
+        .withColumn("forecast_day", day)
+        .withColumn("forecast", project(F.col("state"), F.col("last_day"), day))
         .drop("points", "last_day", "state")
     )
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.schema import DATE, FIELDS
+from demandloom.concurrency import run_together
+from demandloom.schema import DATE
 from demandloom.sources.replay import as_loads
-from demandloom.sources.scratch import output_folder, stage
-from demandloom.sources.store import DEFAULT_BUCKETS, PartitionedTable, StoredTable, bucket_of
+from demandloom.sources.scratch import output_folder
+from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_corrections, read_history
 
-_PRECEDENCE = ("issued_at", "change_id")
-_CHANGE_COLUMNS = (*_PRECEDENCE, "is_deleted", *FIELDS)
-
 
 def rejection_reason() -> Column:
     """Why a change can't be applied; null for a delete, or for an upsert with a date."""
@@ -24,45 +22,56 @@ def rejection_reason() -> Column:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The last issued valid change of each record; ties go to the highest ``change_id``."""
+    winner = F.max_by(F.struct(*changes.columns), F.struct("issued_at", "change_id"))
     valid = changes.filter(rejection_reason().isNull())
-    return (
-        valid.withColumn("is_deleted", F.col("change_type") == "delete")
-        .groupBy("record_id")
-        .agg(F.max_by(F.struct(*_CHANGE_COLUMNS), F.struct(*_PRECEDENCE)).alias("winner"))
-        .select("record_id", "winner.*")
-    )
+    return valid.groupBy("record_id").agg(winner.alias("winner")).select("winner.*")
+
+
+def is_upsert() -> Column:
+    """Whether a change sets a record, rather than deleting it."""
+    return F.col("change_type") == "upsert"
 
 
 class CorrectedHistory:
-    """The tables ``records``, stored in buckets of ``record_id``, and ``rejected_changes``.
+    """The tables ``records``, ``winning_changes`` and ``rejected_changes``.
 
-    Every record remembers the change that last won, and a deleted record stays as a marker. An
-    older change that arrives later therefore has no effect, and neither has a repeated one.
+    Corrections are few but scattered, so rewriting the records for each batch would rewrite them
+    all. A batch only updates the winning changes, which ``read`` lays over the records and
+    ``compact`` writes into them. Winners are never forgotten, deletes included, so a repeated
+    change has no effect, and neither has an older one that arrives later.
     """
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-        bucket = bucket_of(["record_id"], n_buckets)
-        self.records = PartitionedTable(spark, f"{output}/records", bucket)
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.records = StoredTable(spark, f"{output}/records")
+        self.winners = StoredTable(spark, f"{output}/winning_changes")
         self.rejected_changes = StoredTable(spark, f"{output}/rejected_changes")
 
     def create(self, history: DataFrame) -> None:
         """Start from a copy of the uncorrected history."""
-        untouched = {
-            "issued_at": F.lit(None).cast("timestamp_ntz"),
-            "change_id": F.lit(None).cast("long"),
-            "is_deleted": F.lit(False),
-        }
-        self.records.replace(history.withColumns(untouched))
+        self.records.replace(history.withColumn("change_id", F.lit(None).cast("long")))
 
     def apply(self, changes: DataFrame, batch_name: str) -> None:
         """Apply one batch of changes, and set its invalid ones aside."""
         rejected = changes.withColumn("reason", rejection_reason()).filter(F.isnotnull("reason"))
-        self.rejected_changes.put(batch_name, rejected.distinct())
-        self.records.merge(stage(winning_changes(changes)), _apply_newer)
+        rivals = changes.unionByName(self.winners.read()) if self.winners.exists() else changes
+        run_together(
+            changes.sparkSession,
+            lambda: self.rejected_changes.put(batch_name, rejected.distinct()),
+            lambda: self.winners.replace(winning_changes(rivals)),
+        )
 
     def read(self) -> DataFrame:
         """The remaining records, with the ``change_id`` of those that an upsert has set."""
-        return self.records.read().filter("NOT is_deleted").select("record_id", *FIELDS, "change_id")
+        records = self.records.read()
+        if not self.winners.exists():
+            return records
+        winners = self.winners.read()
+        untouched = records.join(winners, "record_id", "left_anti")
+        return untouched.union(winners.filter(is_upsert()).select(*untouched.columns))
+
+    def compact(self) -> DataFrame:
+        """Write all changes so far into ``records``, and return that table."""
+        return self.records.replace(self.read())
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,16 +81,4 @@ def apply_corrections(spark: SparkSession, data_dir: str, output: str | None = N
         corrected.create(read_history(spark, data_dir))
     for number, batch in enumerate(as_loads(read_corrections(spark, data_dir), "issued_at")):
         corrected.apply(batch, f"batch-{number}")
-    return corrected.read()
-
-
-def _apply_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Two one-sided joins instead of a full one, so that a small batch can be broadcast."""
-    applied = stored.filter(F.isnotnull("change_id"))
-    applied = applied.select("record_id", F.struct(*_PRECEDENCE).alias("applied"))
-    newer = (
-        winners.join(applied, "record_id", "left")
-        .filter(F.isnull("applied") | (F.struct(*_PRECEDENCE) > F.col("applied")))
-        .drop("applied")
-    )
-    return stored.join(newer, "record_id", "left_anti").unionByName(newer)
+    return corrected.compact()

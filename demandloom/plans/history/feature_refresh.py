@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.values import all_present, moved
 from demandloom.operators.features import add_history
 from demandloom.operators.joins import lookup_join
-from demandloom.plans.history.corrections import winning_changes
+from demandloom.plans.history.corrections import is_upsert, winning_changes
 from demandloom.plans.preparation.featurize import HISTORY_FEATURES
 from demandloom.schema import DATE, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
@@ -37,11 +37,13 @@ class FeatureStore:
         ``effect`` is ``insert``, ``update`` or ``delete``. A record that moves changes the
         features of its neighbours in both its old and its new place.
         """
-        winners = stage(winning_changes(corrections).select(*_INPUTS, "is_deleted"))
-        upserts = winners.filter("NOT is_deleted").drop("is_deleted")
+        winners = stage(winning_changes(corrections).select(*_INPUTS, "change_type"))
+        upserts = winners.filter(is_upsert()).drop("change_type")
         before = stage(self._affected_rows(winners, upserts))
-        unchanged = before.join(winners, "record_id", "left_anti").select(*_INPUTS)
-        after = _with_features(stage(unchanged.unionByName(upserts)))
+        unchanged = lookup_join(
+            before.select(*_INPUTS), winners, ["record_id"], "left_anti", reused=True
+        )
+        after = _with_features(unchanged.unionByName(upserts))
         changes = stage(_differences(before, after))
 
         old_rows, new_rows = (

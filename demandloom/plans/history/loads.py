@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.concurrency import run_together
 from demandloom.functions.values import all_present
 from demandloom.operators.daily import latest_per_day
 from demandloom.operators.feed import RAW, series_lines, type_fields
@@ -30,19 +31,23 @@ class DailyStore:
     def create(self, history: DataFrame) -> None:
         """Start from the last record of each series and day."""
         unkeyed = history.filter(~all_present(KEYS))
-        self.rejected_records.replace(unkeyed.withColumn("reason", F.lit("missing_key")))
+        rejected = unkeyed.withColumn("reason", F.lit("missing_key"))
         latest = latest_per_day(history, ["record_id", *NUMBERS])
-        self.daily.replace(_with_status(latest.withColumn("line_id", F.lit(None).cast("long"))))
+        rows = _with_status(latest.withColumn("line_id", F.lit(None).cast("long")))
+        self.rejected_records.replace(rejected)
+        self.daily.replace(rows)
 
     def merge_load(self, lines: DataFrame, load_name: str) -> None:
         """Merge raw feed lines, rewriting only the months that they are dated in."""
         reason = F.when(F.isnull(DATE), "bad_date").when(~all_present(KEYS), "missing_key")
         rejected = type_fields(lines).withColumn("reason", reason).filter(F.isnotnull("reason"))
-        self.rejected_lines.put(
-            load_name, rejected.select("line_id", "received_at", f"{RAW}.*", "reason")
-        )
+        rejected = rejected.select("line_id", "received_at", f"{RAW}.*", "reason")
         latest = latest_per_day(series_lines(lines), ["line_id", *NUMBERS], sequence="line_id")
-        self.daily.merge(stage(latest), _keep_latest)
+        run_together(
+            lines.sparkSession,
+            lambda: self.rejected_lines.put(load_name, rejected),
+            lambda: self.daily.merge(stage(latest), _keep_latest),
+        )
 
 
 def merge_feed_into_history(

@@ -11,7 +11,8 @@ WITH scoped AS (
 ), ranked AS (
     SELECT *,
            rank() OVER (scope ORDER BY x NULLS LAST)
-               + (count(*) OVER (PARTITION BY region, service_type, covariate, x) - 1) / 2 AS x_rank,
+               + (count(*) OVER (PARTITION BY region, service_type, covariate, x) - 1) / 2
+               AS x_rank,
            rank() OVER (scope ORDER BY y NULLS LAST)
                + (count(*) OVER (PARTITION BY region, service_type, covariate, y) - 1) / 2 AS y_rank
     FROM pairs

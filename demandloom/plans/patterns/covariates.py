@@ -1,44 +1,101 @@
-"""How demand moves with the market covariates."""
+"""How demand moves with the market covariates.
+
+Spearman's correlation needs the rank of every value among the complete pairs of its group. A group
+that fits in memory is ranked in one task. In larger ones, and so for the whole table, only the
+distinct values are ranked, by running totals of their counts, and the ranks are joined back.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from demandloom.functions.values import pearson
+from demandloom.functions.values import all_present, pearson
 from demandloom.operators.cleaning import drop_missing
-from demandloom.operators.ranks import with_mean_ranks
+from demandloom.operators.groups import by_group_size
+from demandloom.operators.joins import lookup_join
+from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import COVARIATES, DEMAND, KEYS
+from demandloom.sources.scratch import stage
 from demandloom.sources.tables import read_history
 
+_VALUES = (DEMAND, *COVARIATES)
 
-def correlate_covariates(history: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of demand with each covariate, in each series.
 
-    Rows with null keys cover the whole table, records without a series included.
-    """
-    pairs = history.unpivot(["record_id", *KEYS, DEMAND], list(COVARIATES), "covariate", "value")
-    pairs = drop_missing(pairs, [DEMAND, "value"])
-    no_keys = dict.fromkeys(KEYS, F.lit(None).cast("string"))
-    scoped = drop_missing(pairs, KEYS).unionByName(pairs.withColumns(no_keys))
-    group = [*KEYS, "covariate"]
-    ranked = with_mean_ranks(scoped, group, [DEMAND, "value"], row_id="record_id")
-
-    # One row without values per group keeps the groups that have no pair in the result.
-    whole_table = history.sparkSession.range(1).withColumns(no_keys).drop("id")
-    scopes = drop_missing(history, KEYS).select(*KEYS).distinct().unionByName(whole_table)
-    groups = scopes.withColumn("covariate", F.explode(F.lit(list(COVARIATES))))
+def correlate_covariates(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Pearson and Spearman correlation of demand with each covariate, per group or overall."""
+    records = drop_missing(records, keys).select("record_id", *keys, *_VALUES)
+    linear = []
+    for name in COVARIATES:
+        x, y = (F.when(all_present([DEMAND, name]), F.col(side)) for side in (DEMAND, name))
+        figures = [F.count(x).alias("n_pairs"), pearson(x, y).alias("pearson")]
+        linear.append(F.struct(F.lit(name).alias("covariate"), *figures))
+    of_values = records.groupBy(*keys).agg(F.array(*linear).alias("linear"))
+    of_ranks = by_group_size(
+        records, keys, partial(_rank_in_memory, keys=keys), partial(_rank_by_counts, keys=keys)
+    )
+    named = F.explode(F.map_from_arrays(F.lit(list(COVARIATES)), "spearman"))
+    of_ranks = of_ranks.select(*keys, named.alias("covariate", "spearman"))
     return (
-        ranked.unionByName(groups, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.count("value").alias("n_pairs"),
-            pearson(F.col(DEMAND), F.col("value")).alias("pearson"),
-            pearson(F.col(f"{DEMAND}_rank"), F.col("value_rank")).alias("spearman"),
-        )
+        of_values.select(*keys, F.inline("linear"))
+        .join(of_ranks, [*keys, "covariate"])
+        .withColumn("spearman", F.when(F.isnotnull("pearson"), F.col("spearman")))
     )
 
 
 def covariate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the history's demand with the four covariates, per series and overall."""
-    return correlate_covariates(read_history(spark, data_dir))
+    """Correlate the history's demand with the covariates; rows with null keys cover all of it."""
+    history = read_history(spark, data_dir)
+    by_series, overall = correlate_covariates(history, KEYS), correlate_covariates(history)
+    return by_series.unionByName(overall, allowMissingColumns=True)
+
+
+def _rank_in_memory(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    flat_rows = F.flatten(F.collect_list(F.array(*_VALUES)))
+    return records.groupBy(*keys).agg(_spearman(flat_rows).alias("spearman"))
+
+
+def _rank_by_counts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    group, pairs = [*keys, "column_name"], [f"with_{name}" for name in COVARIATES]
+    records = records.withColumns(
+        {pair: all_present([DEMAND, name]) for pair, name in zip(pairs, COVARIATES)}
+    )
+    counts = stage(
+        records.unpivot([*keys, *pairs], list(_VALUES), "column_name", "value")
+        .filter(F.isnotnull("value"))
+        .groupBy(*group, "value")
+        .agg(*[F.count_if(pair).alias(pair) for pair in pairs])
+    )
+    mean_ranks = F.array(*[F.col(f"{pair}_running") - (F.col(pair) - 1) / 2 for pair in pairs])
+    ranks = with_running_totals(counts, group, ["value"], pairs)
+    ranks = stage(ranks.select(*group, "value", mean_ranks.alias("ranks")))
+    for name in _VALUES:
+        own = ranks.filter(F.col("column_name") == name)
+        own = own.select(*keys, F.col("value").alias(name), F.col("ranks").alias(f"{name}_ranks"))
+        records = lookup_join(records, own, [*keys, name], reused=name != _VALUES[-1])
+    correlations = [
+        pearson(*[F.when(F.col(pair), F.get(f"{side}_ranks", place)) for side in (DEMAND, name)])
+        for place, (pair, name) in enumerate(zip(pairs, COVARIATES))
+    ]
+    return records.groupBy(*keys).agg(F.array(*correlations).alias("spearman"))
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def _spearman(groups: pd.Series) -> pd.Series:
+    def centred_ranks(values: np.ndarray) -> np.ndarray:
+        _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+        return (np.cumsum(counts) - (counts + len(values)) / 2)[places]
+
+    def correlate(demand: np.ndarray, covariate: np.ndarray) -> float:
+        paired = ~np.isnan(demand) & ~np.isnan(covariate)
+        x, y = centred_ranks(demand[paired]), centred_ranks(covariate[paired])
+        return x @ y / (np.sqrt((x @ x) * (y @ y)) or np.nan)
+
+    tables = (np.reshape(flat, (-1, len(_VALUES))).T for flat in groups)
+    return pd.Series([[correlate(demand, other) for other in others] for demand, *others in tables])

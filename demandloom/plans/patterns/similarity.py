@@ -29,7 +29,7 @@ def find_similar_series(
     days: DataFrame,
     threshold: float = 0.5,
     min_moves: int = 28,
-    miss_chance: float = 0.02,
+    miss_chance: float = 0.01,
     tile_size: int = 2_000,
 ) -> DataFrame:
     """The pairs of series whose moves have a cosine ``similarity`` of at least ``threshold``.
@@ -42,8 +42,10 @@ def find_similar_series(
         tile_size: Fuller buckets are compared in tiles of this many patterns, by separate tasks.
     """
     series, n_words = _move_patterns(days, min_moves)
-    # Series that move exactly alike are hashed and compared as one.
-    patterns = series.select("pattern").distinct()
+    # Series that move exactly alike are hashed as one. Patterns are small but costly to hash, so
+    # the number of tasks is fixed instead of following their size.
+    n_tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patterns = series.select("pattern").repartition(n_tasks, "pattern").distinct()
     band_bits = max(_MIN_BAND_BITS, (series.count() // _PATTERNS_PER_BUCKET).bit_length())
     band_agrees = (1 - math.acos(threshold) / math.pi) ** band_bits
     n_bands = math.ceil(math.log(miss_chance) / math.log1p(-band_agrees))
@@ -75,7 +77,7 @@ def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _move_patterns(days: DataFrame, min_moves: int) -> tuple[DataFrame, int]:
-    """Each series' ``pattern``: bits for the days on which it ``moved`` and on which it ``rose``."""
+    """Each series' ``pattern``: one bit per day on whether it ``moved``, and one if it ``rose``."""
     bit = F.expr(f"shiftleft(1L, unix_date({DAY}) & 63)")
     words = stage(
         days.withColumn("change", F.col(DEMAND) - days_earlier(DEMAND, 7))
@@ -98,7 +100,7 @@ def _move_patterns(days: DataFrame, min_moves: int) -> tuple[DataFrame, int]:
 
 
 def _buckets(n_words: int, n_bands: int, band_bits: int) -> Column:
-    """The pattern's bucket in each band. Every task draws the same planes from the band's number."""
+    """The pattern's bucket in each band. The band's number seeds its planes in every task."""
 
     @F.pandas_udf("array<long>")
     def buckets(moved: pd.Series, rose: pd.Series) -> pd.Series:
@@ -126,8 +128,12 @@ def _join_within_buckets(hashed: DataFrame, is_match: Column, tile_size: int) ->
     own = F.pmod(F.hash("pattern"), "n_tiles")
     every = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     left = entries.select("bucket", own.alias("row"), every.alias("column"), F.expr("pattern AS a"))
-    right = entries.select("bucket", every.alias("row"), own.alias("column"), F.expr("pattern AS b"))
-    return left.join(right, ["bucket", "row", "column"]).filter(is_match).select("a", "b")
+    right = entries.select(
+        "bucket", every.alias("row"), own.alias("column"), F.expr("pattern AS b")
+    )
+    # Spark's size estimate ignores the explosion into bands, and could choose to broadcast.
+    pairs = left.join(right.hint("merge"), ["bucket", "row", "column"])
+    return pairs.filter(is_match).select("a", "b")
 
 
 def _cosine(n_words: int) -> Column:

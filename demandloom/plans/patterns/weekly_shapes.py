@@ -38,8 +38,9 @@ def weekly_shapes(days: DataFrame) -> DataFrame:
 
 def fit_centres(shapes: DataFrame, n_clusters: int = 4, n_starts: int = 3) -> list[list[float]]:
     """Run k-means to convergence from several starts, and keep the tightest centres."""
-    if shapes.isEmpty():
-        return []
+    some_distinct = shapes.select("shape").distinct().take(n_clusters + 1)
+    if len(some_distinct) <= n_clusters:
+        return sorted(row.shape for row in some_distinct)
     vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
     models: list[KMeansModel] = [
         KMeans(k=n_clusters, maxIter=200, tol=1e-6, seed=seed).fit(vectors)

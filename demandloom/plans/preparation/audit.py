@@ -13,7 +13,7 @@ from demandloom.plans.preparation.cleaning import clean, save_cleaned
 from demandloom.schema import CAPACITY, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import StoredTable
-from demandloom.sources.tables import read_feed
+from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import SeriesSpec
 
 _SUBJECTS = ("column_name", *KEYS)
@@ -26,12 +26,13 @@ def audit(cleaned: DataFrame) -> DataFrame:
     """
     table = cleaned.drop("line_id")
     distributions = describe(table, [DEMAND, CAPACITY])
+    gapped = stage(series_with_gaps(table, SeriesSpec()))
     reports = [
         shape(table),
         null_counts(table),
         distributions.drop("n_null").withColumnRenamed("n", "count"),
-        series_with_gaps(table, SeriesSpec()).withColumn("has_gap", F.lit(1)),
-        continuity_verdict(table, SeriesSpec()),
+        gapped.withColumn("has_gap", F.lit(1)),
+        continuity_verdict(gapped),
     ]
     return reduce(DataFrame.unionByName, map(_as_findings, reports))
 
@@ -48,6 +49,11 @@ def audit_demand(spark: SparkSession, data_dir: str, output: str | None = None)
     return save_audit(stage(reloaded), output)
 
 
+def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored history as it is, to show how much repair it needs."""
+    return audit(read_history(spark, data_dir).drop("record_id"))
+
+
 def _as_findings(report: DataFrame) -> DataFrame:
     subjects = [name if name in report.columns else f"string(NULL) AS {name}" for name in _SUBJECTS]
     metrics = [name for name in report.columns if name not in _SUBJECTS]

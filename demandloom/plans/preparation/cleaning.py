@@ -10,10 +10,12 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.concurrency import run_together
 from demandloom.operators.cleaning import (
     cap_outliers,
     clamp_to_fences,
@@ -30,12 +32,12 @@ from demandloom.operators.ordering import sort_series
 from demandloom.operators.profiling import null_counts
 from demandloom.operators.quantiles import QUARTILES, with_quantiles
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, FIELDS, KEYS, NUMBERS
-from demandloom.sources.csv_files import CsvTable, read_feed_csv
+from demandloom.sources.csv_files import CsvTable, first_lines, read_feed_csv
 from demandloom.sources.folders import Folder
-from demandloom.sources.replay import as_csv_folder
+from demandloom.sources.replay import replay_feed_as_csv
 from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import StoredTable
-from demandloom.sources.tables import read_feed
+from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import DEFAULT_RULES, FEED_SERIES, CleaningRules
 
 log = logging.getLogger(__name__)
@@ -84,9 +86,10 @@ def fill_lines(
     distinct: DataFrame, rules: CleaningRules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Fill the demand of distinct lines with series medians, then repair the other measures."""
-    keys = [*scope, *KEYS]
-    filled = fill_group_median(stage(distinct), [DEMAND], keys, rules.erase_unkeyed_demand)
-    return stage(repair_measures(filled, rules))
+    filled = fill_group_median(
+        stage(distinct), [DEMAND], [*scope, *KEYS], rules.erase_unkeyed_demand, reused=True
+    )
+    return repair_measures(filled, rules)
 
 
 def clean(
@@ -98,7 +101,7 @@ def clean(
     """The whole cleaning, without input or output.
 
     Args:
-        lines: The eleven fields as text, an id, and any further columns, which pass through.
+        lines: The eleven fields, raw or typed, an id, and any further columns, which pass through.
         rules: The business constants.
         line_id: The column that gives the order of the lines.
         scope: Columns whose values mark separate inputs, each with its own medians and fences.
@@ -126,20 +129,24 @@ def clean_csv(
     tag: str | None = None,
 ) -> CleaningReport:
     """Clean a folder of raw CSV files into the table ``cleaned``, with a report in ``reports``."""
-    raw = stage(read_feed_csv(spark, raw_folder).drop("received_at"))
-    cleaned = clean(raw, rules)
+    raw = read_feed_csv(spark, raw_folder).drop("received_at")
+    cleaned, raw_rows, lines = run_together(
+        spark, lambda: clean(raw, rules), raw.count, lambda: first_lines(spark, raw_folder)
+    )
+    nulls = null_counts(cleaned.drop("line_id"))
+    cleaned_rows, cleaned_nulls = run_together(spark, cleaned.count, nulls.collect)
     report = CleaningReport(
-        raw_rows=raw.count(),
+        raw_rows=raw_rows,
         raw_columns=len(raw.columns) - 1,
-        first_lines=[line.asDict() for line in raw.orderBy("line_id").take(5)],
-        cleaned_rows=cleaned.count(),
+        first_lines=lines,
+        cleaned_rows=cleaned_rows,
         cleaned_columns=len(cleaned.columns) - 1,
-        cleaned_nulls=dict(null_counts(cleaned.drop("line_id")).collect()),
+        cleaned_nulls=dict(cleaned_nulls),
     )
-    save_cleaned(cleaned, output, tag)
     text = json.dumps(asdict(report), indent=2)
-    version = cleaned_table(spark, output).commit.version
-    Folder(spark, f"{output}/reports").create_text(f"cleaning-{version}.json", text)
+    name = f"cleaning-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}.json"
+    Folder(spark, f"{output}/reports").create_text(name, text)
+    save_cleaned(cleaned, output, tag)
     log.info("Cleaned %s: %s", raw_folder, text)
     return report
 
@@ -154,10 +161,15 @@ def type_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the feed from raw CSV files to a sorted CSV table, and return that table."""
     output = output_folder(spark, output, "clean_demand")
-    clean_csv(spark, as_csv_folder(read_feed(spark, data_dir).drop("received_at")), output)
+    clean_csv(spark, replay_feed_as_csv(spark, data_dir, output), output)
     return cleaned_table(spark, output).read()
 
 
+def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored history, which was never repaired, by the same rules as the feed."""
+    return clean(read_history(spark, data_dir), line_id="record_id")
+
+
 def approx_clean_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the feed with fences from one pass of estimated quartiles, which every row shows.
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandloom.concurrency import run_together
 from demandloom.plans.preparation.audit import save_audit
 from demandloom.plans.preparation.cleaning import clean_csv, cleaned_table
-from demandloom.plans.preparation.featurize import save_features
+from demandloom.plans.preparation.featurize import FEATURE_TABLES, save_features
 from demandloom.sources.csv_files import fingerprint
-from demandloom.sources.replay import as_csv_folder
+from demandloom.sources.replay import replay_feed_as_csv
 from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import StoredTable
-from demandloom.sources.tables import read_feed
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
@@ -36,12 +37,14 @@ def prepare(
         log.info("Resuming from the cleaned table in %s", output)
     else:
         clean_csv(spark, raw_folder, output, rules, tag)
-    stages = {"audit": save_audit, "final": save_features}
-    unfinished = [name for name in stages if not StoredTable(spark, f"{output}/{name}").has_tag(tag)]
+    unfinished = [
+        save
+        for save, tables in ((save_audit, ["audit"]), (save_features, FEATURE_TABLES))
+        if not all(StoredTable(spark, f"{output}/{name}").has_tag(tag) for name in tables)
+    ]
     if unfinished:
         cleaned = stage(cleaned_table(spark, output).read())
-        for name in unfinished:
-            stages[name](cleaned, output, tag)
+        run_together(spark, *[partial(save, cleaned, output, tag) for save in unfinished])
     return StoredTable(spark, f"{output}/final").read()
 
 
@@ -49,5 +52,5 @@ def prepare_demand_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Take the feed from raw CSV files to all prepared tables, and return the complete rows."""
-    raw_folder = as_csv_folder(read_feed(spark, data_dir).drop("received_at"))
-    return prepare(spark, raw_folder, output_folder(spark, output, "prepare_demand_end_to_end"))
+    output = output_folder(spark, output, "prepare_demand_end_to_end")
+    return prepare(spark, replay_feed_as_csv(spark, data_dir, output), output)

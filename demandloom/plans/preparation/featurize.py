@@ -13,13 +13,14 @@ from demandloom.operators.ordering import preview, series_order
 from demandloom.plans.preparation.cleaning import clean, save_cleaned
 from demandloom.schema import DATE, DEMAND
 from demandloom.sources.scratch import output_folder, stage
-from demandloom.sources.store import StoredTable
+from demandloom.sources.store import save_tables
 from demandloom.sources.tables import read_feed
 from demandloom.spec import FEED_SERIES
 
 log = logging.getLogger(__name__)
 
 HISTORY_FEATURES = ("lag_1", "lag_7", "rolling_mean_7")
+FEATURE_TABLES = ("train", "test", "final", "final_preview")
 
 
 def featurize(cleaned: DataFrame, prior_means: tuple[int, ...] = ()) -> DataFrame:
@@ -44,20 +45,13 @@ def save_features(cleaned: DataFrame, output: str, tag: str | None = None) -> Da
     """Save the feature tables, and return all feature rows.
 
     ``train`` and ``test`` include incomplete rows. ``final`` holds the complete rows of both
-    sides, and ``final_preview`` its first five. ``final`` is published last.
+    sides, and ``final_preview`` its first five.
     """
     features = stage(featurize(cleaned))
     complete = features.filter("is_complete").drop("is_complete")
-    tables = {
-        "train": features.filter(F.col("split") == "train"),
-        "test": features.filter(F.col("split") == "test"),
-        "final_preview": preview(complete, series_order(complete, FEED_SERIES)),
-        "final": complete,
-    }
-    saved = {
-        name: StoredTable(cleaned.sparkSession, f"{output}/{name}").replace(rows, tag)
-        for name, rows in tables.items()
-    }
+    train, test = (features.filter(F.col("split") == side) for side in ("train", "test"))
+    first_rows = preview(complete, series_order(complete, FEED_SERIES))
+    saved = save_tables(output, dict(zip(FEATURE_TABLES, (train, test, complete, first_rows))), tag)
     if log.isEnabledFor(logging.INFO):
         log.info("First complete rows:\n%s", "\n".join(map(str, saved["final_preview"].collect())))
     return features

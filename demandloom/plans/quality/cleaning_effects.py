@@ -21,7 +21,8 @@ def trace_cleaning(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     """
     distinct = distinct_lines(lines, rules).select("line_id", *KEYS, *MEASURES, f"{COST}_junk")
     read = distinct.withColumns({f"read_{name}": F.col(name) for name in MEASURES})
-    filled = fill_lines(read, rules).withColumns({f"filled_{name}": F.col(name) for name in MEASURES})
+    filled = fill_lines(read, rules)
+    filled = filled.withColumns({f"filled_{name}": F.col(name) for name in MEASURES})
     return cap_outliers(filled, CAPPED, width=rules.fence_width)
 
 

@@ -33,7 +33,8 @@ def count_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         reports.append(report.alias(name))
     wide = with_quantiles(rows, columns, QUARTILES).agg(*reports)
-    return wide.unpivot([], list(columns), "column_name", "report").select("column_name", "report.*")
+    by_column = wide.unpivot([], list(columns), "column_name", "report")
+    return by_column.select("column_name", "report.*")
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:

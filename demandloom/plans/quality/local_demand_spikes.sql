@@ -1,7 +1,8 @@
 -- Uses: series_days
 WITH windows AS (
     SELECT d.region, d.service_type, d.usage_day, d.demand_units, count(*)::INT AS n_window,
-           quantile_cont(near.demand_units, 0.25) AS q1, quantile_cont(near.demand_units, 0.75) AS q3
+           quantile_cont(near.demand_units, 0.25) AS q1,
+           quantile_cont(near.demand_units, 0.75) AS q3
     FROM series_days d
     JOIN series_days near USING (region, service_type)
     WHERE abs(near.usage_day - d.usage_day) <= 14 AND near.demand_units IS NOT NULL

@@ -1,6 +1,6 @@
 WITH steps AS (
     SELECT region, service_type,
-           epoch_us(date) - epoch_us(lag(date) OVER (PARTITION BY region, service_type ORDER BY date))
+           epoch_us(date - lag(date) OVER (PARTITION BY region, service_type ORDER BY date))
                AS micros
     FROM demand_history
     WHERE region IS NOT NULL AND service_type IS NOT NULL

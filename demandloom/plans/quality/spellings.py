@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from demandloom.functions.parsing import present
-from demandloom.operators.joins import lookup_join
 from demandloom.schema import KEYS
 from demandloom.sources.scratch import stage
 from demandloom.sources.tables import read_feed
@@ -30,7 +29,7 @@ def find_spelling_variants(lines: DataFrame) -> DataFrame:
     )
     preferred = F.min_by("spelling", F.struct(-F.col("n_lines"), "spelling")).alias("preferred")
     shared = spellings.groupBy(*form).agg(preferred, F.count("*").alias("n")).filter("n > 1")
-    return lookup_join(spellings, shared.drop("n"), form, "inner")
+    return spellings.join(shared, form).select(*spellings.columns, "preferred")
 
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM series_days
     WINDOW series AS (PARTITION BY region, service_type ORDER BY usage_day)
 ), numbered AS (
-    SELECT *, sum(starts_run::INT) OVER (PARTITION BY region, service_type ORDER BY usage_day) AS run
+    SELECT *,
+           sum(starts_run::INT) OVER (PARTITION BY region, service_type ORDER BY usage_day) AS run
     FROM marked
 )
 SELECT region, service_type, min(usage_day) AS first_day, max(usage_day) AS last_day,

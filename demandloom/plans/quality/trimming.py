@@ -15,7 +15,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from demandloom.functions.values import TOLERANCE, fences
 from demandloom.operators.cleaning import drop_missing
-from demandloom.operators.joins import lookup_join, split_by_group_size
+from demandloom.operators.groups import by_group_size
+from demandloom.operators.joins import lookup_join
 from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import DEMAND, KEYS
 from demandloom.sources.scratch import stage
@@ -38,14 +39,7 @@ _RESULT = StructType(
 def trim_until_stable(history: DataFrame) -> DataFrame:
     """Per series: the passes that removed something, the final fences, and what is left."""
     demands = drop_missing(history, [*KEYS, DEMAND]).select(*KEYS, DEMAND)
-    small, large = split_by_group_size(demands, KEYS)
-    trimmed = (
-        small.groupBy(*KEYS)
-        .agg(F.sort_array(F.collect_list(DEMAND)).alias("demands"))
-        .select(*KEYS, _trim_sorted("demands").alias("result"))
-        .select(*KEYS, "result.*")
-    )
-    return trimmed if large is None else trimmed.unionByName(_trim_large(large))
+    return by_group_size(demands, KEYS, _trim_small, _trim_large)
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +47,11 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_until_stable(read_history(spark, data_dir))
 
 
+def _trim_small(demands: DataFrame) -> DataFrame:
+    result = _trim_sorted(F.sort_array(F.collect_list(DEMAND)))
+    return demands.groupBy(*KEYS).agg(result.alias("result")).select(*KEYS, "result.*")
+
+
 @F.pandas_udf(_RESULT)
 def _trim_sorted(series: pd.Series) -> pd.DataFrame:
     def trim(values: np.ndarray) -> tuple:
@@ -103,7 +102,7 @@ def _trim_once(places: DataFrame, state: DataFrame) -> DataFrame:
         .groupBy(*state.columns)
         .agg(lower.alias("lower_fence"), upper.alias("upper_fence"))
     )
-    inside = (F.col("lower_fence") - value <= TOLERANCE) & (value - F.col("upper_fence") <= TOLERANCE)
+    inside = F.greatest(F.col("lower_fence") - value, value - F.col("upper_fence")) <= TOLERANCE
     has_shrunk = F.col("n_inside") < F.col("n_kept")
     return stage(
         lookup_join(places, fenced, KEYS, "inner", remaining & inside)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.values import fences, implausible_availability
 from demandloom.operators.cleaning import drop_missing
+from demandloom.operators.joins import lookup_join
 from demandloom.operators.quantiles import as_constants, with_quantiles
 from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, KEYS, MEASURES
@@ -18,6 +19,9 @@ from demandloom.sources.tables import read_history
 
 RELATIONS = ("unit_cost", "utilization", "downtime")
 
+# A series with fewer complete records shows too little of what is usual for it.
+MIN_SERIES_RECORDS = 14
+
 # Three independent normal deviations exceed this distance once in 10,000 records.
 UNUSUAL_DISTANCE = 4.59
 
@@ -89,6 +93,8 @@ def measure_deviations(history: DataFrame) -> DataFrame:
             F.log(100 + _MIN_DOWNTIME - F.col(AVAILABILITY)).alias("downtime"),
         )
     )
+    known = records.groupBy(*KEYS).count().filter(F.col("count") >= MIN_SERIES_RECORDS)
+    records = lookup_join(records, stage(known), KEYS, "left_semi", reused=True)
     plausible = with_quantiles(records, [*sizes, *RELATIONS], [0.25, 0.5, 0.75], KEYS)
     for name in sizes:
         quartiles = F.col(f"{name}_quantiles")
@@ -103,7 +109,7 @@ def measure_deviations(history: DataFrame) -> DataFrame:
 
 
 def rank_unusual(history: DataFrame) -> DataFrame:
-    """All unusual records, with ``unusual_rank`` from the highest ``score`` down, and a ``reason``."""
+    """All unusual records with a ``reason``, ranked from the highest ``score`` down."""
     deviations = measure_deviations(history)
     usual = UsualBehaviour.fit(deviations)
     scored = deviations.withColumns({"score": usual.distance(), "reason": usual.reason()})

@@ -10,7 +10,7 @@ from demandloom.functions.values import implausible_availability
 from demandloom.operators.feed import RAW, type_fields
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, FIELDS
 from demandloom.sources.scratch import output_folder
-from demandloom.sources.store import StoredTable
+from demandloom.sources.store import save_tables
 from demandloom.sources.tables import read_feed
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
@@ -23,19 +23,19 @@ def find_problems(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     out_of_range = {name: F.col(name) < 0 for name in (DEMAND, CAPACITY, COST)}
     out_of_range[AVAILABILITY] = implausible_availability(F.col(AVAILABILITY), rules)
 
-    def finding(name: str) -> Column:
-        problem = F.when(F.isnull(name), _why_unreadable(RAW, name))
-        if name in out_of_range:
-            problem = problem.when(out_of_range[name], "out_of_range")
-        text = F.col(f"{RAW}.{name}").alias("raw_value")
-        return F.when(problem.isNotNull(), F.struct(problem.alias("problem"), text)).alias(name)
+    def faulty(name: str) -> Column:
+        is_unread, text = F.isnull(name), F.col(f"{RAW}.{name}")
+        cell = F.struct(is_unread.alias("is_unread"), text.alias("raw_value"))
+        return F.when(is_unread | out_of_range.get(name, False), cell).alias(name)
 
+    problem = F.when(F.col("cell.is_unread"), _why_unreadable("cell", "raw_value"))
     return (
         type_fields(lines, rules.date_layout)
-        .select("line_id", F.isnull(DATE).alias("is_rejected"), *map(finding, FIELDS))
-        .unpivot(["line_id", "is_rejected"], list(FIELDS), "column_name", "finding")
-        .filter(F.isnotnull("finding"))
-        .select("line_id", "column_name", "finding.*", "is_rejected")
+        .select("line_id", F.isnull(DATE).alias("is_rejected"), *map(faulty, FIELDS))
+        .unpivot(["line_id", "is_rejected"], list(FIELDS), "column_name", "cell")
+        .filter(F.isnotnull("cell"))
+        .withColumn("problem", problem.otherwise("out_of_range"))
+        .select("line_id", "column_name", "problem", "cell.raw_value", "is_rejected")
     )
 
 
@@ -44,17 +44,16 @@ def validate(lines: DataFrame, output: str, rules: CleaningRules = DEFAULT_RULES
 
     Lines are saved exactly as they came, the quarantined ones with their ``reason``.
     """
-
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        return StoredTable(lines.sparkSession, f"{output}/{name}").replace(rows)
-
     is_rejected = parse_date(F.col(DATE), rules.date_layout).isNull()
     reason = F.concat(_why_unreadable(DATE), F.lit("_date"))
-    save("accepted", lines.filter(~is_rejected))
-    save("quarantine", lines.filter(is_rejected).withColumn("reason", reason))
-    problems = save("problems", find_problems(lines, rules))
+    tables = {
+        "accepted": lines.filter(~is_rejected),
+        "quarantine": lines.filter(is_rejected).withColumn("reason", reason),
+        "problems": find_problems(lines, rules),
+    }
+    problems = save_tables(output, tables)["problems"]
     counts = problems.groupBy("column_name", "problem").agg(F.count("*").alias("n_lines"))
-    save("problem_counts", counts)
+    save_tables(output, {"problem_counts": counts})
     return problems
 
 

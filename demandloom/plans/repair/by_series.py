@@ -30,10 +30,12 @@ def cap_by_series(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fill_series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, with missing demand and covariates taken from its series' medians."""
     columns = [DEMAND, *COVARIATES]
-    return fill_by_series(read_history(spark, data_dir).select("record_id", *KEYS, *columns), columns)
+    records = read_history(spark, data_dir).select("record_id", *KEYS, *columns)
+    return fill_by_series(records, columns)
 
 
 def cap_outliers_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, capped so that large series aren't flattened by the fences of small ones."""
     columns = [DEMAND, CAPACITY]
-    return cap_by_series(read_history(spark, data_dir).select("record_id", *KEYS, *columns), columns)
+    records = read_history(spark, data_dir).select("record_id", *KEYS, *columns)
+    return cap_by_series(records, columns)

@@ -20,7 +20,7 @@ def price_periods(rates: DataFrame) -> DataFrame:
     latest = (
         drop_missing(rates, ["unit_price"])
         .groupBy("service_type", "valid_from")
-        .agg(F.max("rate_id").alias("rate_id"), F.max_by("unit_price", "rate_id").alias("unit_price"))
+        .agg(*[F.max_by(name, "rate_id").alias(name) for name in ("rate_id", "unit_price")])
     )
     following = F.lead("valid_from").over(Window.partitionBy("service_type").orderBy("valid_from"))
     return latest.withColumn("valid_until", following)
@@ -31,7 +31,8 @@ def with_unit_price(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame
 
     Periods don't overlap, so this as-of join needs no ranking and never multiplies rows.
     """
-    in_force = (F.col("valid_from") <= day) & (F.isnull("valid_until") | (day < F.col("valid_until")))
+    has_not_ended = F.isnull("valid_until") | (day < F.col("valid_until"))
+    in_force = (F.col("valid_from") <= day) & has_not_ended
     priced = lookup_join(rows, price_periods(rates), ["service_type"], where=in_force)
     unit_price = F.coalesce("unit_price", built_in_price(F.col("service_type")))
     return priced.withColumn("unit_price", unit_price).drop("valid_from", "valid_until")

@@ -2,7 +2,8 @@
 WITH cells AS (
     SELECT *,
            coalesce(value, CASE WHEN region IS NOT NULL AND service_type IS NOT NULL
-               THEN median(value) OVER (PARTITION BY region, service_type, column_name) END) AS filled
+               THEN median(value) OVER (PARTITION BY region, service_type, column_name)
+               END) AS filled
     FROM history_numbers
     WHERE column_name NOT IN ('capacity_allocated', 'cost_usd', 'availability')
 )

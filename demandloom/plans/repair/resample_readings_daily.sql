@@ -13,7 +13,8 @@ WITH kept AS (
               - epoch_us(greatest(read_at, usage_day::TIMESTAMP)) AS micros
     FROM (SELECT *, read_at::DATE + unnest([0, 1]) AS usage_day FROM held)
 )
-SELECT region, service_type, usage_day, count(*) AS n_readings, sum(micros) / 1e6 AS covered_seconds,
+SELECT region, service_type, usage_day, count(*) AS n_readings,
+       sum(micros) / 1e6 AS covered_seconds,
        sum(demand_units * micros) / sum(micros) AS mean_demand, max(demand_units) AS peak_demand
 FROM pieces
 WHERE micros > 0

@@ -29,7 +29,7 @@ def parse_dates_by_file(records: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(first_fitting_layout(F.min_by(DATE, "record_no")).alias("layout"))
     )
-    return lookup_join(records, layouts, ["file_id"]).withColumns(
+    return lookup_join(records, stage(layouts), ["file_id"]).withColumns(
         {
             DATE: parse_date_in(F.col(DATE), F.col("layout")),
             "layout": F.coalesce("layout", F.lit("mixed")),
@@ -48,7 +48,8 @@ def clean_uploads(
     )
     counts = uploads.select("file_id", "file_name")
     for name, rows in (("n_before", records), ("n_after", cleaned)):
-        counts = counts.join(rows.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left")
+        per_file = rows.groupBy("file_id").agg(F.count("*").alias(name))
+        counts = counts.join(per_file, "file_id", "left")
     StoredTable(spark, f"{output}/row_counts").replace(counts.fillna(0))
     return cleaned
 
@@ -56,7 +57,8 @@ def clean_uploads(
 def parse_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every well-formed uploaded record, and the layout guessed for its file."""
     records = ok_records(parse_uploads(read_uploads(spark, data_dir)))
-    return parse_dates_by_file(records.select(*RECORD_KEY, DATE)).select(*RECORD_KEY, "layout", DATE)
+    dated = parse_dates_by_file(records.select(*RECORD_KEY, DATE))
+    return dated.select(*RECORD_KEY, "layout", DATE)
 
 
 def clean_files_separately(

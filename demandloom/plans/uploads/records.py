@@ -10,7 +10,7 @@ from demandloom.functions.parsing import is_whole_number, parse_number, present
 from demandloom.functions.times import from_epoch_micros
 from demandloom.schema import FIELDS
 from demandloom.sources.scratch import output_folder, stage
-from demandloom.sources.store import StoredTable
+from demandloom.sources.store import save_tables
 from demandloom.sources.tables import read_uploads
 
 UPLOAD_COLUMNS = (*FIELDS, "note")
@@ -62,15 +62,12 @@ def ok_records(parsed: DataFrame) -> DataFrame:
 
 def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Save well-formed records as ``raw`` and the others as ``quarantine``; return them all."""
-    spark = uploads.sparkSession
     is_malformed = F.col("status") != "ok"
     kept_text = F.when(is_malformed, F.col("raw_text"))
     parsed = stage(parse_uploads(uploads).withColumn("raw_text", kept_text))
-    malformed = parsed.filter(is_malformed).withColumnRenamed("status", "reason")
-    StoredTable(spark, f"{output}/raw").replace(ok_records(parsed))
-    StoredTable(spark, f"{output}/quarantine").replace(
-        malformed.select(*RECORD_KEY, "reason", "raw_text")
-    )
+    reason = F.col("status").alias("reason")
+    malformed = parsed.filter(is_malformed).select(*RECORD_KEY, reason, "raw_text")
+    save_tables(output, {"raw": ok_records(parsed), "quarantine": malformed})
     return parsed.drop("raw_text")
 
 
@@ -91,7 +88,7 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     counts = cells.groupBy("file_id", "column_no").agg(
         F.count(text).alias("n_values"),
         F.count_if(text.isNull()).alias("n_missing"),
-        F.count(parse_number(text)).alias("n_numbers"),
+        F.count(parse_number("text")).alias("n_numbers"),
         F.count_if(is_whole_number(text)).alias("n_whole"),
     )
     inferred = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ from demandloom.sources.store import StoredTable
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -36,14 +37,15 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType, mode: str = "FAILFAST"
+    spark: SparkSession, paths: str | list[str], schema: StructType, **options: str
 ) -> DataFrame:
     """Read CSV files whose headers all match ``schema``; missing tokens in text become null.
 
-    By default a record with the wrong number of fields or an unreadable typed value fails the
-    read. ``mode="PERMISSIVE"`` pads or cuts such records instead.
+    A record with the wrong number of fields or an unreadable typed value fails the read, unless
+    ``mode="PERMISSIVE"`` is among the further reader options.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode=mode)
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.options(**(_DIALECT | strict | options))
     texts = [field.name for field in schema if field.dataType == StringType()]
     return reader.csv(paths, schema).withColumns({name: present(name) for name in texts})
 
@@ -62,10 +64,21 @@ def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> D
         raise ValueError(f"The files in {folder} lack the columns {absent}")
     declared = {field.name: field for field in FEED_SCHEMA}
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    lines = read_csv(spark, folder, schema, mode)
+    lines = read_csv(spark, folder, schema, mode=mode)
     return lines if "line_id" in header else with_file_position(lines, "line_id")
 
 
+def first_lines(spark: SparkSession, folder: str, n: int = 5) -> list[dict[str, str | None]]:
+    """The first records of a folder as they are written, opening only the files that it takes."""
+    lines: list[Row] = []
+    records = spark.read.options(**_DIALECT, multiLine=True).csv(folder)
+    for name in sorted(path.rsplit("/", 1)[-1] for path in records.inputFiles()):
+        lines += records.filter(F.col("_metadata.file_name") == name).take(n - len(lines))
+        if len(lines) == n:
+            break
+    return [line.asDict() for line in lines]
+
+
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows that ``read_csv`` returns from 1, taking the files in name order.
 
@@ -113,4 +126,4 @@ class CsvTable(StoredTable):
             name: F.coalesce(name, F.raise_error(f"A row saved in {self.path} has no {name}"))
             for name in self._required
         }
-        return read_csv(self.spark, folders, schema).withColumns(checked)
+        return read_csv(self.spark, folders, schema, lineSep="\n").withColumns(checked)

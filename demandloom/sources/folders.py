@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -47,10 +53,22 @@ class Folder:
         """Set a file's modification time, by which file streams order their input."""
         self._files.setTimes(self._hadoop_path(self._root, name), epoch_millis, -1)
 
-    def create_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        child = self._hadoop_path(self._root, name)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return f"{self.path}/{name}"
+        path = self._new_child(prefix)
+        self._files.deleteOnExit(self._hadoop_path(path))
+        return path
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed at the end of the block."""
+        path = self._new_child(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+
+    def _new_child(self, prefix: str) -> str:
+        path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(path))
+        return path

@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.times import time_literal
-from demandloom.sources.csv_files import write_csv
+from demandloom.sources.csv_files import CsvTable, fingerprint
 from demandloom.sources.folders import Folder
-from demandloom.sources.scratch import scratch_folder
 from demandloom.sources.store import StoredTable
-from demandloom.sources.tables import read_feed, read_readings, stream_files
+from demandloom.sources.tables import read_feed, read_readings, stream_files, table_path
 
 REPLAY_BATCHES = 3
 
 
-def as_csv_folder(rows: DataFrame) -> str:
-    """Write ``rows`` as CSV files into scratch space, and return the folder."""
-    folder = scratch_folder(rows.sparkSession, "csv")
-    write_csv(rows, folder)
-    return folder
+def replay_feed_as_csv(spark: SparkSession, data_dir: str, output: str) -> str:
+    """The folder of the feed as raw CSV files, which are written again only if the feed changes."""
+    table = CsvTable(spark, f"{output}/replayed_feed_csv", required=())
+    tag = fingerprint(spark, table_path(data_dir, "demand_feed"))
+    table.replace(read_feed(spark, data_dir).drop("received_at"), tag)
+    return table.folders()[0]
 
 
 def as_loads(rows: DataFrame, time: str, n_loads: int = REPLAY_BATCHES) -> list[DataFrame]:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +20,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scratch_roots: dict[tuple[str, str], str] = {}
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into scratch space, and read them back, by default in their session."""
-    spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into scratch space, where they last until the application ends."""
+    return _through(rows, _scratch_path(rows.sparkSession, "stage"), rows.sparkSession)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path whose content lasts until the application ends."""
-    owner = (spark.sparkContext.applicationId, _shared_folder(spark))
-    if owner not in _scratch_roots:
-        _scratch_roots[owner] = Folder(spark, owner[1]).create_temporary_child("demandloom")
-    return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex}"
+@contextmanager
+def staged_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``stage``, but read in the given session and removed at the end of the block."""
+    with Folder(spark, _scratch_root(spark)).temporary_child("batch") as folder:
+        yield _through(rows, f"{folder}/rows", spark)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -44,7 +42,24 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
         return str(output).rstrip("/")
     if spark.conf.get(SHARED_FOLDER_SETTING, None):
         return f"{_shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-    return scratch_folder(spark, job)
+    return _scratch_path(spark, job)
+
+
+def _through(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_path(spark: SparkSession, label: str) -> str:
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = Folder(spark, shared).child_until_exit("demandloom")
+    return _scratch_roots[owner]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -8,16 +8,17 @@ lists the subfolders that make up the table::
     cleaned/v1-5f0c2a9e/part-00000-....csv     replaced, no longer listed
     cleaned/v2-91be07d4/part-00000-....csv
 
-Files are never deleted; expiring unlisted subfolders is left to the owner of the storage. A table
-has one writer at a time.
+Files are never deleted here; ``obsolete_folders`` tells the owner of the storage what may expire. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandloom.concurrency import run_together
 from demandloom.sources.folders import Folder
 
 DEFAULT_BUCKETS = 8
@@ -75,6 +77,12 @@ class _Published:
         names = stored if parts is None else [name for name in parts if name in stored]
         return [f"{self.path}/{stored[name]}" for name in names]
 
+    def obsolete_folders(self) -> list[str]:
+        """The subfolders of replaced or unfinished changes, which no new reader will open."""
+        listed = {folder.split("/")[0] for folder in self.commit.parts.values()} | {"commits"}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name not in listed]
+
     def _new_folder(self) -> str:
         return f"v{self.commit.version + 1}-{uuid.uuid4().hex[:8]}"
 
@@ -116,10 +124,9 @@ class StoredTable(_Published):
         return self._load(self.folders(parts), StructType.fromJson(self.commit.schema))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        folder = self._new_folder()
-        self._save(rows, f"{self.path}/{folder}")
-        self._publish({"all": folder}, rows.schema, tag)
+        """Make ``rows`` the whole table unless it has this tag, and return the table."""
+        if not self.has_tag(tag):
+            self._publish(self._save_parts(rows), rows.schema, tag)
         return self.read()
 
     def put(self, part: str, rows: DataFrame) -> None:
@@ -128,6 +135,11 @@ class StoredTable(_Published):
         self._save(rows, f"{self.path}/{folder}")
         self._publish({**self.commit.parts, part: folder}, rows.schema, part)
 
+    def _save_parts(self, rows: DataFrame) -> dict[str, str]:
+        folder = self._new_folder()
+        self._save(rows, f"{self.path}/{folder}")
+        return {"all": folder}
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -146,11 +158,6 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path)
         self._partition = partition.cast("string")
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._publish(self._save_parts(rows), rows.schema, tag)
-        return self.read()
-
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts that ``rows`` fall into."""
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
@@ -177,6 +184,8 @@ class PartitionedTable(StoredTable):
         if self.has_tag(tag):
             return
         touched = self.parts_of(changes)
+        if self.exists() and not touched:
+            return
         merged = combine(self.read(touched) if self.exists() else changes.limit(0), changes)
         self.replace_parts(touched, merged, tag)
 
@@ -195,3 +204,15 @@ class PartitionedTable(StoredTable):
         balanced.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
+
+
+def save_tables(
+    output: str, tables: Mapping[str, DataFrame], tag: str | None = None
+) -> dict[str, DataFrame]:
+    """Replace several tables in an output folder side by side, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    saves = [
+        partial(StoredTable(spark, f"{output}/{name}").replace, rows, tag)
+        for name, rows in tables.items()
+    ]
+    return dict(zip(tables, run_together(spark, *saves)))

@@ -10,6 +10,14 @@ from pyspark.sql.types import DoubleType, StructType
 
 from demandloom import schema
 from demandloom.functions.values import finite
+from demandloom.sources.folders import Folder
+
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
@@ -20,7 +28,12 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw daily export: one row of text fields per line."""
-    return _read(spark, data_dir, "demand_feed", schema.FEED_SCHEMA)
+    lines = _read(spark, data_dir, "demand_feed", schema.FEED_SCHEMA)
+    n_cores = spark.sparkContext.defaultParallelism
+    stored = Folder(spark, table_path(data_dir, "demand_feed"))
+    is_small = len(lines.inputFiles()) < n_cores and stored.size() < n_cores * _SMALLEST_SPLIT_BYTES
+    # A few small files can't give every core a split, yet their text is costly to parse.
+    return lines.repartition(n_cores, "line_id") if is_small else lines
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +75,4 @@ def stream_files(
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return null_non_finite(spark.read.schema(declared).parquet(f"{data_dir}/{name}.parquet"))
+    return null_non_finite(spark.read.schema(declared).parquet(table_path(data_dir, name)))

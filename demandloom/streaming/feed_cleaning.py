@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from demandloom.concurrency import run_together
 from demandloom.functions.values import all_present
 from demandloom.operators.cleaning import clamp_to_fences
 from demandloom.operators.feed import JUNK_COLUMNS, RAW, comparable_lines
@@ -46,11 +47,16 @@ def clean_arriving_lines(
         demand = F.when(all_present(KEYS), demand)
 
     def apply_batch(rows: DataFrame, name: str) -> None:
-        quarantine.put(name, rows.filter(F.isnull(DATE)).select("undated.*"))
+        rejected = rows.filter(F.isnull(DATE)).select("undated.*")
         dated = rows.filter(F.isnotnull(DATE)).drop("undated")
         filled = lookup_join(dated, by_series.read(), KEYS).withColumn(DEMAND, demand)
         repaired = repair_measures(filled, rules).withColumns(quartiles)
-        cleaned.put(name, clamp_to_fences(repaired, CAPPED, rules.fence_width).select(*FIELDS))
+        capped = clamp_to_fences(repaired, CAPPED, rules.fence_width).select(*FIELDS)
+        run_together(
+            rows.sparkSession,
+            lambda: quarantine.put(name, rejected),
+            lambda: cleaned.put(name, capped),
+        )
 
     undated = F.when(F.isnull(DATE), F.struct("line_id", "received_at", f"{RAW}.*"))
     typed = comparable_lines(lines, rules.date_layout)

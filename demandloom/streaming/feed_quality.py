@@ -20,7 +20,7 @@ LATE_AFTER = timedelta(hours=48)
 
 
 def count_by_hour(lines: DataFrame) -> DataFrame:
-    """Per hour of arrival: all lines, and those with each kind of fault. Repeats count each time."""
+    """Per hour of arrival: all lines, and those with each kind of fault, repeats included."""
     faults = {
         "n_bad_date": F.isnull(DATE),
         "n_missing_key": ~all_present(KEYS),

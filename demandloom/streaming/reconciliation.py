@@ -31,8 +31,11 @@ def reconcile(
         "reading_id", *KEYS, F.to_date("read_at").alias(DAY), F.col(DEMAND).alias("metered_total")
     )
     metered = once_each(usable, max_disorder=None).drop("reading_id")
-    reported = series_lines(lines).select(*KEYS, DAY, "line_id", F.col(DEMAND).alias("reported_demand"))
-    both = metered.withColumn("n_readings", F.lit(1)).unionByName(reported, allowMissingColumns=True)
+    reported = series_lines(lines).select(
+        *KEYS, DAY, "line_id", F.col(DEMAND).alias("reported_demand")
+    )
+    counted = metered.withColumn("n_readings", F.lit(1))
+    both = counted.unionByName(reported, allowMissingColumns=True)
 
     def apply_batch(rows: DataFrame, name: str) -> None:
         table.merge(rows, _fold, name)

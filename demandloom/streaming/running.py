@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandloom.sources.scratch import stage
+from demandloom.sources.scratch import staged_briefly
 
 
 def start(
@@ -33,7 +33,8 @@ def start(
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution turned off.
-        apply_batch(stage(rows, spark), f"batch-{batch_id}")
+        with staged_briefly(rows, spark) as stored:
+            apply_batch(stored, f"batch-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -49,7 +50,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Let each distinct row through once, in the batch in which it first arrives.
 
     Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a row that is
-    sent endlessly doesn't swamp one task. A watermark on one of the columns expires the state.
+    sent endlessly doesn't swamp one task. In a stream the current time is that of the batch, so a
+    row is new while it has been seen at one time only. A watermark on one of the columns expires
+    the state.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

@@ -3,7 +3,8 @@ WITH medians AS (
     SELECT region, service_type, median(demand_units) AS usual FROM finite_history GROUP BY ALL
 ), filled AS (
     SELECT *,
-           if(region IS NULL OR service_type IS NULL, NULL, coalesce(demand_units, usual)) AS demand,
+           if(region IS NULL OR service_type IS NULL, NULL, coalesce(demand_units, usual))
+               AS demand,
            coalesce(capacity_allocated, 1.25e0 * demand) AS capacity,
            (SELECT quantile_cont(h.demand_units, [0.25, 0.75]) FROM finite_history h) AS d,
            (SELECT quantile_cont(h.capacity_allocated, [0.25, 0.75]) FROM finite_history h) AS c

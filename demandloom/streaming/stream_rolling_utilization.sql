@@ -1,6 +1,7 @@
 -- Uses: timely_readings
 WITH placed AS (
-    SELECT *, time_bucket(INTERVAL 6 HOUR, read_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    SELECT *,
+           time_bucket(INTERVAL 6 HOUR, read_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM timely_readings
     WHERE demand_units IS NOT NULL AND capacity_allocated > 0
 )

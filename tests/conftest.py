@@ -7,6 +7,7 @@ import pytest
 
 from demandloom import build_session
 from demandloom.operators.skew import TASK_ROWS_SETTING
+from tests.awkward import write_awkward_tables
 from tests.support import setting
 
 
@@ -46,3 +47,22 @@ def any_group_size(request, spark):
     """Run a test as is, and again with a limit so low that its groups count as large."""
     with setting(spark, TASK_ROWS_SETTING, request.param):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small made-up tables with nulls, ties, junk, strange keys and one dominant series."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A task limit that the dominant series of the awkward tables exceeds, but no other."""
+    with setting(spark, TASK_ROWS_SETTING, 120):
+        yield
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -64,6 +64,18 @@ def frame(spark, declared, rows):
     return spark.createDataFrame(arrow_table(declared, rows), declared)
 
 
+def daily_frame(spark, demands_by_region):
+    """Daily series that start on day 0; a None leaves its day out."""
+    rows = [
+        (region, "Compute", day(n), float(demand))
+        for region, demands in demands_by_region.items()
+        for n, demand in enumerate(demands)
+        if demand is not None
+    ]
+    declared = "region string, service_type string, usage_day date, demand_units double"
+    return frame(spark, declared, rows)
+
+
 def write_tables(folder, **rows):
     """Write all input tables into a folder; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -85,6 +97,16 @@ def by_sql(data_dir, name):
     return run_sql(data_dir, load_sql(name))
 
 
+def demand_by_day(data_dir):
+    """Each series' known daily demands in the history, in calendar order."""
+    series = {}
+    for row in by_sql(data_dir, "series_days").sort_by("usage_day").to_pylist():
+        if row["demand_units"] is not None:
+            keys = row["region"], row["service_type"]
+            series.setdefault(keys, {})[row["usage_day"]] = row["demand_units"]
+    return series
+
+
 def tuples(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if isinstance(result, DataFrame):
