@@ -98,9 +98,8 @@ def first_fitting_layout(text: Column) -> Column:
 
 def parse_date_in(text: Column, layout: Column) -> Column:
     """Parse ``text`` in the layout that each row names, or in any layout where that is null."""
-    return F.coalesce(
-        *[
-            F.when(layout.isNull() | (layout == name), parse_date(text, name))
-            for name in DATE_LAYOUTS
-        ]
-    )
+    readings = [
+        F.when(layout.isNull() | (layout == name), parse_date(text, name)) for name in DATE_LAYOUTS
+    ]
+    # Unlike a coalesce, this isn't fused with later steps into a method too large to compile.
+    return F.get(F.array_compact(F.array(*readings)), 0)

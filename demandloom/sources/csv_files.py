@@ -44,17 +44,15 @@ def read_csv(
     A record with the wrong number of fields or an unreadable typed value fails the read, unless
     ``mode="PERMISSIVE"`` is among the further reader options.
     """
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.options(**(_DIALECT | strict | options))
     texts = [field.name for field in schema if field.dataType == StringType()]
-    return reader.csv(paths, schema).withColumns({name: present(name) for name in texts})
+    return _scan(spark, paths, schema, options).withColumns({name: present(name) for name in texts})
 
 
 def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> DataFrame:
     """Read a raw export, whose files share one header, as feed lines.
 
-    The eleven fields may stand in any order, and further columns are kept as text. Lines without
-    a ``line_id`` column are numbered in file order.
+    The eleven fields may stand in any order, and stay as they are written. Further columns are
+    kept as text. Lines without a ``line_id`` column are numbered in file order.
 
     Raises:
         ValueError: If one of the eleven fields is absent.
@@ -64,7 +62,9 @@ def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> D
         raise ValueError(f"The files in {folder} lack the columns {absent}")
     declared = {field.name: field for field in FEED_SCHEMA}
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    lines = read_csv(spark, folder, schema, mode=mode)
+    further = {name: present(name) for name in header if name not in declared}
+    lines = _scan(spark, folder, schema, {"mode": mode})
+    lines = lines.withColumns(further) if further else lines
     return lines if "line_id" in header else with_file_position(lines, "line_id")
 
 
@@ -127,3 +127,10 @@ class CsvTable(StoredTable):
             for name in self._required
         }
         return read_csv(self.spark, folders, schema, lineSep="\n").withColumns(checked)
+
+
+def _scan(
+    spark: SparkSession, paths: str | list[str], schema: StructType, options: dict[str, str]
+) -> DataFrame:
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**(_DIALECT | strict | options)).csv(paths, schema)

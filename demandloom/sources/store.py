@@ -175,15 +175,17 @@ class PartitionedTable(StoredTable):
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         tag: str | None = None,
+        touched: Sequence[str] | None = None,
     ) -> None:
-        """Replace the parts that ``changes`` touch by ``combine(stored rows, changes)``.
+        """Replace the ``touched`` parts by ``combine(their rows, changes)``.
 
-        A table that doesn't exist yet starts empty, with the columns of the changes. Repeating
-        the latest tagged merge does nothing. The changes are read more than once.
+        By default these are the parts that the changes fall into, which reads them once more. A
+        table that doesn't exist yet starts empty, with the columns of the changes. Repeating the
+        latest tagged merge does nothing.
         """
         if self.has_tag(tag):
             return
-        touched = self.parts_of(changes)
+        touched = self.parts_of(changes) if touched is None else touched
         if self.exists() and not touched:
             return
         merged = combine(self.read(touched) if self.exists() else changes.limit(0), changes)

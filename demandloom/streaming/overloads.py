@@ -13,7 +13,7 @@ from demandloom.operators.cleaning import drop_missing
 from demandloom.schema import CAPACITY, DEMAND, KEYS
 from demandloom.sources.replay import replay_readings
 from demandloom.sources.scratch import output_folder
-from demandloom.sources.store import DEFAULT_BUCKETS, PartitionedTable, StoredTable, bucket_of
+from demandloom.sources.store import PartitionedTable, StoredTable
 from demandloom.streaming.readings import is_too_late, once_each
 from demandloom.streaming.running import start
 
@@ -21,15 +21,16 @@ MAX_PAUSE = timedelta(minutes=90)
 
 
 def track_overloads(
-    readings: DataFrame, output: str, n_buckets: int = DEFAULT_BUCKETS, interval: str | None = None
+    readings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``incidents``: overloaded readings at most 90 minutes apart, per series.
 
     A session window would show an incident only two days after it ends, when no late reading can
-    extend it. Merging each batch into the stored incidents shows it while it lasts.
+    extend it. Merging each batch into the stored incidents shows it while it lasts. Incidents are
+    stored by the week in which they end, so a batch leaves those of earlier weeks alone.
     """
-    bucket = bucket_of(KEYS, n_buckets)
-    incidents = PartitionedTable(readings.sparkSession, f"{output}/incidents", bucket)
+    last_week = F.trunc("ended_at", "week")
+    incidents = PartitionedTable(readings.sparkSession, f"{output}/incidents", last_week)
     is_overloaded = F.col(DEMAND) > F.col(CAPACITY)
     moments = once_each(drop_missing(readings, KEYS).filter(is_overloaded & ~is_too_late())).select(
         *KEYS,
@@ -40,7 +41,7 @@ def track_overloads(
     )
 
     def apply_batch(rows: DataFrame, name: str) -> None:
-        incidents.merge(rows, _merge_incidents, name)
+        incidents.merge(rows, _merge_incidents, name, _weeks_in_reach(incidents, rows))
 
     return start(moments, output, apply_batch, interval)
 
@@ -54,6 +55,14 @@ def stream_overload_sessions(
     return StoredTable(spark, f"{output}/incidents").read()
 
 
+def _weeks_in_reach(incidents: PartitionedTable, moments: DataFrame) -> list[str]:
+    """A reading can only join incidents that end at most one pause before it, or any time after."""
+    reach = F.explode(F.array("ended_at", F.col("ended_at") - F.lit(MAX_PAUSE)))
+    weeks = incidents.parts_of(moments.withColumn("ended_at", reach))
+    later = [week for week in incidents.commit.parts if weeks and week > min(weeks)]
+    return sorted({*weeks, *later})
+
+
 def _merge_incidents(stored: DataFrame, new: DataFrame) -> DataFrame:
     # Pieces that start within the same 90 minutes of the clock always belong together. Joining
     # them first leaves the window at most 16 pieces per series and day.

@@ -20,7 +20,8 @@ def texts(spark, values):
 
 def test_numbers(spark):
     expected = {"1e3": 1000.0, ".5": 0.5, "5.": 5.0, " +2\t": 2.0, "-1.5E-1": -0.15, "007": 7.0}
-    junk = ["1,000", "5%", "1d", "1f", "0x1p3", "inf", "NaN", "1e999", "１２", "1\u00a0", "\x011", None]
+    junk = ["1,000", "5%", "1d", "1f", "0x1p3", "inf", "NaN", "1e999", None]
+    junk += ["１２", "1 ", "\x011"]
     expected |= dict.fromkeys(junk)
     assert dict(tuples(coerce_numeric(texts(spark, expected), ["text"]))) == expected
 

@@ -37,7 +37,8 @@ BROKEN_FILES = [
     "\ufeff\r\n\n",
     "date,note",
     '"date,note\n1,2',
-    '\ufeff"date",note,date\r\n\r\n13/02/2024,"a,""b""\r\n\nc",x\r\n01/02/2024,"NA"\r\n1,2,3,4\n"cut',
+    '﻿"date",note,date\r\n\r\n13/02/2024,"a,""b""\r\n\nc",x\r\n'
+    + '01/02/2024,"NA"\r\n1,2,3,4\n"cut',
     "date,region\n,a\nsoon,b\n01/02/2024,c\n13/02/2024,d\n2024-01-31 18:30:00,e\ndate,region\n",
     "a,b,c,d,e\n1,9223372036854775808,1.0,,x\n -2 ,1,2\n",
     'note,date\n"' + 'long ""note"",\n' * 30_000 + '",2024/1/2\n',
