@@ -12,7 +12,7 @@ from demandloom.functions.parsing import DATE_LAYOUTS
 from demandloom.plans.preparation.end_to_end import prepare
 from demandloom.session import build_session
 from demandloom.sources.store import StoredTable
-from demandloom.spec import DEFAULT_RULES, CleaningRules
+from demandloom.spec import DEFAULT_RULES, GUESSED_LAYOUT, CleaningRules
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     preparing = commands.add_parser("prepare", help="clean, audit and featurize raw CSV files")
     preparing.add_argument("raw_folder")
     preparing.add_argument("output")
-    preparing.add_argument("--date-layout", choices=DATE_LAYOUTS, default=DEFAULT_RULES.date_layout)
+    layouts = [*DATE_LAYOUTS, GUESSED_LAYOUT]
+    preparing.add_argument("--date-layout", choices=layouts, default=DEFAULT_RULES.date_layout)
     preparing.set_defaults(command=_prepare)
 
     running = commands.add_parser("run", help="run one job on a folder of tables")

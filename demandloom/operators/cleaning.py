@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions import values
-from demandloom.functions.parsing import parse_date, parse_number, present, quoted
-from demandloom.operators.joins import lookup_join
+from demandloom.functions.parsing import (
+    first_fitting_layout,
+    parse_date,
+    parse_date_in,
+    parse_number,
+    present,
+    quoted,
+)
+from demandloom.operators.joins import with_group_values
 from demandloom.operators.quantiles import QUARTILES, quantiles, with_quantiles
 from demandloom.sources.scratch import stage
 from demandloom.spec import DEFAULT_RULES, CleaningRules
@@ -26,6 +33,27 @@ def parse_time(
     return rows.withColumn(column, parsed)
 
 
+def parse_time_like_first(
+    rows: DataFrame,
+    column: str,
+    sequence: str,
+    scope: Sequence[str] = (),
+    layout_column: str | None = None,
+) -> DataFrame:
+    """Parse all dates in the layout of the first one, by ``sequence``, within each ``scope``.
+
+    One layout keeps ``13/02/2024`` and ``01/02/2024`` from being read as February and January. If
+    the first date fits no layout, each date decides alone, and ``layout_column`` says ``mixed``.
+    """
+    rows = stage(rows)
+    first = first_fitting_layout(F.min_by(column, sequence)).alias("_layout")
+    layouts = rows.filter(present(column).isNotNull()).groupBy(*scope).agg(first)
+    parsed = {column: parse_date_in(F.col(column), F.col("_layout"))}
+    if layout_column:
+        parsed[layout_column] = F.coalesce("_layout", F.lit("mixed"))
+    return with_group_values(rows, layouts, scope).withColumns(parsed).drop("_layout")
+
+
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn columns of any type into finite doubles; everything else becomes null."""
     types = dict(rows.dtypes)
@@ -69,8 +97,7 @@ def fill_group_median(
     filled = {name: F.coalesce(name, F.get(f"{name}_quantiles", 0)) for name in columns}
     if erase_unkeyed:
         filled = {name: F.when(values.all_present(keys), value) for name, value in filled.items()}
-    medians = stage(quantiles(rows, columns, [0.5], keys))
-    with_medians = lookup_join(rows, medians, keys, reused=reused)
+    with_medians = with_group_values(rows, quantiles(rows, columns, [0.5], keys), keys, reused)
     return with_medians.withColumns(filled).drop(*[f"{name}_quantiles" for name in columns])
 
 

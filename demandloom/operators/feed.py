@@ -15,19 +15,20 @@ from demandloom.spec import DEFAULT_RULES
 TEXT_SENSITIVE = (COST, *COVARIATES)
 JUNK_COLUMNS = tuple(f"{name}_junk" for name in TEXT_SENSITIVE)
 
-RAW = "raw"
+RAW = "_raw"
 
 
 def type_fields(lines: DataFrame, date_layout: str = DEFAULT_RULES.date_layout) -> DataFrame:
-    """Type the eleven fields, and keep them as they were written in the struct column ``raw``.
+    """Type the eleven fields, and keep them as they were written in the struct column ``RAW``.
 
-    Missing tokens and junk both give null. Rows whose date is already typed have been read before,
-    so their date and keys are taken as they are.
+    Missing tokens and junk both give null. Rows whose numbers are already typed have been read
+    before, so their keys are taken as they are.
     """
-    typed = lines.withColumn(RAW, F.struct(*FIELDS))
-    if dict(lines.dtypes)[DATE] == "string":
-        keys = {key: present(key) for key in KEYS}
-        typed = parse_time(typed, DATE, date_layout).withColumns(keys)
+    types, typed = dict(lines.dtypes), lines.withColumn(RAW, F.struct(*FIELDS))
+    if any(types[name] == "string" for name in NUMBERS):
+        typed = typed.withColumns({key: present(key) for key in KEYS})
+    if types[DATE] == "string":
+        typed = parse_time(typed, DATE, date_layout)
     return coerce_numeric(typed, NUMBERS)
 
 

@@ -50,6 +50,21 @@ def lookup_join(
     return stage(joined) if reused else joined
 
 
+def with_group_values(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], reused: bool = False
+) -> DataFrame:
+    """Compute an aggregate over ``keys`` once, and add its columns to the rows of each group."""
+    if keys:
+        return lookup_join(rows, stage(per_group), keys, reused=reused)
+    return rows.withColumns(as_constants(per_group))
+
+
+def as_constants(single_row: DataFrame) -> dict[str, Column]:
+    """The numbers or texts of a whole-table aggregate as typed literals."""
+    values = single_row.first()
+    return {name: F.lit(values[name]).cast(data_type) for name, data_type in single_row.dtypes}
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.values import all_present
 from demandloom.operators.groups import by_group_size
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import with_group_values
 from demandloom.operators.skew import SLICE, plan_slices
-from demandloom.sources.scratch import stage
 
 QUARTILES = (0.25, 0.75)
 
@@ -77,16 +76,7 @@ def with_quantiles(
     exact: bool = True,
 ) -> DataFrame:
     """Add to every row the ``<column>_quantiles`` of its group, or of the table without keys."""
-    found = quantiles(rows, columns, probabilities, keys, exact)
-    if keys:
-        return lookup_join(rows, stage(found), keys)
-    return rows.withColumns(as_constants(found))
-
-
-def as_constants(single_row: DataFrame) -> dict[str, Column]:
-    """The values of a whole-table aggregate as typed literals."""
-    values = single_row.first()
-    return {name: F.lit(values[name]).cast(data_type) for name, data_type in single_row.dtypes}
+    return with_group_values(rows, quantiles(rows, columns, probabilities, keys, exact), keys)
 
 
 def time_quantiles(
@@ -120,6 +110,7 @@ def _neighbours(
 def _from_arrays(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: str
 ) -> DataFrame:
+    """The neighbours in groups that fit in memory."""
     arrays = rows.groupBy(*keys).agg(
         *[F.sort_array(F.collect_list(name)).alias(name) for name in columns]
     )
@@ -138,6 +129,7 @@ def _from_arrays(
 def _from_slices(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: str
 ) -> DataFrame:
+    """The neighbours in groups of any size, with all columns in the same two passes."""
     group = [*keys, "_column"]
     values = rows.unpivot(list(keys), list(columns), "_column", "_value")
     wanted = _values_at_positions(values.filter(F.isnotnull("_value")), group, shares)
@@ -190,6 +182,7 @@ def _values_at_positions(values: DataFrame, group: Sequence[str], shares: str) -
 
 
 def _positions(shares: str, n: str) -> str:
+    """SQL: the array of the wanted positions among ``n`` values."""
     return f"transform(array({shares}), share -> share * (bigint({n}) - 1))"
 
 

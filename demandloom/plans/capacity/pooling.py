@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandloom.operators.daily import daily_demand, latest_per_day, with_geography
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import with_group_values
 from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import CAPACITY, DAY, DEMAND, KEYS
 from demandloom.sources.scratch import stage
@@ -65,7 +65,7 @@ def share_fairly(
         F.max(rest / (F.col("n_total") - F.col("n_running") + 1)).alias("level"),
     )
     granted = F.least(wanted, "level").alias("granted_units")
-    return lookup_join(members, stage(levels), pool).select(
+    return with_group_values(members, levels, pool).select(
         *KEYS, DAY, "geography", "pool_capacity", wanted, granted
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from demandloom.functions.values import sorted_quantile
 from demandloom.operators.cleaning import drop_missing
 from demandloom.operators.daily import latest_day, latest_per_day, with_geography
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import with_group_values
 from demandloom.plans.forecasting.outlook import SERVICE_LEVEL, save_with_origin
 from demandloom.plans.forecasting.seasonal import forecast_demand
 from demandloom.plans.repair.costs import with_unit_price
@@ -119,7 +119,7 @@ def _source_additions(schedule: DataFrame) -> DataFrame:
     shares = schedule.groupBy(*pool).agg(covered.alias("covered"))
     transferred = added * F.zeroifnull("covered")
     return (
-        lookup_join(schedule, stage(shares), pool)
+        with_group_values(schedule, shares, pool)
         .withColumns({"transferred_units": transferred, "purchased_units": added - transferred})
         .drop("covered")
     )

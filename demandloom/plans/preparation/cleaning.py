@@ -25,6 +25,7 @@ from demandloom.operators.cleaning import (
     fill_from_prices,
     fill_from_ratio,
     fill_group_median,
+    parse_time_like_first,
     replace_above,
 )
 from demandloom.operators.feed import JUNK_COLUMNS, RAW, comparable_lines, junk, type_fields
@@ -38,7 +39,7 @@ from demandloom.sources.replay import replay_feed_as_csv
 from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed, read_history
-from demandloom.spec import DEFAULT_RULES, FEED_SERIES, CleaningRules
+from demandloom.spec import DEFAULT_RULES, FEED_SERIES, GUESSED_LAYOUT, CleaningRules
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +107,8 @@ def clean(
         line_id: The column that gives the order of the lines.
         scope: Columns whose values mark separate inputs, each with its own medians and fences.
     """
+    if rules.date_layout == GUESSED_LAYOUT and dict(lines.dtypes)[DATE] == "string":
+        lines = parse_time_like_first(lines, DATE, line_id, scope)
     filled = fill_lines(distinct_lines(lines, rules, line_id), rules, scope)
     return cap_outliers(filled, CAPPED, scope, rules.fence_width)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from demandloom.functions.parsing import present
+from demandloom.operators.joins import lookup_join
 from demandloom.schema import KEYS
 from demandloom.sources.scratch import stage
 from demandloom.sources.tables import read_feed
@@ -32,11 +33,31 @@ def find_spelling_variants(lines: DataFrame) -> DataFrame:
     return spellings.join(shared, form).select(*spellings.columns, "preferred")
 
 
+def respell_keys(lines: DataFrame) -> DataFrame:
+    """Write both keys in their preferred spelling, and flag changed lines ``is_respelled``."""
+    variants = stage(find_spelling_variants(lines).filter("spelling != preferred"))
+    lines = lines.withColumn("is_respelled", F.lit(False))
+    for key in KEYS:
+        own = variants.filter(F.col("column_name") == key)
+        own = own.select(F.col("spelling").alias(key), "preferred")
+        changes = {
+            key: F.coalesce("preferred", key),
+            "is_respelled": F.col("is_respelled") | F.isnotnull("preferred"),
+        }
+        lines = lookup_join(lines, own, [key]).withColumns(changes).drop("preferred")
+    return lines
+
+
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region and service names of the feed that are spelled in more than one way."""
     return find_spelling_variants(read_feed(spark, data_dir))
 
 
+def unify_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed with split series joined again under their usual spelling, ready to clean."""
+    return respell_keys(read_feed(spark, data_dir))
+
+
 @F.pandas_udf(StringType())
 def _fold(spellings: pd.Series) -> pd.Series:
     """Spark has no Unicode normalization. This sees each distinct spelling once."""

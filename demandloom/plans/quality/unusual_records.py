@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.values import fences, implausible_availability
 from demandloom.operators.cleaning import drop_missing
-from demandloom.operators.joins import lookup_join
-from demandloom.operators.quantiles import as_constants, with_quantiles
+from demandloom.operators.joins import as_constants, lookup_join
+from demandloom.operators.quantiles import with_quantiles
 from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, KEYS, MEASURES
 from demandloom.sources.scratch import stage

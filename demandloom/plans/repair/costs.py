@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.values import built_in_price
 from demandloom.operators.cleaning import drop_missing
+from demandloom.operators.daily import latest_per_day
 from demandloom.operators.joins import lookup_join
-from demandloom.schema import COST, DATE, DEMAND
+from demandloom.schema import COST, DATE, DAY, DEMAND, KEYS
 from demandloom.sources.tables import read_history, read_rates
 
 
@@ -50,7 +51,35 @@ def fill_costs(history: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def check_billing(days: DataFrame, rates: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Per series and month: recorded cost beside demand at the listed price of each day.
+
+    Only days with a demand, a cost and a listed price count. A day is overbilled or underbilled if
+    its cost is off by more than the share ``tolerance``.
+    """
+    priced = with_unit_price(drop_missing(days, [DEMAND, COST]), rates, F.col(DAY))
+    listed = F.col(DEMAND) * F.col("unit_price")
+    excess, allowed = F.col(COST) - listed, F.abs(listed) * tolerance
+    return (
+        drop_missing(priced, ["rate_id"])
+        .groupBy(*KEYS, F.trunc(DAY, "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(excess > allowed).alias("n_overbilled"),
+            F.count_if(excess < -allowed).alias("n_underbilled"),
+            F.sum(COST).alias("recorded_cost"),
+            F.sum(listed).alias("listed_cost"),
+        )
+    )
+
+
 def fill_cost_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the history's missing costs at the prices of their day."""
     history = read_history(spark, data_dir).select("record_id", "service_type", DATE, DEMAND, COST)
     return fill_costs(history, read_rates(spark, data_dir))
+
+
+def monthly_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the history's costs with the price list, to find wrong bills or wrong demand."""
+    days = latest_per_day(read_history(spark, data_dir), [DEMAND, COST])
+    return check_billing(days, read_rates(spark, data_dir))

@@ -5,36 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.functions.parsing import first_fitting_layout, parse_date_in
-from demandloom.operators.cleaning import drop_missing
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.cleaning import parse_time_like_first
 from demandloom.plans.preparation.cleaning import clean
 from demandloom.plans.uploads.records import RECORD_KEY, ok_records, parse_uploads
 from demandloom.schema import DATE
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_uploads
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
 
 def parse_dates_by_file(records: DataFrame) -> DataFrame:
-    """Parse each file's dates in the ``layout`` of its first date.
-
-    One layout per file keeps ``01/02/2024`` and ``13/02/2024`` from being read as January and
-    February. If the first date fits no layout the file is ``mixed``, and each date decides alone.
-    """
-    records = stage(records)
-    layouts = (
-        drop_missing(records, [DATE])
-        .groupBy("file_id")
-        .agg(first_fitting_layout(F.min_by(DATE, "record_no")).alias("layout"))
-    )
-    return lookup_join(records, stage(layouts), ["file_id"]).withColumns(
-        {
-            DATE: parse_date_in(F.col(DATE), F.col("layout")),
-            "layout": F.coalesce("layout", F.lit("mixed")),
-        }
-    )
+    """Parse each file's dates in the ``layout`` of its first date."""
+    return parse_time_like_first(records, DATE, "record_no", ["file_id"], layout_column="layout")
 
 
 def clean_uploads(

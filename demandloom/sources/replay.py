@@ -58,7 +58,10 @@ def as_stream(
     table = StoredTable(spark, path)
     if not table.exists():
         n_files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_batches)
-        table.replace(rows.repartitionByRange(n_files, "received_at", row_id))
+        # The input partition only breaks ties, so that many copies of a row can span files.
+        placed = rows.withColumn("_source", F.spark_partition_id())
+        in_order = placed.repartitionByRange(n_files, "received_at", row_id, "_source")
+        table.replace(in_order.drop("_source"))
     folder = Folder(spark, table.folders()[0])
     names = folder.names()
     for second, name in enumerate(names, start=1):

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from demandloom.schema import DATE, KEYS
 
+GUESSED_LAYOUT = "guess"
+
 
 @dataclass(frozen=True)
 class SeriesSpec:
@@ -31,7 +33,8 @@ class CleaningRules:
     """The business constants of cleaning.
 
     Attributes:
-        date_layout: The one layout in which raw dates are accepted.
+        date_layout: The one layout in which raw dates are accepted. In batch cleaning,
+            ``GUESSED_LAYOUT`` takes that of each input's first date.
         capacity_ratio: Missing capacity is taken to be this multiple of demand.
         unit_prices: Dollars per unit and day by exact service name, for missing costs.
         default_price: The price of every service that ``unit_prices`` doesn't list.

@@ -10,8 +10,8 @@ from demandloom.concurrency import run_together
 from demandloom.functions.values import all_present
 from demandloom.operators.cleaning import clamp_to_fences
 from demandloom.operators.feed import JUNK_COLUMNS, RAW, comparable_lines
-from demandloom.operators.joins import lookup_join
-from demandloom.operators.quantiles import QUARTILES, as_constants, medians, quantiles
+from demandloom.operators.joins import as_constants, lookup_join
+from demandloom.operators.quantiles import QUARTILES, medians, quantiles
 from demandloom.plans.preparation.cleaning import CAPPED, repair_measures
 from demandloom.schema import DATE, DEMAND, FIELDS, KEYS
 from demandloom.sources.replay import replay_feed

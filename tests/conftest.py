@@ -13,7 +13,7 @@ from tests.support import setting
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A local session that exposes any accidental cross join or dependence on the time zone."""
     session = build_session(
         "local[*]",
         {
@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from demandloom.operators.skew import TASK_ROWS_SETTING
 from demandloom.plans.forecasting.baselines import TERMS, fit_linear_demand_model
 from demandloom.plans.forecasting.imputation import impute_demand_learned
 from demandloom.plans.forecasting.one_step import OneStepModel, predict_test_demand
@@ -33,6 +34,7 @@ from tests.support import (
     day,
     demand_by_day,
     frame,
+    setting,
     tuples,
     write_tables,
 )
@@ -103,6 +105,13 @@ def test_one_step_model_beats_the_last_value(spark, data_dir, tmp_path):
     assert_same_rows(StoredTable(spark, tmp_path / "test_error").read(), [(len(rows), *errors)])
 
 
+def test_one_step_predictions_on_awkward_rows_with_large_groups(spark, awkward_dir):
+    found = predict_test_demand(spark, awkward_dir)
+    assert np.isfinite(found.toPandas().predicted_demand).all()
+    with setting(spark, TASK_ROWS_SETTING, 120):
+        assert_same_rows(predict_test_demand(spark, awkward_dir), found)
+
+
 def test_one_step_model_looks_only_back_and_handles_new_series(spark):
     series = {"known": WEEK * 6, "new": WEEK * 6, "idle": [0.0] * 42, "negative": [-3.0] * 42}
     rows = daily_frame(spark, series).withColumns(
@@ -141,6 +150,26 @@ def test_recommended_capacity_covers_demand_at_a_lower_loss(spark, data_dir):
     assert (short[0] <= 0).mean() > 0.92 and learned_loss < 0.95 * ratio_loss
 
 
+@pytest.mark.parametrize(("job", "horizon"), [(forecast_four_weeks, 28), (recommend_capacity, 14)])
+def test_outlooks_never_see_the_tested_days(spark, awkward_dir, tmp_path, job, horizon):
+    records = pq.read_table(f"{awkward_dir}/demand_history.parquet").to_pylist()
+    records.append({"record_id": -1, "date": at(7 + horizon)})
+    longer = write_tables(tmp_path / "longer", demand_history=records)
+    spoiled = with_spoiled_demand(longer, tmp_path / "spoiled", lambda date: date > day(7))
+    found = job(spark, longer).drop("actual")
+    assert_same_rows(found, job(spark, spoiled).drop("actual"))
+    numbers = found.toPandas().select_dtypes(float)
+    assert len(numbers) >= 9 * horizon and np.isfinite(numbers).all(axis=None)
+
+
+def test_a_mostly_idle_series_gets_room_for_its_busy_days(spark):
+    is_busy = np.random.default_rng(0).random(200) < 0.25
+    series = {"bursts": 500.0 * is_busy, "shut down": [500.0] * 172 + [0.0] * 28}
+    found = forecast_demand(daily_frame(spark, series), day(199), 7, {"high": 0.95})
+    expected = [("bursts", 0, 500), ("shut down", 0, 0)]
+    assert_same_rows(found.select("region", "forecast", "high"), expected * 7)
+
+
 def test_forecasts_ignore_spikes_and_the_future(spark):
     series = {
         "weekly": WEEK * 7 + [9000.0, *WEEK[1:]] + [1e6] * 7,

@@ -14,6 +14,7 @@ from demandloom.schema import FEED_SCHEMA, FIELDS, KEYS, MEASURES
 from demandloom.sources.csv_files import read_feed_csv
 from demandloom.sources.folders import Folder
 from demandloom.sources.store import StoredTable
+from demandloom.spec import GUESSED_LAYOUT
 from tests.support import assert_same_rows, at, by_sql, frame, tuples
 
 HEADER = ",".join(FIELDS)
@@ -103,6 +104,17 @@ def test_rules_can_be_changed(spark):
     assert tuples(cleaned) == [(at(1), 10, 20, 30, None)]
 
 
+@pytest.mark.parametrize(
+    ("first", "dates"),
+    [("13/01/2024", [at(12), at(1)]), ("2024-01-13", [at(12), at(2)]), ("soon", [at(31), at(2)])],
+)
+def test_the_first_date_can_decide_the_layout(spark, first, dates):
+    texts = ["NA", first, "02/01/2024", "2024-01-03"]
+    given = lines(spark, *[{"date": text, "region": "NA"} for text in texts])
+    cleaned = clean(given, CleaningRules(GUESSED_LAYOUT)).select("date", "region")
+    assert_same_rows(cleaned, [(date, None) for date in dates])
+
+
 def test_extra_columns_pass_through_and_tell_lines_apart(spark, tmp_path):
     line = "2024-01-01,east,Compute,10,12,1,99.5,100,2,1,0.5"
     text = f"\ufeffsent.by,{HEADER}\r\nx,{line}\r\ny,{line}\r\nx,{line}\r\n"

@@ -52,14 +52,15 @@ def test_late_lines_split_and_close_a_gap(spark, tmp_path):
         assert_same_rows(stored.drop("region", "service_type"), open_gaps)
 
 
-def test_a_late_reading_joins_two_incidents_and_a_repeat_does_not_count(spark, tmp_path):
+def test_a_late_reading_joins_incidents_across_weeks_and_a_repeat_does_not_count(spark, tmp_path):
+    sunday, monday = at(0, -1), at(0, 2)
     first, second, between = (
-        (n, at(0, hours), at(0, 5), "east", "Compute", 110.0 + n, 100.0)
-        for n, hours in enumerate([0, 3, 1.5])
+        (n, time, at(0, 5), "east", "Compute", 110.0 + n, 100.0)
+        for n, time in enumerate([sunday, monday, at(0, 0.5)])
     )
     for readings, incidents in [
-        ([first, second], [(at(0), at(0), 1, 10), (at(0, 3), at(0, 3), 1, 11)]),
-        ([between, first], [(at(0), at(0, 3), 3, 12)]),
+        ([first, second], [(sunday, sunday, 1, 10), (monday, monday, 1, 11)]),
+        ([between, first], [(sunday, monday, 3, 12)]),
     ]:
         arrived = deliver(spark, tmp_path / "in", READINGS_SCHEMA, readings)
         track_overloads(arrived, tmp_path).awaitTermination()
