@@ -16,8 +16,8 @@ from demandloom.functions.parsing import (
     present,
     quoted,
 )
-from demandloom.operators.joins import with_group_values
-from demandloom.operators.quantiles import QUARTILES, quantiles, with_quantiles
+from demandloom.operators.joins import fill_from_lookup, with_group_values
+from demandloom.operators.quantiles import QUARTILES, medians, quantiles, with_quantiles
 from demandloom.sources.scratch import stage
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
@@ -83,22 +83,20 @@ def deduplicate(rows: DataFrame, keep_lowest: str | None = None) -> DataFrame:
 
 
 def fill_group_median(
-    rows: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str],
-    erase_unkeyed: bool = False,
-    reused: bool = False,
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], erase_unkeyed: bool = False
 ) -> DataFrame:
     """Replace nulls by the exact median of the row's group, if the group has any value.
 
-    Rows with a null key are in no group. They keep their values unless ``erase_unkeyed``. Set
-    ``reused`` if the result is read several times.
+    Rows with a null key are in no group. They keep their values unless ``erase_unkeyed``.
     """
-    filled = {name: F.coalesce(name, F.get(f"{name}_quantiles", 0)) for name in columns}
-    if erase_unkeyed:
-        filled = {name: F.when(values.all_present(keys), value) for name, value in filled.items()}
-    with_medians = with_group_values(rows, quantiles(rows, columns, [0.5], keys), keys, reused)
-    return with_medians.withColumns(filled).drop(*[f"{name}_quantiles" for name in columns])
+    filled = fill_from_lookup(rows, stage(medians(rows, columns, keys)), keys)
+    return erase_where_unkeyed(filled, columns, keys) if erase_unkeyed else filled
+
+
+def erase_where_unkeyed(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Set ``columns`` to null on the rows that lack one of the keys."""
+    is_keyed = values.all_present(keys)
+    return rows.withColumns({name: F.when(is_keyed, F.col(name)) for name in columns})
 
 
 def fill_from_ratio(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.parsing import quoted
+from demandloom.functions.values import all_present
 from demandloom.operators.skew import attach, hot_groups, task_rows
 from demandloom.sources.scratch import stage
 
@@ -36,26 +37,34 @@ def lookup_join(
         where: A further condition on the pairs.
         reused: Whether the result is read several times, and so worth storing if it was shuffled.
     """
-    if lookup.count() <= task_rows(rows.sparkSession):
+    if _fits_in_a_task(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
-    hot = hot_groups(rows, keys)
-    if hot is not None:
-        n_slices = F.coalesce("_n_slices", F.lit(1))
-        salt = F.pmod(F.hash(*map(quoted, rows.columns)), n_slices)
-        every_salt = F.explode(F.sequence(F.lit(0), n_slices - 1))
-        rows = attach(rows, hot, keys).withColumn(_SALT, salt).drop("_n_slices")
-        lookup = attach(lookup, hot, keys).withColumn(_SALT, every_salt).drop("_n_slices")
-        keys = [*keys, _SALT]
-    joined = _join(rows, lookup, keys, how, where).drop(_SALT)
+    joined = _salted_join(rows, lookup, keys, how, where)
     return stage(joined) if reused else joined
 
 
-def with_group_values(
-    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], reused: bool = False
-) -> DataFrame:
+def fill_from_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace nulls by the values in the equally named columns of a stored, unique ``lookup``.
+
+    If the lookup is too large to broadcast, only the few rows that lack a value are shuffled.
+    """
+    fills = {name: f"_fill_{name}" for name in lookup.columns if name not in keys}
+    lookup = lookup.withColumnsRenamed(fills)
+    if _fits_in_a_task(lookup):
+        joined = _join(rows, F.broadcast(lookup), keys)
+    else:
+        is_complete = all_present(fills)
+        incomplete = stage(_salted_join(rows.filter(~is_complete), lookup, keys))
+        no_fills = dict.fromkeys(fills.values(), F.lit(None))
+        joined = incomplete.unionByName(rows.filter(is_complete).withColumns(no_fills))
+    filled = {name: F.coalesce(name, fill) for name, fill in fills.items()}
+    return joined.withColumns(filled).drop(*fills.values())
+
+
+def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compute an aggregate over ``keys`` once, and add its columns to the rows of each group."""
     if keys:
-        return lookup_join(rows, stage(per_group), keys, reused=reused)
+        return lookup_join(rows, stage(per_group), keys)
     return rows.withColumns(as_constants(per_group))
 
 
@@ -65,8 +74,34 @@ def as_constants(single_row: DataFrame) -> dict[str, Column]:
     return {name: F.lit(values[name]).cast(data_type) for name, data_type in single_row.dtypes}
 
 
+def _fits_in_a_task(lookup: DataFrame) -> bool:
+    return lookup.count() <= task_rows(lookup.sparkSession)
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return _join(rows, lookup, keys, how, where)
+    n_slices = F.coalesce("_n_slices", F.lit(1))
+    salt = F.pmod(F.hash(*map(quoted, rows.columns)), n_slices)
+    every_salt = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    rows = attach(rows, hot, keys).withColumn(_SALT, salt).drop("_n_slices")
+    lookup = attach(lookup, hot, keys).withColumn(_SALT, every_salt).drop("_n_slices")
+    return _join(rows, lookup, [*keys, _SALT], how, where).drop(_SALT)
+
+
 def _join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
 ) -> DataFrame:
     aliases = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
     condition = [F.col(key) == F.col(alias) for key, alias in aliases.items()]

@@ -56,10 +56,10 @@ def quantiles(
     )
 
 
-def medians(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """One row per group with the exact ``median`` of a column."""
-    found = quantiles(rows, [column], [0.5], keys)
-    return found.select(*keys, F.get(f"{column}_quantiles", 0).alias("median"))
+def medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per group with the exact median of each column, under that column's name."""
+    found = quantiles(rows, columns, [0.5], keys)
+    return found.select(*keys, *[F.get(f"{name}_quantiles", 0).alias(name) for name in columns])
 
 
 def estimated_quantiles(column: str, probabilities: Sequence[float]) -> Column:

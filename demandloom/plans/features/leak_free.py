@@ -12,7 +12,7 @@ from demandloom.functions.times import time_literal
 from demandloom.functions.values import clamp
 from demandloom.operators.cleaning import drop_missing, iqr_fences
 from demandloom.operators.features import add_history, label_split, split_cutoff
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import fill_from_lookup
 from demandloom.operators.quantiles import medians
 from demandloom.schema import DATE, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
@@ -37,7 +37,7 @@ class TrainStatistics:
         """Learn from the first 80 percent of records, all of which must have both keys."""
         cutoff = split_cutoff(records, DATE)
         train = records.filter(F.col(DATE) <= time_literal(cutoff))
-        by_series = stage(medians(train, DEMAND, KEYS))
+        by_series = stage(medians(train, [DEMAND], KEYS))
         fences = iqr_fences(_fill(train, by_series), [PREPARED]).first()
         return cls(by_series, cutoff, fences.lower_fence, fences.upper_fence)
 
@@ -76,5 +76,5 @@ def leak_free_features(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _fill(records: DataFrame, by_series: DataFrame) -> DataFrame:
-    with_median = lookup_join(records, by_series, KEYS, reused=True)
-    return with_median.withColumn(PREPARED, F.coalesce(DEMAND, "median")).drop("median")
+    copied = records.withColumn(PREPARED, F.col(DEMAND))
+    return fill_from_lookup(copied, by_series.withColumnRenamed(DEMAND, PREPARED), KEYS)

@@ -97,26 +97,10 @@ def forecast_demand(
     """
     fitted = stage(_fit(days.filter(F.col(DAY) <= origin)))
     errors = _error_percentiles(fitted, n_weeks=math.ceil(horizon / 7))
-    age, is_idle = F.datediff(F.lit(origin), DAY), (F.col(DEMAND) == 0).cast("int")
-    usual_idle, recent_idle = F.avg(is_idle), F.avg(F.when(age < 28, is_idle))
-    idle_chances = F.when(
-        F.abs(recent_idle - usual_idle) > _IDLE_SHIFT, F.array_repeat(recent_idle, 7)
-    ).otherwise(by_weekday("idle_chance", usual_idle))
-    last_known = F.when(F.isnotnull("level"), F.col(DAY))
-    active = (
-        fitted.groupBy(*KEYS)
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg(F.when(age < 7, F.col(DEMAND))).alias("last_week_mean"),
-            by_weekday("factor", F.lit(1.0)).alias("factors"),
-            idle_chances.alias("idle_chances"),
-            *[F.max_by(name, last_known).alias(name) for name in ("level", "slope", "noise")],
-        )
-        .filter((F.col("n_days") >= min_days) & F.isnotnull("last_week_mean"))
-    )
     weekday = F.weekday("forecast_day")
     future = (
-        active.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        _active_series(fitted, origin, min_days)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("forecast_day", F.date_add(F.lit(origin), "ahead"))
         .withColumns({"factor": F.get("factors", weekday), "idle": F.get("idle_chances", weekday)})
     )
@@ -147,6 +131,27 @@ def _fit(days: DataFrame) -> DataFrame:
     )
 
 
+def _active_series(fitted: DataFrame, origin: date, min_days: int) -> DataFrame:
+    """One row per active series with all that its forecast needs."""
+    age, is_idle = F.datediff(F.lit(origin), DAY), (F.col(DEMAND) == 0).cast("int")
+    usual_idle, recent_idle = F.avg(is_idle), F.avg(F.when(age < 28, is_idle))
+    idle_chances = F.when(
+        F.abs(recent_idle - usual_idle) > _IDLE_SHIFT, F.array_repeat(recent_idle, 7)
+    ).otherwise(by_weekday("idle_chance", usual_idle))
+    last_known = F.when(F.isnotnull("level"), F.col(DAY))
+    return (
+        fitted.groupBy(*KEYS)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg(F.when(age < 7, F.col(DEMAND))).alias("last_week_mean"),
+            by_weekday("factor", F.lit(1.0)).alias("factors"),
+            idle_chances.alias("idle_chances"),
+            *[F.max_by(name, last_known).alias(name) for name in ("level", "slope", "noise")],
+        )
+        .filter((F.col("n_days") >= min_days) & F.isnotnull("last_week_mean"))
+    )
+
+
 def _projection(level: Column, slope: Column, ahead: Column | int) -> tuple[Column, Column]:
     """The expected demand, and the size of a typical error."""
     factor = F.col("factor")

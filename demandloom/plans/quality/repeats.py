@@ -18,8 +18,11 @@ def trace_duplicates(lines: DataFrame) -> DataFrame:
 
     ``same_text`` tells a verbatim copy from one that is only equal by value.
     """
-    dated = drop_missing(comparable_lines(lines), [DATE])
-    dated = stage(dated.select("line_id", F.struct(*FIELDS, *JUNK_COLUMNS).alias("content"), RAW))
+    # A hash picks out the few lines that may have a copy, and only those are compared in full.
+    hashes = stage(_contents(lines).select("line_id", F.xxhash64("content").alias("hash")))
+    shared = stage(hashes.groupBy("hash").count().filter(F.col("count") > 1))
+    suspects = stage(lookup_join(hashes, shared, ["hash"], "left_semi").select("line_id"))
+    dated = stage(_contents(lookup_join(lines, suspects, ["line_id"], "left_semi")))
     groups = (
         dated.groupBy("content")
         .agg(F.min("line_id").alias("line_id"), F.count("*").alias("group_size"))
@@ -66,3 +69,8 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days reported with differing figures, which survive deduplication and shift the lags."""
     return find_conflicts(read_feed(spark, data_dir))
+
+
+def _contents(lines: DataFrame) -> DataFrame:
+    dated = drop_missing(comparable_lines(lines), [DATE])
+    return dated.select("line_id", F.struct(*FIELDS, *JUNK_COLUMNS).alias("content"), RAW)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from demandloom.functions.csv_text import ends_inside_quotes
 from demandloom.functions.parsing import present
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import with_group_values
 from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import DATE, FEED_SCHEMA, FIELDS
 from demandloom.sources.scratch import stage
@@ -23,7 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Quoted line breaks make a file unsplittable, so no file may be more than one task's work.
+# Saved files are read whole, as they may hold quoted line breaks, so each is one task's work.
 _MAX_RECORDS_PER_FILE = 1_000_000
 
 
@@ -52,7 +53,8 @@ def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> D
     """Read a raw export, whose files share one header, as feed lines.
 
     The eleven fields may stand in any order, and stay as they are written. Further columns are
-    kept as text. Lines without a ``line_id`` column are numbered in file order.
+    kept as text. Lines without a ``line_id`` column are numbered in file order. A quick first
+    pass looks for line breaks inside quotes; without any, a large file is split over many tasks.
 
     Raises:
         ValueError: If one of the eleven fields is absent.
@@ -63,7 +65,8 @@ def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> D
     declared = {field.name: field for field in FEED_SCHEMA}
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
     further = {name: present(name) for name in header if name not in declared}
-    lines = _scan(spark, folder, schema, {"mode": mode})
+    spans_lines = not spark.read.text(folder).filter(ends_inside_quotes(F.col("value"))).isEmpty()
+    lines = _scan(spark, folder, schema, {"mode": mode, "multiLine": str(spans_lines)})
     lines = lines.withColumns(further) if further else lines
     return lines if "line_id" in header else with_file_position(lines, "line_id")
 
@@ -80,23 +83,22 @@ def first_lines(spark: SparkSession, folder: str, n: int = 5) -> list[dict[str,
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows that ``read_csv`` returns from 1, taking the files in name order.
+    """Number the rows of a file scan from 1, taking the files in name order.
 
-    Each file is read by one task, which counts its rows off. Only one count per file is sorted.
+    Each task counts off the rows of its own splits. Only one count per split is sorted.
     """
-    counted = stage(
-        scan.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_count": F.monotonically_increasing_id()}
-        )
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    counted = stage(scan.withColumns({**split, "_count": F.monotonically_increasing_id()}))
+    splits = counted.groupBy(*split).agg(F.min("_count").alias("first"), F.count("*").alias("n"))
+    # All splits form one group, named after the file system that they share.
+    splits = splits.withColumn("scheme", F.substring_index("_file", ":", 1))
+    shifts = with_running_totals(splits, ["scheme"], list(split), ["n"]).select(
+        *split, (F.col("n_running") - F.col("n") - F.col("first") + 1).alias("_shift")
     )
-    files = counted.groupBy("_file").agg(F.min("_count").alias("first"), F.count("*").alias("n"))
-    files = files.withColumn("scheme", F.substring_index("_file", ":", 1))
-    shifts = with_running_totals(files, ["scheme"], ["_file"], ["n"]).select(
-        "_file", (F.col("n_running") - F.col("n") - F.col("first") + 1).alias("_shift")
-    )
-    numbered = lookup_join(counted, stage(shifts), ["_file"])
-    return numbered.withColumn(name, F.col("_count") + F.col("_shift")).drop(
-        "_file", "_count", "_shift"
+    return (
+        with_group_values(counted, shifts, list(split))
+        .withColumn(name, F.col("_count") + F.col("_shift"))
+        .drop(*split, "_count", "_shift")
     )
 
 

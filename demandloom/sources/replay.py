@@ -18,6 +18,8 @@ from demandloom.sources.tables import read_feed, read_readings, stream_files, ta
 
 REPLAY_BATCHES = 3
 
+_ROWS_PER_FILE = 20_000_000
+
 
 def replay_feed_as_csv(spark: SparkSession, data_dir: str, output: str) -> str:
     """The folder of the feed as raw CSV files, which are written again only if the feed changes."""
@@ -57,7 +59,8 @@ def as_stream(
     spark = rows.sparkSession
     table = StoredTable(spark, path)
     if not table.exists():
-        n_files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_batches)
+        n_cores = spark.sparkContext.defaultParallelism
+        n_files = max(rows.count() // _ROWS_PER_FILE, n_cores, n_batches)
         # The input partition only breaks ties, so that many copies of a row can span files.
         placed = rows.withColumn("_source", F.spark_partition_id())
         in_order = placed.repartitionByRange(n_files, "received_at", row_id, "_source")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.concurrency import run_together
-from demandloom.functions.values import all_present
-from demandloom.operators.cleaning import clamp_to_fences
+from demandloom.operators.cleaning import clamp_to_fences, erase_where_unkeyed
 from demandloom.operators.feed import JUNK_COLUMNS, RAW, comparable_lines
-from demandloom.operators.joins import as_constants, lookup_join
+from demandloom.operators.joins import as_constants, fill_from_lookup
 from demandloom.operators.quantiles import QUARTILES, medians, quantiles
 from demandloom.plans.preparation.cleaning import CAPPED, repair_measures
 from demandloom.schema import DATE, DEMAND, FIELDS, KEYS
@@ -39,17 +38,16 @@ def clean_arriving_lines(
         StoredTable(lines.sparkSession, f"{output}/{name}") for name in names
     )
     if not overall.exists():
-        by_series.replace(medians(history, DEMAND, KEYS))
+        by_series.replace(medians(history, [DEMAND], KEYS))
         overall.replace(quantiles(history, CAPPED, QUARTILES))
     quartiles = as_constants(overall.read())
-    demand = F.coalesce(DEMAND, "median")
-    if rules.erase_unkeyed_demand:
-        demand = F.when(all_present(KEYS), demand)
 
     def apply_batch(rows: DataFrame, name: str) -> None:
         rejected = rows.filter(F.isnull(DATE)).select("undated.*")
         dated = rows.filter(F.isnotnull(DATE)).drop("undated")
-        filled = lookup_join(dated, by_series.read(), KEYS).withColumn(DEMAND, demand)
+        filled = fill_from_lookup(dated, by_series.read(), KEYS)
+        if rules.erase_unkeyed_demand:
+            filled = erase_where_unkeyed(filled, [DEMAND], KEYS)
         repaired = repair_measures(filled, rules).withColumns(quartiles)
         capped = clamp_to_fences(repaired, CAPPED, rules.fence_width).select(*FIELDS)
         run_together(

@@ -29,11 +29,10 @@ def serve_latest_features(
     table = PartitionedTable(lines.sparkSession, f"{output}/latest_features", bucket)
 
     def apply_batch(reports: DataFrame, name: str) -> None:
-        touched = table.parts_of(reports)
         if table.exists():
-            known = table.read(touched).select(*KEYS, F.inline("recent"))
-            reports = reports.unionByName(known.withColumnRenamed(DAY, DATE))
-        table.replace_parts(touched, _features(reports), name)
+            table.merge(reports, _upsert_series, name)
+        else:
+            table.replace(_features(reports), name)
 
     reports = series_lines(lines).select(*KEYS, DATE, "line_id", DEMAND)
     return start(reports, output, apply_batch, interval)
@@ -48,6 +47,14 @@ def stream_latest_features(
     return StoredTable(spark, f"{output}/latest_features").read().drop("recent")
 
 
+def _upsert_series(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Let the stored days of the reported series compete with the new lines; keep the others."""
+    changed = reports.select(*KEYS).distinct()
+    known = stored.join(changed, list(KEYS), "left_semi").select(*KEYS, F.inline("recent"))
+    updated = _features(reports.unionByName(known.withColumnRenamed(DAY, DATE)))
+    return updated.unionByName(stored.join(changed, list(KEYS), "left_anti"))
+
+
 def _features(reports: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct(DAY, "line_id", DEMAND)), asc=False)
     series = (

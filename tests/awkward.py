@@ -102,7 +102,9 @@ def _feed(chance):
                 "date": chance.choice([*spellings, chance.choice(_NOT_DATES)]),
             }
         )
-    return lines + [{**lines[n % 2], "line_id": 10**12 + n} for n in range(150)]
+    zeros = [{**lines[2], "date": "2024-01-09", "gdp_growth": text} for text in ("0", "-0.0")]
+    resent = lines[:2] * 75 + zeros
+    return lines + [{**line, "line_id": 10**12 + n} for n, line in enumerate(resent)]
 
 
 def _spell(chance, number):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.features import add_history
 from demandloom.operators.groups import by_group_size
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import fill_from_lookup, lookup_join
 from demandloom.operators.quantiles import quantiles, time_quantiles
 from demandloom.operators.ranks import with_running_totals
 from demandloom.operators.skew import SLICE, TASK_ROWS_SETTING, plan_slices
@@ -116,6 +116,15 @@ def test_lookup_join(spark, skewed, any_group_size, how):
     assert_same_rows(found, rows.join(lookup, "key", how).select(*found.columns))
 
 
+def test_filling_from_a_lookup(spark, skewed, any_group_size):
+    given = [(*row[:3], None) if row[0] % 3 else row for row in skewed]
+    fills = {"hot": 1.5, "warm": None} | {f"cold-{number}": float(number) for number in range(40)}
+    rows = frame(spark, SCHEMA, given).withColumnRenamed("time", "dotted.name")
+    found = fill_from_lookup(rows, frame(spark, "key string, value double", fills.items()), ["key"])
+    expected = [(*row[:3], fills.get(row[1]) if row[3] is None else row[3]) for row in given]
+    assert_same_rows(found, expected)
+
+
 def test_no_slice_exceeds_the_limit(spark, skewed, small_tasks):
     rows = frame(spark, SCHEMA, skewed)
     sliced = plan_slices(rows, ["key"], ["time", "id"]).assign(rows)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandloom import CleaningRules, audit, clean, featurize, prepare
 from demandloom.__main__ import main
@@ -15,7 +16,7 @@ from demandloom.sources.csv_files import read_feed_csv
 from demandloom.sources.folders import Folder
 from demandloom.sources.store import StoredTable
 from demandloom.spec import GUESSED_LAYOUT
-from tests.support import assert_same_rows, at, by_sql, frame, tuples
+from tests.support import assert_same_rows, at, by_sql, frame, setting, tuples
 
 HEADER = ",".join(FIELDS)
 DIRTY = f"""{HEADER}
@@ -124,6 +125,18 @@ def test_extra_columns_pass_through_and_tell_lines_apart(spark, tmp_path):
     assert_same_rows(train.select("line_id", "`sent.by`"), [(1, "x"), (2, "y")])
 
 
+@pytest.mark.parametrize(("region", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_if_no_record_spans_lines(spark, tmp_path, region, is_split):
+    records = "".join(f"\n2024-01-01,{region},Compute,{n},,,,,,," for n in range(1, 501))
+    folder = raw_folder(tmp_path, HEADER + records)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        numbered = read_feed_csv(spark, folder)
+    expected = [(n, str(n)) for n in range(1, 501)]
+    assert_same_rows(numbered.select("line_id", "demand_units"), expected)
+    n_tasks = numbered.select(F.spark_partition_id()).distinct().count()
+    assert (n_tasks > 1) == is_split
+
+
 def test_ragged_lines_fail_unless_allowed(spark, tmp_path):
     folder = raw_folder(tmp_path, f"line_id,{HEADER}\n1,2024-01-01,east\n")
     assert read_feed_csv(spark, folder, mode="PERMISSIVE").first().region == "east"

@@ -8,7 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from demandloom.sources.csv_files import CsvTable, first_lines, with_file_position
+from demandloom.schema import FEED_SCHEMA, FIELDS
+from demandloom.sources.csv_files import (
+    CsvTable,
+    first_lines,
+    read_feed_csv,
+    with_file_position,
+    write_csv,
+)
 from demandloom.sources.scratch import output_folder, stage, staged_briefly
 from demandloom.sources.store import PartitionedTable, StoredTable
 from tests.support import assert_same_rows, at, frame, tuples
@@ -75,6 +82,13 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert set(tuples(CsvTable(spark, tmp_path).replace(rows))) == set(given)
 
 
+def test_raw_fields_survive_the_splittable_reader(spark, tmp_path):
+    texts = ["".join(text) for text in itertools.product(',"\\ \t\x00#\u2028a', repeat=3)]
+    given = [(n, at(0), *[text] * len(FIELDS)) for n, text in enumerate(texts)]
+    write_csv(frame(spark, FEED_SCHEMA, given), f"{tmp_path}/raw")
+    assert_same_rows(read_feed_csv(spark, f"{tmp_path}/raw"), given)
+
+
 @pytest.mark.parametrize("line", ["1,someday", "1,"])
 def test_reading_saved_csv_fails_on_an_unreadable_date(spark, tmp_path, line):
     table = CsvTable(spark, tmp_path)
