@@ -30,6 +30,11 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def count_fields(record: Column) -> Column:
+    """The number of fields in one raw record."""
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+
+
 def ends_inside_quotes(record: Column) -> Column:
     """Whether the record's last field opens a quote that is never closed."""
     return record.contains('"') & record.rlike(_CUT_RECORD)

@@ -19,26 +19,30 @@ from demandloom.sources.tables import read_history
 
 TEST_DAYS = 28
 
-# Beyond this distance between demand and capacity, on the log scale, more makes no difference.
-_MAX_MARGIN = 0.2
-_N_SIGNALS = 6
+# Margins between demand and capacity, on the log scale, are cut off at these limits. Nearly all
+# risk lies within the near one; the far one still orders the safe days.
+_NEAR, _FAR = 0.2, 0.6
+_N_SIGNALS = 8
 
 
 def risk_inputs(days: DataFrame, last_training_day: date) -> DataFrame:
     """Each day's ``is_short``, and the ``signals`` that were known the day before.
 
     They compare the recent level and the last demand, carried over to the day's weekday, with the
-    capacity known so far. Weekday factors are learned from the training days alone.
+    capacity known so far. A mostly idle series is judged by its busy days. Weekday factors are
+    learned from the training days alone.
     """
     training_demand = F.when(F.col(DAY) <= last_training_day, F.col(DEMAND))
     before = by_day().rowsBetween(Window.unboundedPreceding, -1)
+    recent = by_day().rowsBetween(-LEVEL_DAYS, -1)
     known = (
         with_weekday_factor(days.withColumn("training_demand", training_demand), "training_demand")
         .withColumn("adjusted", F.col(DEMAND) / F.col("factor"))
         .withColumn("is_short", F.col(DEMAND) > F.col(CAPACITY))
         .withColumns(
             {
-                "level": moving_median("adjusted", by_day().rowsBetween(-LEVEL_DAYS, -1)),
+                "level": moving_median("adjusted", recent),
+                "busy_demand": moving_median(F.nullifzero(DEMAND), recent),
                 "last_demand": F.last("adjusted", ignorenulls=True).over(before),
                 "last_capacity": F.last(CAPACITY, ignorenulls=True).over(before),
                 "usual_capacity": moving_median(CAPACITY, by_day().rowsBetween(-3, -1)),
@@ -46,11 +50,14 @@ def risk_inputs(days: DataFrame, last_training_day: date) -> DataFrame:
             }
         )
     )
+    level, last_demand = (F.col(name) * F.col("factor") for name in ("level", "last_demand"))
     signals = F.array(
-        _margin("level", "usual_capacity"),
-        _margin("level", "last_capacity"),
-        _margin("last_demand", "usual_capacity"),
-        _margin("last_demand", "last_capacity"),
+        _margin(level, "usual_capacity"),
+        _margin(level, "last_capacity"),
+        _margin(last_demand, "usual_capacity"),
+        _margin(last_demand, "last_capacity"),
+        _margin(F.coalesce(F.nullifzero(level), "busy_demand"), "usual_capacity", _FAR),
+        _margin(F.when(level == 0, F.col("busy_demand")), "usual_capacity", _FAR),
         F.sqrt(F.zeroifnull("short_share")),
         F.isnull("short_share").cast("double"),
     )
@@ -94,7 +101,7 @@ def predict_shortfall_risk(
     return score_risk(model, inputs.filter(F.col(DAY) > last_training_day))
 
 
-def _margin(demand: str, capacity: str) -> Column:
-    """The log of expected demand over capacity; far on the safe side where it is unknown."""
-    margin = F.log(ratio(F.col(demand) * F.col("factor"), F.col(capacity)))
-    return F.coalesce(clamp(margin, -_MAX_MARGIN, _MAX_MARGIN), F.lit(-_MAX_MARGIN))
+def _margin(demand: Column, capacity: str, limit: float = _NEAR) -> Column:
+    """The log of expected demand over capacity; on the safe side where it is unknown."""
+    margin = F.log(ratio(demand, F.col(capacity)))
+    return F.coalesce(clamp(margin, -limit, limit), F.lit(-limit))

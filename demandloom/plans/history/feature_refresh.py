@@ -12,7 +12,7 @@ from demandloom.plans.history.corrections import is_upsert, winning_changes
 from demandloom.plans.preparation.featurize import HISTORY_FEATURES
 from demandloom.schema import DATE, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
-from demandloom.sources.store import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from demandloom.sources.store import DEFAULT_BUCKETS, BucketedTable
 from demandloom.sources.tables import read_corrections, read_history
 from demandloom.spec import HISTORY_SERIES
 
@@ -25,7 +25,7 @@ class FeatureStore:
     """The table ``features``: lags and rolling mean of every record, in buckets of series."""
 
     def __init__(self, spark: SparkSession, output: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-        self.features = PartitionedTable(spark, f"{output}/features", bucket_of(KEYS, n_buckets))
+        self.features = BucketedTable(spark, f"{output}/features", KEYS, n_buckets)
 
     def rebuild(self, history: DataFrame) -> None:
         """Compute and store the features of a whole history."""

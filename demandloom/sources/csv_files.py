@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from demandloom.functions.csv_text import ends_inside_quotes
+from demandloom.functions.csv_text import count_fields, ends_inside_quotes
 from demandloom.functions.parsing import present
 from demandloom.operators.joins import with_group_values
 from demandloom.operators.ranks import with_running_totals
@@ -27,6 +27,8 @@ _DIALECT = {
 # Saved files are read whole, as they may hold quoted line breaks, so each is one task's work.
 _MAX_RECORDS_PER_FILE = 1_000_000
 
+_RAGGED = "_ragged_record"
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV files with a header into a new folder. In name order they keep a sort order."""
@@ -49,12 +51,15 @@ def read_csv(
     return _scan(spark, paths, schema, options).withColumns({name: present(name) for name in texts})
 
 
-def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> DataFrame:
+def read_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a raw export, whose files share one header, as feed lines.
 
     The eleven fields may stand in any order, and stay as they are written. Further columns are
-    kept as text. Lines without a ``line_id`` column are numbered in file order. A quick first
-    pass looks for line breaks inside quotes; without any, a large file is split over many tasks.
+    kept as text. Lines without a ``line_id`` column are numbered in file order. A short record is
+    padded with nulls, but one with too many fields fails the job, as its values may have shifted.
+
+    A quick first pass looks for line breaks inside quotes; without any, a large file is split over
+    many tasks.
 
     Raises:
         ValueError: If one of the eleven fields is absent.
@@ -63,12 +68,18 @@ def read_feed_csv(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> D
     if absent := [name for name in FIELDS if name not in header]:
         raise ValueError(f"The files in {folder} lack the columns {absent}")
     declared = {field.name: field for field in FEED_SCHEMA}
-    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    further = {name: present(name) for name in header if name not in declared}
+    fields = [declared.get(name, StructField(name, StringType())) for name in [*header, _RAGGED]]
     spans_lines = not spark.read.text(folder).filter(ends_inside_quotes(F.col("value"))).isEmpty()
-    lines = _scan(spark, folder, schema, {"mode": mode, "multiLine": str(spans_lines)})
-    lines = lines.withColumns(further) if further else lines
-    return lines if "line_id" in header else with_file_position(lines, "line_id")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED, "multiLine": spans_lines}
+
+    too_long = F.raise_error(F.concat(F.lit("A record has too many fields: "), _RAGGED))
+    checked = F.when(count_fields(F.col(_RAGGED)) > len(header), too_long).otherwise(F.col(DATE))
+    further = {name: present(name) for name in header if name not in declared}
+    lines = _scan(spark, folder, StructType(fields), options)
+    lines = lines.withColumns({DATE: checked, **further}).drop(_RAGGED)
+    if "line_id" in header:
+        return _require(lines, ["line_id"], folder)
+    return with_file_position(lines, "line_id")
 
 
 def first_lines(spark: SparkSession, folder: str, n: int = 5) -> list[dict[str, str | None]]:
@@ -124,15 +135,17 @@ class CsvTable(StoredTable):
         write_csv(rows, folder)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        checked = {
-            name: F.coalesce(name, F.raise_error(f"A row saved in {self.path} has no {name}"))
-            for name in self._required
-        }
-        return read_csv(self.spark, folders, schema, lineSep="\n").withColumns(checked)
+        rows = read_csv(self.spark, folders, schema, lineSep="\n")
+        return _require(rows, self._required, self.path)
+
+
+def _require(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
+    errors = {name: F.raise_error(f"A row in {source} has no {name}") for name in columns}
+    return rows.withColumns({name: F.coalesce(name, error) for name, error in errors.items()})
 
 
 def _scan(
-    spark: SparkSession, paths: str | list[str], schema: StructType, options: dict[str, str]
+    spark: SparkSession, paths: str | list[str], schema: StructType, options: dict[str, str | bool]
 ) -> DataFrame:
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.options(**(_DIALECT | strict | options)).csv(paths, schema)

@@ -36,14 +36,6 @@ _PART = "part"
 Model = TypeVar("Model", bound=MLReadable)
 
 
-def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
-    """A partition expression that deals rows into buckets by their keys.
-
-    More buckets let small changes rewrite less. A table must keep the number it was created with.
-    """
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
-
-
 @dataclass(frozen=True)
 class Commit:
     """One published state: its subfolders by part name, and the tag of the change behind it."""
@@ -208,6 +200,25 @@ class PartitionedTable(StoredTable):
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 
 
+class BucketedTable(PartitionedTable):
+    """A partitioned table whose rows are dealt into buckets by a hash of their ``keys``.
+
+    More buckets let small changes rewrite less.
+
+    Raises:
+        ValueError: If the table was created with another number of buckets.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
+    ) -> None:
+        suffix = f"-of-{n_buckets}"
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("string")
+        super().__init__(spark, path, F.concat(bucket, F.lit(suffix)))
+        if not all(name.endswith(suffix) for name in self.commit.parts):
+            raise ValueError(f"{self.path} wasn't created with {n_buckets} buckets")
+
+
 def save_tables(
     output: str, tables: Mapping[str, DataFrame], tag: str | None = None
 ) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from demandloom.operators.feed import series_lines
 from demandloom.schema import DAY, KEYS
 from demandloom.sources.replay import replay_feed
 from demandloom.sources.scratch import output_folder
-from demandloom.sources.store import DEFAULT_BUCKETS, PartitionedTable, StoredTable, bucket_of
+from demandloom.sources.store import DEFAULT_BUCKETS, BucketedTable, StoredTable
 from demandloom.streaming.running import start
 
 
@@ -22,7 +22,7 @@ def watch_gaps(
     The state of a series is the set of its days, which is bounded by the calendar and not by its
     lines. Each batch replaces the gaps of the series that it has lines for.
     """
-    table = PartitionedTable(lines.sparkSession, f"{output}/open_gaps", bucket_of(KEYS, n_buckets))
+    table = BucketedTable(lines.sparkSession, f"{output}/open_gaps", KEYS, n_buckets)
 
     def apply_batch(changed: DataFrame, name: str) -> None:
         touched, gaps = table.parts_of(changed), _gaps(changed)

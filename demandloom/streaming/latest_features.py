@@ -11,7 +11,7 @@ from demandloom.operators.feed import series_lines
 from demandloom.schema import DATE, DAY, DEMAND, KEYS
 from demandloom.sources.replay import replay_feed
 from demandloom.sources.scratch import output_folder
-from demandloom.sources.store import DEFAULT_BUCKETS, PartitionedTable, StoredTable, bucket_of
+from demandloom.sources.store import DEFAULT_BUCKETS, BucketedTable, StoredTable
 from demandloom.streaming.running import start
 
 _WEEK = 7
@@ -25,8 +25,7 @@ def serve_latest_features(
     The row is the whole state: ``recent`` holds the winning lines of the series' last eight
     reported days. Days are only ever added, so one that has dropped out never matters again.
     """
-    bucket = bucket_of(KEYS, n_buckets)
-    table = PartitionedTable(lines.sparkSession, f"{output}/latest_features", bucket)
+    table = BucketedTable(lines.sparkSession, f"{output}/latest_features", KEYS, n_buckets)
 
     def apply_batch(reports: DataFrame, name: str) -> None:
         if table.exists():

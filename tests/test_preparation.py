@@ -137,11 +137,26 @@ def test_a_large_file_is_split_if_no_record_spans_lines(spark, tmp_path, region,
     assert (n_tasks > 1) == is_split
 
 
-def test_ragged_lines_fail_unless_allowed(spark, tmp_path):
-    folder = raw_folder(tmp_path, f"line_id,{HEADER}\n1,2024-01-01,east\n")
-    assert read_feed_csv(spark, folder, mode="PERMISSIVE").first().region == "east"
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read_feed_csv(spark, folder).collect()
+@pytest.mark.parametrize("region", ["a,b", "two\nlines"])
+def test_short_records_are_padded_and_long_ones_fail(spark, tmp_path, region):
+    short = f'line_id,{HEADER}\n1,2024-01-01,"{region}"'
+    cleaned = clean(read_feed_csv(spark, raw_folder(tmp_path, short)))
+    assert tuples(cleaned) == [(1, at(0), region, *[None] * 9)]
+    with pytest.raises(Exception, match="too many fields"):
+        clean(read_feed_csv(spark, raw_folder(tmp_path, short + ",1" * 10)))
+
+
+def test_an_unreadable_line_id_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="has no line_id"):
+        clean(read_feed_csv(spark, raw_folder(tmp_path, f"line_id,{HEADER}\none,2024-01-01")))
+
+
+def test_files_with_differing_headers_fail_before_anything_is_written(spark, tmp_path):
+    folder = raw_folder(tmp_path, DIRTY)
+    (tmp_path / "raw" / "other.csv").write_text("date,region\n2024-01-01,east\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|lack the columns"):
+        prepare(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_features_by_hand(spark):

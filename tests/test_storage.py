@@ -17,7 +17,7 @@ from demandloom.sources.csv_files import (
     write_csv,
 )
 from demandloom.sources.scratch import output_folder, stage, staged_briefly
-from demandloom.sources.store import PartitionedTable, StoredTable
+from demandloom.sources.store import BucketedTable, PartitionedTable, StoredTable
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -72,6 +72,13 @@ def test_parts_can_be_emptied_but_not_overwritten_by_accident(spark, tmp_path):
     assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
+def test_the_number_of_buckets_cannot_change(spark, tmp_path):
+    BucketedTable(spark, tmp_path, ["id"], 4).replace(spark.range(9))
+    assert BucketedTable(spark, tmp_path, ["id"], 4).read().count() == 9
+    with pytest.raises(ValueError, match="5 buckets"):
+        BucketedTable(spark, tmp_path, ["id"], 5)
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     letters = [",", '"', "\\", " ", "\t", "\n", "\r", "\x00", "#", "\ufeff", "𠮷", "a"]
     keys = ["".join(text) for n in (1, 2, 3) for text in itertools.product(letters, repeat=n)]
