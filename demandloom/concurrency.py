@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,9 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of the actions, in order. An error is raised once all of them have ended.
 
-    The actions inherit the caller's job group and tags, so cancelling those cancels them too.
+    The actions inherit the caller's scratch scope, job group and tags.
     """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

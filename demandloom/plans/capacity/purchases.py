@@ -24,7 +24,7 @@ from demandloom.plans.forecasting.outlook import SERVICE_LEVEL, save_with_origin
 from demandloom.plans.forecasting.seasonal import forecast_demand
 from demandloom.plans.repair.costs import with_unit_price
 from demandloom.schema import CAPACITY, DAY, DEMAND, KEYS
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.tables import read_directory, read_history, read_rates
 
 
@@ -82,6 +82,7 @@ def schedule_capacity(needs: DataFrame, current: DataFrame, change_fee: float) -
     )
 
 
+@scratch_scope()
 def plan_capacity_purchases(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from demandloom.plans.forecasting.seasonal import by_weekday, with_weekday_facto
 from demandloom.plans.preparation.cleaning import clean
 from demandloom.plans.preparation.featurize import featurize
 from demandloom.schema import DATE, DEMAND, KEYS
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed
 from demandloom.spec import FEED_SERIES
@@ -65,6 +65,7 @@ class OneStepModel:
         return estimated.select(*rows.columns, predicted)
 
 
+@scratch_scope()
 def predict_test_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the feed's train side, and predict its complete test rows with the saved ``model``.
 

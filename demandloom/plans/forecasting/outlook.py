@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.operators.daily import daily_demand, latest_day
 from demandloom.plans.forecasting.seasonal import forecast_demand, with_actuals
 from demandloom.schema import DAY, KEYS
-from demandloom.sources.scratch import output_folder
+from demandloom.sources.scratch import output_folder, scratch_scope
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_history
 from demandloom.spec import DEFAULT_RULES
@@ -48,6 +48,7 @@ def save_with_origin(rows: DataFrame, path: str, origin: date) -> DataFrame:
     return table.read([origin.isoformat()]).drop("origin")
 
 
+@scratch_scope()
 def forecast_four_weeks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast the history's last four weeks from the time before, into the table ``forecasts``."""
     history = read_history(spark, data_dir)
@@ -56,6 +57,7 @@ def forecast_four_weeks(spark: SparkSession, data_dir: str, output: str | None =
     return save_with_origin(forecast_with_intervals(daily_demand(history), origin), path, origin)
 
 
+@scratch_scope()
 def recommend_capacity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Size the history's last two weeks from the time before, saved as ``recommendations``."""
     history = read_history(spark, data_dir)

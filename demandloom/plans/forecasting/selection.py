@@ -17,7 +17,7 @@ from demandloom.plans.forecasting.smoothing import (
     smooth,
 )
 from demandloom.schema import DAY, DEMAND, KEYS
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_history
 
@@ -101,6 +101,7 @@ def refit_winners(series: DataFrame, scores: DataFrame) -> DataFrame:
     return forecast_series(chosen, F.struct(*Gains._fields)).drop("error_limit")
 
 
+@scratch_scope()
 def select_series_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

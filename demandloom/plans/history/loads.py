@@ -11,7 +11,7 @@ from demandloom.operators.daily import latest_per_day
 from demandloom.operators.feed import RAW, series_lines, type_fields
 from demandloom.schema import DATE, DAY, KEYS, NUMBERS
 from demandloom.sources.replay import as_loads
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import PartitionedTable, StoredTable
 from demandloom.sources.tables import read_feed, read_history
 
@@ -37,6 +37,7 @@ class DailyStore:
         self.rejected_records.replace(rejected)
         self.daily.replace(rows)
 
+    @scratch_scope()
     def merge_load(self, lines: DataFrame, load_name: str) -> None:
         """Merge raw feed lines, rewriting only the months that they are dated in."""
         reason = F.when(F.isnull(DATE), "bad_date").when(~all_present(KEYS), "missing_key")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.continuity import continuity_verdict, series_with_gaps
 from demandloom.operators.profiling import describe, null_counts, shape
-from demandloom.plans.preparation.cleaning import clean, save_cleaned
+from demandloom.plans.preparation.cleaning import clean_and_reload
 from demandloom.schema import CAPACITY, DEMAND, KEYS
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import SeriesSpec
@@ -42,11 +42,11 @@ def save_audit(cleaned: DataFrame, output: str, tag: str | None = None) -> DataF
     return StoredTable(cleaned.sparkSession, f"{output}/audit").replace(audit(cleaned), tag)
 
 
+@scratch_scope()
 def audit_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and save the feed, then audit the saved CSV table as its readers will find it."""
     output = output_folder(spark, output, "audit_demand")
-    reloaded = save_cleaned(clean(read_feed(spark, data_dir)), output)
-    return save_audit(stage(reloaded), output)
+    return save_audit(clean_and_reload(read_feed(spark, data_dir), output), output)
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, FIELDS
 from demandloom.sources.csv_files import CsvTable, first_lines, read_feed_csv
 from demandloom.sources.folders import Folder
 from demandloom.sources.replay import replay_feed_as_csv
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import DEFAULT_RULES, FEED_SERIES, GUESSED_LAYOUT, CleaningRules
@@ -123,6 +123,14 @@ def save_cleaned(cleaned: DataFrame, output: str, tag: str | None = None) -> Dat
     return table.replace(sort_series(cleaned, FEED_SERIES), tag)
 
 
+def clean_and_reload(lines: DataFrame, output: str) -> DataFrame:
+    """Clean lines into the table ``cleaned``, and stage what a reader of its CSV files finds."""
+    with scratch_scope():
+        saved = save_cleaned(clean(lines), output)
+    return stage(saved)
+
+
+@scratch_scope()
 def clean_csv(
     spark: SparkSession,
     raw_folder: str,
@@ -172,6 +180,7 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_history(spark, data_dir), line_id="record_id")
 
 
+@scratch_scope()
 def approx_clean_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the feed with fences from one pass of estimated quartiles, which every row shows.
 

@@ -13,13 +13,14 @@ from demandloom.plans.preparation.cleaning import clean_csv, cleaned_table
 from demandloom.plans.preparation.featurize import FEATURE_TABLES, save_features
 from demandloom.sources.csv_files import fingerprint
 from demandloom.sources.replay import replay_feed_as_csv
-from demandloom.sources.scratch import output_folder, stage
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import StoredTable
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def prepare(
     spark: SparkSession, raw_folder: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.values import all_present
 from demandloom.operators.features import add_calendar, add_history, label_split, split_cutoff
 from demandloom.operators.ordering import preview, series_order
-from demandloom.plans.preparation.cleaning import clean, save_cleaned
+from demandloom.plans.preparation.cleaning import clean_and_reload
 from demandloom.schema import DATE, DEMAND
 from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import save_tables
@@ -60,5 +60,4 @@ def save_features(cleaned: DataFrame, output: str, tag: str | None = None) -> Da
 def featurize_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and save the feed, then build the feature tables from the saved CSV table."""
     output = output_folder(spark, output, "featurize_demand")
-    reloaded = save_cleaned(clean(read_feed(spark, data_dir)), output)
-    return save_features(stage(reloaded), output)
+    return save_features(clean_and_reload(read_feed(spark, data_dir), output), output)

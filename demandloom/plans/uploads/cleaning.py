@@ -9,7 +9,7 @@ from demandloom.operators.cleaning import parse_time_like_first
 from demandloom.plans.preparation.cleaning import clean
 from demandloom.plans.uploads.records import RECORD_KEY, ok_records, parse_uploads
 from demandloom.schema import DATE
-from demandloom.sources.scratch import output_folder
+from demandloom.sources.scratch import output_folder, scratch_scope
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_uploads
 from demandloom.spec import DEFAULT_RULES, CleaningRules
@@ -20,6 +20,7 @@ def parse_dates_by_file(records: DataFrame) -> DataFrame:
     return parse_time_like_first(records, DATE, "record_no", ["file_id"], layout_column="layout")
 
 
+@scratch_scope()
 def clean_uploads(
     uploads: DataFrame, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

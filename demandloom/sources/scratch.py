@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,36 +19,35 @@ from demandloom.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch space, where they last until the application ends."""
-    return _through(rows, _scratch_path(rows.sparkSession, "stage"), rows.sparkSession)
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into scratch space, and read them back, by default in their session.
+
+    They last until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    spark = spark or rows.sparkSession
+    if scope := _scope.get():
+        folder = scope.enter_context(Folder(spark, _scratch_root(spark)).temporary_child("stage"))
+        path = f"{folder}/rows"
+    else:
+        path = _scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``stage``, but read in the given session and removed at the end of the block."""
-    with Folder(spark, _scratch_root(spark)).temporary_child("batch") as folder:
-        yield _through(rows, f"{folder}/rows", spark)
+def scratch_scope() -> Iterator[None]:
+    """Free what a block or decorated function stages. It may only return stored tables."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """The folder that the caller chose for a job's tables, or else a new one.
-
-    A new folder lies in the shared folder and is kept. A local session that names no shared
-    folder gets scratch space.
-    """
-    if output:
-        return str(output).rstrip("/")
-    if spark.conf.get(SHARED_FOLDER_SETTING, None):
-        return f"{_shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-    return _scratch_path(spark, job)
-
-
-def _through(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """The folder chosen for a job's tables, or else one that ends with the application."""
+    return str(output).rstrip("/") if output else _scratch_path(spark, job)
 
 
 def _scratch_path(spark: SparkSession, label: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandloom.sources.scratch import staged_briefly
+from demandloom.sources.scratch import scratch_scope, stage
 
 
 def start(
@@ -31,10 +31,10 @@ def start(
     """
     spark = stream.sparkSession
 
+    @scratch_scope()
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution turned off.
-        with staged_briefly(rows, spark) as stored:
-            apply_batch(stored, f"batch-{batch_id}")
+        apply_batch(stage(rows, spark), f"batch-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

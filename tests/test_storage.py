@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from demandloom.concurrency import run_together
 from demandloom.schema import FEED_SCHEMA, FIELDS
 from demandloom.sources.csv_files import (
     CsvTable,
@@ -16,7 +17,7 @@ from demandloom.sources.csv_files import (
     with_file_position,
     write_csv,
 )
-from demandloom.sources.scratch import output_folder, stage, staged_briefly
+from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import BucketedTable, PartitionedTable, StoredTable
 from tests.support import assert_same_rows, at, frame, tuples
 
@@ -121,10 +122,20 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
     assert output_folder(spark, None, "job").startswith(shared)
-    with staged_briefly(spark.range(3), spark) as rows:
-        path = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert path.exists()
-    assert not path.exists() and Path(shared).exists()
+
+
+def test_a_scope_frees_only_what_was_staged_within_it(spark):
+    def staged_file():
+        return Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = staged_file()
+    with scratch_scope():
+        with scratch_scope():
+            inner = staged_file()
+        outer = run_together(spark, staged_file, staged_file)
+        assert not inner.exists() and all(path.exists() for path in outer)
+    assert not any(path.exists() for path in outer)
+    assert before.exists() and staged_file().exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
