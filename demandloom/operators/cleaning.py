@@ -85,11 +85,13 @@ def deduplicate(rows: DataFrame, keep_lowest: str | None = None) -> DataFrame:
 def fill_group_median(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str], erase_unkeyed: bool = False
 ) -> DataFrame:
-    """Replace nulls by the exact median of the row's group, if the group has any value.
+    """Replace nulls and non-finite numbers by the exact median of the row's group, if it has one.
 
     Rows with a null key are in no group. They keep their values unless ``erase_unkeyed``.
     """
-    filled = fill_from_lookup(rows, stage(medians(rows, columns, keys)), keys)
+    rows = coerce_numeric(rows, columns)
+    by_group = stage(medians(rows, columns, keys))
+    filled = fill_from_lookup(rows, by_group, keys)
     return erase_where_unkeyed(filled, columns, keys) if erase_unkeyed else filled
 
 
@@ -149,8 +151,10 @@ def cap_outliers(
 ) -> DataFrame:
     """Clamp each column to its own fences, within each group or else over the whole table.
 
-    No row is removed. Equal quartiles flatten the column to that one value.
+    No row is removed, and non-finite numbers become null. Equal quartiles flatten the column to
+    that one value.
     """
+    rows = coerce_numeric(rows, columns)
     capped = clamp_to_fences(with_quantiles(rows, columns, QUARTILES, keys), columns, width)
     return capped.drop(*[f"{name}_quantiles" for name in columns])
 

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandloom.functions.values import all_present
+from demandloom.functions.values import all_present, finite
 from demandloom.operators.groups import by_group_size
 from demandloom.operators.joins import with_group_values
 from demandloom.operators.skew import SLICE, plan_slices
@@ -38,12 +38,12 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with ``<column>_quantiles``, an array in the order of ``probabilities``.
 
-    Rows with a null key belong to no group. A column without values gives nulls. With
+    Rows with a null key belong to no group. A column without finite values gives nulls. With
     ``exact=False`` the quantiles are estimated in a single pass.
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"Probabilities must lie from 0 to 1, but are {list(probabilities)}")
-    rows = rows.select(*keys, *[F.col(name).cast("double") for name in columns])
+    rows = rows.select(*keys, *[finite(name).cast("double").alias(name) for name in columns])
     rows = rows.filter(all_present(keys))
     if not exact:
         estimates = [

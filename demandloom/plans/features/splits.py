@@ -1,4 +1,4 @@
-"""Judge a chronological split before training on it: its sizes, and what changes across it."""
+"""Check a chronological split before training on it: its sizes, and what changes across it."""
 
 from __future__ import annotations
 

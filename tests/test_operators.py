@@ -64,6 +64,16 @@ def test_capping_keeps_every_row(spark, given, capped):
     assert_same_rows(cleaning.cap_outliers(column(spark, *given), ["value"]), zip(capped))
 
 
+def test_non_finite_numbers_count_as_missing(spark):
+    values = [1.0, 3.0, math.nan, math.inf]
+    rows = frame(spark, "key string, value double", [("a", value) for value in values])
+    filled = cleaning.fill_group_median(rows, ["value"], ["key"])
+    assert_same_rows(filled.select("value"), zip([1.0, 3.0, 2.0, 2.0]))
+    capped = cleaning.cap_outliers(rows, ["value"])
+    assert_same_rows(capped.select("value"), zip([1.0, 3.0, None, None]))
+    assert cleaning.iqr_fences(rows, ["value"]).first().q3 == 2.5
+
+
 def test_profile(spark):
     given = [(3, 0.1, None), (None, 0.1, None), (None, 0.1, None)]
     rows = frame(spark, "one double, same double, none double", given)
