@@ -49,6 +49,14 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give freshly written files a suffix that Spark's writers can't choose."""
+        for name in self.names():
+            source = self._hadoop_path(self._root, name)
+            target = self._hadoop_path(self._root, name.removesuffix(old) + new)
+            if name.endswith(old) and not self._files.rename(source, target):
+                raise OSError(f"Can't rename {self.path}/{name}")
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time, by which file streams order their input."""
         self._files.setTimes(self._hadoop_path(self._root, name), epoch_millis, -1)
