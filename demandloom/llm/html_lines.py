@@ -16,16 +16,21 @@ from typing import NamedTuple
 # Elements of HTML by their part in a page.
 _PARAGRAPHS = frozenset(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
-    "li ol p pre summary table tbody td tfoot th thead tr ul".split()
+    "li ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _FURNITURE = frozenset("aside dialog fieldset footer form header menu nav".split())
-_BOXES = frozenset("article center div main section".split()) | _FURNITURE
+_BOXES = frozenset("article center div main section td".split()) | _FURNITURE
 _UNREAD = frozenset(
     "audio button canvas iframe label noscript object select svg template video".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAMING = frozenset("body head html".split())
-_ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
+_ENDED_BY_OPENING = {
+    "li": ("li",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in a class, id or role that label furniture, unless they describe a state or a topic.
 _FURNITURE_WORDS = frozenset(
@@ -153,7 +158,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _PARAGRAPHS or tag in _BOXES
         if is_block and tag != "br":
-            while self._block().tag in {"p", *_ENDED_BY_SIBLING.get(tag, ())}:
+            while self._block().tag in {"p", *_ENDED_BY_OPENING.get(tag, ())}:
                 self._close_to(self._stack[-1].block_depth)
             self._stack[-1].box.has_blocks = True
         _, box, block_depth, is_unread = self._stack[-1]

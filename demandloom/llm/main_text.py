@@ -97,7 +97,7 @@ def _regions(boxes: list[Box]) -> dict[Box, _Region]:
     regions = {boxes[0]: _Region(boxes[0])}
     for box in boxes[1:]:
         around = regions[box.parent]
-        if around.in_article:
+        if around.in_article or box.tag == "td" and not box.has_blocks:
             regions[box] = around
         elif box.tag in ("article", "main"):
             regions[box] = _Region(box, box.tag == "article", True)
