@@ -34,8 +34,8 @@ def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without an id, and let one row stand for all that share an id.
 
-    That row is the last in the order of their JSON form, so it never depends on partitioning. If
-    ids are unique, as they usually are, finding that out reads only their column.
+    That row is the first in the order of their JSON form, which puts values before nulls and never
+    depends on partitioning. If ids are unique, finding that out reads only their column.
     """
     rows = rows.filter(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().filter("count > 1").select(key)
@@ -43,7 +43,7 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
         return rows
     repeated = stage(repeated)
     versions = join_ids(rows, repeated, key, "left_semi").select(F.struct("*").alias("row"))
-    chosen = versions.groupBy(F.col("row")[key]).agg(F.max_by("row", F.to_json("row")).alias("row"))
+    chosen = versions.groupBy(F.col("row")[key]).agg(F.min_by("row", F.to_json("row")).alias("row"))
     return join_ids(rows, repeated, key, "left_anti").union(chosen.select("row.*"))
 
 
