@@ -13,6 +13,7 @@ from demandloom.functions.times import calendar_fields, time_literal
 from demandloom.functions.values import finite
 from demandloom.operators.quantiles import time_quantiles
 from demandloom.operators.windows import with_series_window
+from demandloom.sources.sizes import adds_no_rows
 from demandloom.spec import SeriesSpec
 
 TRAIN_SHARE = 0.8
@@ -20,6 +21,7 @@ TRAIN_SHARE = 0.8
 _BLOCK_ROWS = 7
 
 
+@adds_no_rows
 def add_calendar(rows: DataFrame, time: str) -> DataFrame:
     """Add ``year``, ``month``, ``day``, ``day_of_week`` (Monday 0) and ``quarter``."""
     return rows.withColumns(calendar_fields(F.col(time)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.operators.joins import lookup_join
 from demandloom.operators.skew import task_rows
 from demandloom.sources.scratch import stage
+from demandloom.sources.sizes import most_rows
 
 Method = Callable[[DataFrame], DataFrame]
 
@@ -21,13 +22,13 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Method, large: Me
     not be null; without keys, the table is one group. Both methods must give the same columns.
     """
     limit = task_rows(rows.sparkSession)
-    if rows.count() <= limit:
+    if most_rows(rows) <= limit:
         return small(rows)
     if not keys:
         return large(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     oversized = stage(sizes.filter(F.col("_size") > limit))
-    if oversized.isEmpty():
+    if not most_rows(oversized):
         return small(rows)
     marked, fits = lookup_join(rows, oversized, keys, reused=True), F.isnull("_size")
     in_memory = small(marked.filter(fits).drop("_size"))

@@ -11,6 +11,9 @@ from demandloom.functions.parsing import quoted
 from demandloom.functions.values import all_present
 from demandloom.operators.skew import attach, hot_groups, task_rows
 from demandloom.sources.scratch import stage
+from demandloom.sources.sizes import most_bytes, most_rows
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SALT = "_salt"
 
@@ -25,7 +28,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, keeping the column order.
 
-    A lookup may grow with the data, so it is counted, and broadcast only if one task can hold it.
+    A lookup may grow with the data, so it is broadcast only if both its rows and its bytes are few.
     Beyond that, both sides are shuffled: the rows of large groups are salted over several tasks,
     and only those groups' lookup rows are repeated.
 
@@ -49,8 +52,8 @@ def fill_from_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     If the lookup is too large to broadcast, only the few rows that lack a value are shuffled.
     """
     fills = {name: f"_fill_{name}" for name in lookup.columns if name not in keys}
-    lookup = lookup.withColumnsRenamed(fills)
-    if _fits_in_a_task(lookup):
+    fits, lookup = _fits_in_a_task(lookup), lookup.withColumnsRenamed(fills)
+    if fits:
         joined = _join(rows, F.broadcast(lookup), keys)
     else:
         is_complete = all_present(fills)
@@ -75,7 +78,8 @@ def as_constants(single_row: DataFrame) -> dict[str, Column]:
 
 
 def _fits_in_a_task(lookup: DataFrame) -> bool:
-    return lookup.count() <= task_rows(lookup.sparkSession)
+    is_light = most_bytes(lookup) <= MAX_BROADCAST_BYTES
+    return is_light and most_rows(lookup) <= task_rows(lookup.sparkSession)
 
 
 def _salted_join(

@@ -10,18 +10,22 @@ Quantile ``p`` of ``n`` non-null values lies at position ``p * (n - 1)``, counte
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.values import all_present, finite
 from demandloom.operators.groups import by_group_size
 from demandloom.operators.joins import with_group_values
 from demandloom.operators.skew import SLICE, plan_slices
+from demandloom.sources.sizes import bounded_by
 
 QUARTILES = (0.25, 0.75)
 
@@ -43,8 +47,8 @@ def quantiles(
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"Probabilities must lie from 0 to 1, but are {list(probabilities)}")
-    rows = rows.select(*keys, *[finite(name).cast("double").alias(name) for name in columns])
-    rows = rows.filter(all_present(keys))
+    numbers = [finite(name).cast("double").alias(name) for name in columns]
+    rows = bounded_by(rows, rows.select(*keys, *numbers).filter(all_present(keys)))
     if not exact:
         estimates = [
             estimated_quantiles(name, probabilities).alias(f"{name}_quantiles") for name in columns
@@ -86,14 +90,33 @@ def time_quantiles(
 
     No timestamp lies between a result and the unrounded quantile, so comparisons are exact.
     """
-    times = rows.select(F.col(time).cast("timestamp_ntz"))
-    found = _neighbours(times, (), [time], probabilities).first()[time]
+    times = bounded_by(rows, rows.select(F.col(time).cast("timestamp_ntz")))
+    found = _neighbours_by_day(times, probabilities)
+    found = found or _neighbours(times, (), [time], probabilities).first()[time]
     if not found or found[0].lower is None:
         return [None] * len(probabilities)
     tick = timedelta(microseconds=1)
     return [at.lower + tick * int((at.upper - at.lower) // tick * at.weight) for at in found]
 
 
+def _neighbours_by_day(times: DataFrame, probabilities: Sequence[float]) -> list[Row] | None:
+    """The neighbours from one count per calendar day, if their days hold a single time each."""
+    time = F.col(times.columns[0])
+    by_day = times.dropna().groupBy(F.to_date(time)).agg(F.min(time), F.max(time), F.count("*"))
+    days = sorted(by_day.collect())
+    if not days:
+        return None
+    ends, found = list(accumulate(n_rows for *_, n_rows in days)), []
+    for probability in probabilities:
+        position = Decimal(str(probability)) * (ends[-1] - 1)
+        places = math.floor(position), math.ceil(position)
+        (_, lower, last, _), (_, upper, later, _) = (days[bisect_right(ends, at)] for at in places)
+        if (lower, upper) != (last, later):
+            return None
+        found.append(Row(lower=lower, upper=upper, weight=position % 1))
+    return found
+
+
 def _neighbours(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
@@ -132,7 +155,9 @@ def _from_slices(
     """The neighbours in groups of any size, with all columns in the same two passes."""
     group = [*keys, "_column"]
     values = rows.unpivot(list(keys), list(columns), "_column", "_value")
-    wanted = _values_at_positions(values.filter(F.isnotnull("_value")), group, shares)
+    values = bounded_by(rows, values.filter(F.isnotnull("_value")), len(columns))
+    # So few values are wanted that one shuffle can serve both of the aggregates below.
+    wanted = _values_at_positions(values, group, shares).repartition(*(keys or [1]))
     picked = F.expr(f"""
         transform({_positions(shares, "_n")}, position -> named_struct(
             'lower', filter(_found, it -> it._end > floor(position))[0]._value,

@@ -1,7 +1,7 @@
 """Find the groups that are too large for one task, and cut them into ordered slices.
 
 One series may hold a third of a table, and a window or join on its key would hand all of it to one
-task. Each operator therefore counts its input first. Beyond ``task_rows``, a sample shows which
+task. Each operator therefore sizes its input first. Beyond ``task_rows``, a sample shows which
 groups are large and where to cut them. The sample only decides which task does what; results
 never depend on it.
 
@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandloom.sources.sizes import most_rows
+
 TASK_ROWS_SETTING = "spark.demandloom.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 
@@ -89,7 +91,7 @@ def plan_slices(
     Bounds are sampled rows with at least ``min_rows`` sampled rows from one to the next. Where
     ``order`` tells rows apart, every slice between two bounds thus has ``min_rows`` rows or more.
     """
-    drawn = _sample(rows.select(*keys, _place(order).alias("_place")), min_rows)
+    drawn = _sample(rows.select(*keys, _place(order).alias("_place")), most_rows(rows), min_rows)
     if drawn is None:
         return None
     sample, per_slice = drawn
@@ -111,7 +113,7 @@ def plan_slices(
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the large groups, if there are any, and the ``_n_slices`` that each needs."""
-    drawn = _sample(rows.select(*keys))
+    drawn = _sample(rows.select(*keys), most_rows(rows))
     if drawn is None:
         return None
     sample, per_slice = drawn
@@ -134,9 +136,9 @@ def _place(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def _sample(rows: DataFrame, min_per_slice: int = 1) -> tuple[DataFrame, int] | None:
+def _sample(rows: DataFrame, n_rows: int, min_per_slice: int = 1) -> tuple[DataFrame, int] | None:
     """A sample and the number of its rows that stand for one slice; None for a small table."""
-    limit, n_rows = task_rows(rows.sparkSession), rows.count()
+    limit = task_rows(rows.sparkSession)
     if n_rows <= limit:
         return None
     # Several slices may hash to the same task, so each gets a fraction of the limit.

@@ -12,6 +12,7 @@ from demandloom.operators.profiling import describe, null_counts, shape
 from demandloom.plans.preparation.cleaning import clean_and_reload
 from demandloom.schema import CAPACITY, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, scratch_scope, stage
+from demandloom.sources.sizes import bounded_by
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import SeriesSpec
@@ -24,7 +25,7 @@ def audit(cleaned: DataFrame) -> DataFrame:
 
     Findings are only reported; gaps never fail the job. An undefined statistic keeps its row.
     """
-    table = cleaned.drop("line_id")
+    table = bounded_by(cleaned, cleaned.drop("line_id"))
     distributions = describe(table, [DEMAND, CAPACITY])
     gapped = stage(series_with_gaps(table, SeriesSpec()))
     reports = [

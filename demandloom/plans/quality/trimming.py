@@ -2,11 +2,14 @@
 
 Trimming only ever removes the two ends of a series' sorted values, so the values are sorted once,
 and what remains is a range of places in them. Series that fit in memory are finished in one task
-each. Larger ones advance together, pass by pass, over a stored table of places.
+each. Larger ones advance together, pass by pass, over a stored table of places, until each is
+stable.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,10 +79,13 @@ def _trim_large(demands: DataFrame) -> DataFrame:
             F.lit(0).alias("n_rounds"), F.lit(0).alias("start"), F.sum("n").alias("n_kept")
         )
     )
+    stable = []
     while True:
         state = _trim_once(places, state)
-        if state.filter("has_shrunk").isEmpty():
-            return state.select(*KEYS, *_RESULT.names)
+        stable.append(state.filter("NOT has_shrunk").select(*KEYS, *_RESULT.names))
+        state = state.filter("has_shrunk")
+        if state.isEmpty():
+            return reduce(DataFrame.union, stable)
 
 
 def _trim_once(places: DataFrame, state: DataFrame) -> DataFrame:

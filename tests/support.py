@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -52,6 +53,23 @@ def setting(spark, name, value):
             spark.conf.set(name, before)
 
 
+@contextmanager
+def spark_jobs(spark):
+    """A list that holds, after the block, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_written(folder):
+    """The rows in all Parquet files below a folder, replaced ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def arrow_table(declared, rows):
     """Tuples or partial dicts as an Arrow table."""
     records = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
