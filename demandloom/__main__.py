@@ -8,11 +8,12 @@ import logging
 from collections.abc import Sequence
 
 from demandloom.catalog import find_jobs
-from demandloom.functions.parsing import DATE_LAYOUTS
+from demandloom.functions.parsing import DATE_LAYOUTS, ISO_LAYOUT
+from demandloom.plans.preparation.cleaning import cleaned_table
 from demandloom.plans.preparation.end_to_end import prepare
 from demandloom.session import build_session
 from demandloom.sources.store import StoredTable
-from demandloom.spec import DEFAULT_RULES, GUESSED_LAYOUT, CleaningRules
+from demandloom.spec import GUESSED_LAYOUT, CleaningRules
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,8 +26,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     preparing = commands.add_parser("prepare", help="clean, audit and featurize raw CSV files")
     preparing.add_argument("raw_folder")
     preparing.add_argument("output")
-    layouts = [*DATE_LAYOUTS, GUESSED_LAYOUT]
-    preparing.add_argument("--date-layout", choices=layouts, default=DEFAULT_RULES.date_layout)
+    layouts = ", ".join([f"{ISO_LAYOUT} (the default)", *DATE_LAYOUTS, GUESSED_LAYOUT])
+    preparing.add_argument(
+        "--date-layout",
+        action="append",
+        help=f"{layouts}, or a Spark pattern such as MM-dd-yyyy; may be repeated",
+    )
+    preparing.add_argument(
+        "--column-type",
+        action="append",
+        nargs=2,
+        metavar=("NAME", "TYPE"),
+        help="the SQL type of a further column; may be repeated",
+    )
     preparing.set_defaults(command=_prepare)
 
     running = commands.add_parser("run", help="run one job on a folder of tables")
@@ -47,10 +59,17 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _prepare(options: argparse.Namespace) -> None:
-    spark = build_session()
-    prepare(spark, options.raw_folder, options.output, CleaningRules(options.date_layout))
+    spark, layouts = build_session(), options.date_layout or [ISO_LAYOUT]
+    rules = CleaningRules(
+        layouts if len(layouts) > 1 else layouts[0], column_types=dict(options.column_type or [])
+    )
+    prepare(spark, options.raw_folder, options.output, rules)
     findings = StoredTable(spark, f"{options.output}/audit").read()
     findings.orderBy("region", "service_type", "column_name", "metric").show(50)
+    cleaned = cleaned_table(spark, options.output)
+    print(f"Cleaned CSV files: {cleaned.folders()[0]}")
+    for folder in cleaned.obsolete_folders():
+        print(f"Obsolete, safe to delete: {folder}")
 
 
 def _run(options: argparse.Namespace) -> None:

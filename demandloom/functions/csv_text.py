@@ -15,6 +15,7 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
 _CUT_RECORD = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_BADLY_CLOSED = rf'\A{_INSIDE_QUOTES}"[^,]'
 
 
 def split_records(content: Column) -> Column:
@@ -40,6 +41,11 @@ def ends_inside_quotes(record: Column) -> Column:
     return record.contains('"') & record.rlike(_CUT_RECORD)
 
 
+def closes_quote_midfield(line: Column) -> Column:
+    """Whether a line that begins inside quotes closes them with more of the field to follow."""
+    return line.rlike(_BADLY_CLOSED)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandloom.functions.times import from_epoch_micros
+
 # The exact texts by which CSV exports and spreadsheets say "no value".
 MISSING_TOKENS = (
     "",
@@ -38,6 +42,11 @@ DATE_LAYOUTS = {
     "ymd_time": (r"\A\d{4}-\d\d?-\d\d? \d\d:\d\d:\d\d\z", None),
 }
 
+# A date with or without a time of day, as in ISO 8601. A stated offset is converted to UTC.
+ISO_LAYOUT = "iso"
+_ISO_DATE, _ISO_TIME = r"\d{4}-\d\d?-\d\d?", r"[T ]\d\d?:\d\d(?::\d\d(?:\.\d{1,9})?)?"
+_ISO_OFFSET = r"(?:Z|[+-]\d\d:?\d\d)"
+
 # Years that nanosecond timestamps can hold; others are placeholders such as 9999-12-31.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
@@ -79,27 +88,50 @@ def is_whole_number(text: Column) -> Column:
     return text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
 
 
-def parse_date(text: Column, layout: str = "ymd_dash") -> Column:
-    """The timestamp that ``text`` spells in one of ``DATE_LAYOUTS``. Nothing is trimmed."""
-    if layout not in DATE_LAYOUTS:
-        raise ValueError(f"Unknown date layout {layout!r}; choose from {list(DATE_LAYOUTS)}")
-    pattern, rewrite = DATE_LAYOUTS[layout]
-    ordered = F.regexp_replace(text, pattern, rewrite) if rewrite else text
-    in_range = F.substring(ordered, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(text.rlike(pattern) & in_range, ordered.try_cast("timestamp_ntz"))
+def parse_date(text: Column, layout: str | Sequence[str] = "ymd_dash") -> Column:
+    """The timestamp that ``text`` spells in a layout, or in the first of several that fits.
+
+    A layout is one of ``DATE_LAYOUTS``, ``ISO_LAYOUT``, or a Spark datetime pattern with a year,
+    such as ``MM-dd-yyyy``. Nothing is trimmed.
+    """
+    if not isinstance(layout, str):
+        return _first_present([parse_date(text, one) for one in layout])
+    if layout in DATE_LAYOUTS:
+        pattern, rewrite = DATE_LAYOUTS[layout]
+        ordered = F.regexp_replace(text, pattern, rewrite) if rewrite else text
+        in_range = F.substring(ordered, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
+        return F.when(text.rlike(pattern) & in_range, ordered.try_cast("timestamp_ntz"))
+    if layout == ISO_LAYOUT:
+        time = _parse_iso(text)
+    elif "yy" in layout:
+        # Unlike try_to_timestamp, this reading never passes through the session's time zone.
+        field = F.to_json(F.struct(text.alias("time")))
+        time = F.from_json(field, "time timestamp_ntz", {"timestampNTZFormat": layout})["time"]
+    else:
+        known = [*DATE_LAYOUTS, ISO_LAYOUT]
+        raise ValueError(f"Unknown date layout {layout!r}; give a pattern or one of {known}")
+    return F.get(F.filter(F.array(time), lambda at: F.year(at).between(FIRST_YEAR, LAST_YEAR)), 0)
+
+
+def first_fitting_layout(text: Column, layouts: Iterable[str] = DATE_LAYOUTS) -> Column:
+    """The first of the layouts in which ``text`` is a real date."""
+    return F.coalesce(*[F.when(parse_date(text, name).isNotNull(), name) for name in layouts])
+
+
+def parse_date_in(text: Column, layout: Column, layouts: Iterable[str] = DATE_LAYOUTS) -> Column:
+    """Parse ``text`` in the layout that each row names, or in any layout where that is null."""
+    return _first_present(
+        [F.when(layout.isNull() | (layout == name), parse_date(text, name)) for name in layouts]
+    )
 
 
-def first_fitting_layout(text: Column) -> Column:
-    """The name of the most preferred layout in which ``text`` is a real date."""
-    return F.coalesce(
-        *[F.when(parse_date(text, layout).isNotNull(), layout) for layout in DATE_LAYOUTS]
+def _parse_iso(text: Column) -> Column:
+    with_offset = from_epoch_micros(F.unix_micros(text.try_cast("timestamp")))
+    return F.when(text.rlike(rf"\A{_ISO_DATE}{_ISO_TIME}{_ISO_OFFSET}\z"), with_offset).when(
+        text.rlike(rf"\A{_ISO_DATE}(?:{_ISO_TIME})?\z"), text.try_cast("timestamp_ntz")
     )
 
 
-def parse_date_in(text: Column, layout: Column) -> Column:
-    """Parse ``text`` in the layout that each row names, or in any layout where that is null."""
-    readings = [
-        F.when(layout.isNull() | (layout == name), parse_date(text, name)) for name in DATE_LAYOUTS
-    ]
-    # Unlike a coalesce, this isn't fused with later steps into a method too large to compile.
+def _first_present(readings: list[Column]) -> Column:
+    """Unlike a coalesce, this isn't fused with later steps into a method too large to compile."""
     return F.get(F.array_compact(F.array(*readings)), 0)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions import values
 from demandloom.functions.parsing import (
+    DATE_LAYOUTS,
     first_fitting_layout,
     parse_date,
     parse_date_in,
@@ -19,11 +20,15 @@ from demandloom.functions.parsing import (
 from demandloom.operators.joins import fill_from_lookup, with_group_values
 from demandloom.operators.quantiles import QUARTILES, medians, quantiles, with_quantiles
 from demandloom.sources.scratch import stage
+from demandloom.sources.sizes import adds_no_rows
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
 
 def parse_time(
-    rows: DataFrame, column: str, layout: str = DEFAULT_RULES.date_layout, strict: bool = False
+    rows: DataFrame,
+    column: str,
+    layout: str | Sequence[str] = DEFAULT_RULES.date_layout,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn text into timestamps. Unreadable text becomes null, or fails the job if ``strict``."""
     parsed = parse_date(F.col(column), layout)
@@ -39,6 +44,7 @@ def parse_time_like_first(
     sequence: str,
     scope: Sequence[str] = (),
     layout_column: str | None = None,
+    candidates: Sequence[str] = tuple(DATE_LAYOUTS),
 ) -> DataFrame:
     """Parse all dates in the layout of the first one, by ``sequence``, within each ``scope``.
 
@@ -46,14 +52,15 @@ def parse_time_like_first(
     the first date fits no layout, each date decides alone, and ``layout_column`` says ``mixed``.
     """
     rows = stage(rows)
-    first = first_fitting_layout(F.min_by(column, sequence)).alias("_layout")
+    first = first_fitting_layout(F.min_by(column, sequence), candidates).alias("_layout")
     layouts = rows.filter(present(column).isNotNull()).groupBy(*scope).agg(first)
-    parsed = {column: parse_date_in(F.col(column), F.col("_layout"))}
+    parsed = {column: parse_date_in(F.col(column), F.col("_layout"), candidates)}
     if layout_column:
         parsed[layout_column] = F.coalesce("_layout", F.lit("mixed"))
     return with_group_values(rows, layouts, scope).withColumns(parsed).drop("_layout")
 
 
+@adds_no_rows
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn columns of any type into finite doubles; everything else becomes null."""
     types = dict(rows.dtypes)
@@ -64,24 +71,37 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(numbers)
 
 
+def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns their declared SQL types. Text that doesn't fit becomes null."""
+    texts = [name for name in types if dict(rows.dtypes).get(name, "string") == "string"]
+    casts = {name: present(name).try_cast(types[name]) for name in texts}
+    doubles = {name: parse_number(name) for name in texts if types[name].lower() == "double"}
+    return rows.withColumns(casts | doubles) if casts else rows
+
+
+@adds_no_rows
 def drop_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of ``columns`` is null."""
     return rows.filter(values.all_present(columns))
 
 
-def deduplicate(rows: DataFrame, keep_lowest: str | None = None) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, keep_lowest: str | None = None, count_as: str | None = None
+) -> DataFrame:
     """Keep one of each set of equal rows; null equals null.
 
-    The id column ``keep_lowest`` isn't compared, and the kept row has its set's lowest id. Copies
-    are combined before the shuffle, so a row that is repeated endlessly costs one row per task.
+    The id column ``keep_lowest`` isn't compared, and the kept row has its set's lowest id. A new
+    column ``count_as`` gets the size of the set. Copies are combined before the shuffle, so a row
+    that is repeated endlessly costs one row per task.
     """
-    if keep_lowest is None:
-        return rows.distinct()
     compared = [quoted(name) for name in rows.columns if name != keep_lowest]
-    kept = rows.groupBy(*compared).agg(F.min(keep_lowest).alias(keep_lowest))
-    return kept.select(*map(quoted, rows.columns))
+    lowest = [F.min(keep_lowest).alias(keep_lowest)] if keep_lowest else []
+    kept = rows.groupBy(*compared).agg(F.count("*").alias("_copies"), *lowest)
+    counted = [F.col("_copies").alias(count_as)] if count_as else []
+    return kept.select(*map(quoted, rows.columns), *counted)
 
 
+@adds_no_rows
 def fill_group_median(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str], erase_unkeyed: bool = False
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ JUNK_COLUMNS = tuple(f"{name}_junk" for name in TEXT_SENSITIVE)
 RAW = "_raw"
 
 
-def type_fields(lines: DataFrame, date_layout: str = DEFAULT_RULES.date_layout) -> DataFrame:
+def type_fields(
+    lines: DataFrame, date_layout: str | Sequence[str] = DEFAULT_RULES.date_layout
+) -> DataFrame:
     """Type the eleven fields, and keep them as they were written in the struct column ``RAW``.
 
     Missing tokens and junk both give null. Rows whose numbers are already typed have been read
@@ -37,7 +41,9 @@ def junk(name: str) -> Column:
     return F.when(F.isnull(name), present(RAW, name))
 
 
-def comparable_lines(lines: DataFrame, date_layout: str = DEFAULT_RULES.date_layout) -> DataFrame:
+def comparable_lines(
+    lines: DataFrame, date_layout: str | Sequence[str] = DEFAULT_RULES.date_layout
+) -> DataFrame:
     """``type_fields`` plus ``JUNK_COLUMNS``. Duplicates are equal in the fields and in those."""
     texts = {column: junk(name) for column, name in zip(JUNK_COLUMNS, TEXT_SENSITIVE)}
     return type_fields(lines, date_layout).withColumns(texts)

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.concurrency import run_together
+from demandloom.functions.parsing import DATE_LAYOUTS, ISO_LAYOUT, quoted
 from demandloom.operators.cleaning import (
     cap_outliers,
+    cast_columns,
     clamp_to_fences,
     clip,
     deduplicate,
@@ -30,13 +32,13 @@ from demandloom.operators.cleaning import (
 )
 from demandloom.operators.feed import JUNK_COLUMNS, RAW, comparable_lines, junk, type_fields
 from demandloom.operators.ordering import sort_series
-from demandloom.operators.profiling import null_counts
 from demandloom.operators.quantiles import QUARTILES, with_quantiles
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, FIELDS, KEYS, NUMBERS
 from demandloom.sources.csv_files import CsvTable, first_lines, read_feed_csv
 from demandloom.sources.folders import Folder
 from demandloom.sources.replay import replay_feed_as_csv
 from demandloom.sources.scratch import output_folder, scratch_scope, stage
+from demandloom.sources.sizes import adds_no_rows, bounded_by
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import DEFAULT_RULES, FEED_SERIES, GUESSED_LAYOUT, CleaningRules
@@ -45,6 +47,10 @@ log = logging.getLogger(__name__)
 
 CAPPED = (DEMAND, CAPACITY)
 
+_N_LINES = "_n_lines"
+# A first date with a time of day shouldn't rule out later ones that are more or less precise.
+_GUESSED_AMONG = (*[name for name in DATE_LAYOUTS if name != "ymd_time"], ISO_LAYOUT)
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -53,9 +59,12 @@ class CleaningReport:
     raw_rows: int
     raw_columns: int
     first_lines: list[dict]
+    undated_rows: int
     cleaned_rows: int
     cleaned_columns: int
     cleaned_nulls: dict[str, int]
+    cleaned_folder: str
+    obsolete_folders: list[str]
 
 
 def distinct_lines(
@@ -66,10 +75,10 @@ def distinct_lines(
     Lines are compared by value, so ``10`` equals ``10.0``. Every column counts but the id and the
     arrival time. Lines that restate a day with other figures are all kept.
     """
-    typed = comparable_lines(lines, rules.date_layout).drop(RAW, "received_at")
-    return deduplicate(drop_missing(typed, [DATE]), keep_lowest=line_id)
+    return _dated(_counted_lines(lines, rules, line_id))
 
 
+@adds_no_rows
 def repair_measures(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Derive missing capacity and cost from demand, and bring availability into its range."""
     floor, ceiling = rules.availability_floor, rules.availability_ceiling
@@ -86,9 +95,9 @@ def repair_measures(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 def fill_lines(
     distinct: DataFrame, rules: CleaningRules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Fill the demand of distinct lines with series medians, then repair the other measures."""
+    """Fill the demand of stored, distinct lines with series medians, and repair the rest."""
     keys = [*scope, *KEYS]
-    filled = fill_group_median(stage(distinct), [DEMAND], keys, rules.erase_unkeyed_demand)
+    filled = fill_group_median(distinct, [DEMAND], keys, rules.erase_unkeyed_demand)
     return repair_measures(filled, rules)
 
 
@@ -101,15 +110,12 @@ def clean(
     """The whole cleaning, without input or output.
 
     Args:
-        lines: The eleven fields, raw or typed, an id, and any further columns, which pass through.
+        lines: The eleven fields, raw or typed, and any further columns, which pass through.
         rules: The business constants.
-        line_id: The column that gives the order of the lines.
+        line_id: The column that gives the order of the lines, if they have one.
         scope: Columns whose values mark separate inputs, each with its own medians and fences.
     """
-    if rules.date_layout == GUESSED_LAYOUT and dict(lines.dtypes)[DATE] == "string":
-        lines = parse_time_like_first(lines, DATE, line_id, scope)
-    filled = fill_lines(distinct_lines(lines, rules, line_id), rules, scope)
-    return cap_outliers(filled, CAPPED, scope, rules.fence_width)
+    return _repaired(stage(_counted_lines(lines, rules, line_id, scope)), rules, scope)
 
 
 def cleaned_table(spark: SparkSession, output: str) -> CsvTable:
@@ -138,26 +144,46 @@ def clean_csv(
     rules: CleaningRules = DEFAULT_RULES,
     tag: str | None = None,
 ) -> CleaningReport:
-    """Clean a folder of raw CSV files into the table ``cleaned``, with a report in ``reports``."""
+    """Clean a folder of raw CSV files into the table ``cleaned``, with a report in ``reports``.
+
+    Logs a warning if any lines are dropped for their date, as the layout may be the wrong one.
+    """
     raw = read_feed_csv(spark, raw_folder).drop("received_at")
-    cleaned, raw_rows, lines = run_together(
-        spark, lambda: clean(raw, rules), raw.count, lambda: first_lines(spark, raw_folder)
+    sizes = Observation()
+    observed = _counted_lines(raw, rules).observe(
+        sizes,
+        F.expr(f"nvl(sum({_N_LINES}), 0) AS raw"),
+        F.expr(f"nvl(sum(if({DATE} IS NULL, {_N_LINES}, 0)), 0) AS undated"),
     )
-    nulls = null_counts(cleaned.drop("line_id"))
-    cleaned_rows, cleaned_nulls = run_together(spark, cleaned.count, nulls.collect)
+    counted, lines = run_together(
+        spark, lambda: stage(observed), lambda: first_lines(spark, raw_folder)
+    )
+    raw_rows, undated_rows = sizes.get["raw"], sizes.get["undated"]
+    cleaned = _repaired(counted, rules)
+    columns = cleaned.drop("line_id").columns
+    counts = cleaned.agg(F.count("*"), *[F.count(quoted(name)) for name in columns])
+    (cleaned_rows, *n_present), _ = run_together(
+        spark, counts.first, lambda: save_cleaned(cleaned, output, tag)
+    )
+    table = cleaned_table(spark, output)
     report = CleaningReport(
         raw_rows=raw_rows,
         raw_columns=len(raw.columns) - 1,
         first_lines=lines,
+        undated_rows=undated_rows,
         cleaned_rows=cleaned_rows,
-        cleaned_columns=len(cleaned.columns) - 1,
-        cleaned_nulls=dict(cleaned_nulls),
+        cleaned_columns=len(columns),
+        cleaned_nulls={name: cleaned_rows - n for name, n in zip(columns, n_present)},
+        cleaned_folder=table.folders()[0],
+        obsolete_folders=table.obsolete_folders(),
     )
     text = json.dumps(asdict(report), indent=2)
     name = f"cleaning-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}.json"
     Folder(spark, f"{output}/reports").create_text(name, text)
-    save_cleaned(cleaned, output, tag)
     log.info("Cleaned %s: %s", raw_folder, text)
+    if undated_rows:
+        message = "Dropped %d of %d lines that have no date in the layout %s"
+        log.warning(message, undated_rows, raw_rows, rules.date_layout)
     return report
 
 
@@ -186,7 +212,7 @@ def approx_clean_demand(spark: SparkSession, data_dir: str, output: str | None =
 
     Deduplication, medians and fills stay exact. Saves the Parquet table ``cleaned_approx``.
     """
-    filled = fill_lines(distinct_lines(read_feed(spark, data_dir)))
+    filled = fill_lines(stage(distinct_lines(read_feed(spark, data_dir))))
     estimated = with_quantiles(filled, CAPPED, QUARTILES, exact=False)
     shown = [
         F.get(f"{column}_quantiles", place).alias(f"{label}_{quartile}")
@@ -197,3 +223,23 @@ def approx_clean_demand(spark: SparkSession, data_dir: str, output: str | None =
     output = output_folder(spark, output, "approx_clean_demand")
     table = StoredTable(spark, f"{output}/cleaned_approx")
     return table.replace(capped.select("line_id", *FIELDS, *shown))
+
+
+def _counted_lines(
+    lines: DataFrame, rules: CleaningRules, line_id: str = "line_id", scope: Sequence[str] = ()
+) -> DataFrame:
+    """The first of each set of equal lines, undated ones included, and the size of the set."""
+    sequence = line_id if line_id in lines.columns else None
+    if rules.date_layout == GUESSED_LAYOUT and dict(lines.dtypes)[DATE] == "string":
+        first_by = sequence or DATE
+        lines = parse_time_like_first(lines, DATE, first_by, scope, candidates=_GUESSED_AMONG)
+    typed = comparable_lines(cast_columns(lines, rules.column_types), rules.date_layout)
+    return deduplicate(typed.drop(RAW, "received_at"), sequence, _N_LINES)
+
+
+def _dated(counted: DataFrame) -> DataFrame:
+    return bounded_by(counted, drop_missing(counted, [DATE]).drop(_N_LINES))
+
+
+def _repaired(counted: DataFrame, rules: CleaningRules, scope: Sequence[str] = ()) -> DataFrame:
+    return cap_outliers(fill_lines(_dated(counted), rules, scope), CAPPED, scope, rules.fence_width)

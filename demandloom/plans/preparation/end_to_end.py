@@ -15,14 +15,14 @@ from demandloom.sources.csv_files import fingerprint
 from demandloom.sources.replay import replay_feed_as_csv
 from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.store import StoredTable
-from demandloom.spec import DEFAULT_RULES, CleaningRules
+from demandloom.spec import DEFAULT_RULES, EXPORT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
 
 @scratch_scope()
 def prepare(
-    spark: SparkSession, raw_folder: str, output: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, raw_folder: str, output: str, rules: CleaningRules = EXPORT_RULES
 ) -> DataFrame:
     """Write ``cleaned``, ``audit``, ``train``, ``test`` and ``final``, and return ``final``.
 
@@ -31,7 +31,8 @@ def prepare(
     left off, while changed files or rules redo everything.
 
     Raises:
-        ValueError: Before anything is written, if the files lack one of the eleven fields.
+        ValueError: Before anything is written, if the files lack one of the eleven fields or
+            leave a quote open.
     """
     tag = f"{fingerprint(spark, raw_folder)} {rules!r}"
     if cleaned_table(spark, output).has_tag(tag):
@@ -54,4 +55,4 @@ def prepare_demand_end_to_end(
 ) -> DataFrame:
     """Take the feed from raw CSV files to all prepared tables, and return the complete rows."""
     output = output_folder(spark, output, "prepare_demand_end_to_end")
-    return prepare(spark, replay_feed_as_csv(spark, data_dir, output), output)
+    return prepare(spark, replay_feed_as_csv(spark, data_dir, output), output, DEFAULT_RULES)

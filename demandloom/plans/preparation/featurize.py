@@ -15,7 +15,7 @@ from demandloom.schema import DATE, DEMAND
 from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import save_tables
 from demandloom.sources.tables import read_feed
-from demandloom.spec import FEED_SERIES
+from demandloom.spec import FEED_SERIES, HISTORY_SERIES, SeriesSpec
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +23,22 @@ HISTORY_FEATURES = ("lag_1", "lag_7", "rolling_mean_7")
 FEATURE_TABLES = ("train", "test", "final", "final_preview")
 
 
-def featurize(cleaned: DataFrame, prior_means: tuple[int, ...] = ()) -> DataFrame:
+def featurize(
+    cleaned: DataFrame, prior_means: tuple[int, ...] = (), sequence: str | None = None
+) -> DataFrame:
     """Every cleaned row with its features, ``is_complete`` and its side of the 80/20 ``split``.
 
     A row is complete when it has both lags and the rolling mean. The cutoff counts incomplete rows
     too. The rolling mean contains the row's own demand, and cleaning has seen both sides of the
     split; ``plans.features.leak_free`` avoids both.
+
+    Rows of a series with equal dates are ordered by the column ``sequence``. By default that is
+    ``line_id`` or ``record_id``; a table with neither is ordered by all its other columns.
     """
     flagged = add_history(
         add_calendar(cleaned, DATE),
         DEMAND,
-        FEED_SERIES,
+        _series_of(cleaned, sequence),
         lags=[1, 7],
         rolling_means=[7],
         prior_means=prior_means,
@@ -41,16 +46,18 @@ def featurize(cleaned: DataFrame, prior_means: tuple[int, ...] = ()) -> DataFram
     return label_split(flagged, DATE, split_cutoff(cleaned, DATE))
 
 
-def save_features(cleaned: DataFrame, output: str, tag: str | None = None) -> DataFrame:
+def save_features(
+    cleaned: DataFrame, output: str, tag: str | None = None, sequence: str | None = None
+) -> DataFrame:
     """Save the feature tables, and return all feature rows.
 
     ``train`` and ``test`` include incomplete rows. ``final`` holds the complete rows of both
     sides, and ``final_preview`` its first five.
     """
-    features = stage(featurize(cleaned))
+    features = stage(featurize(cleaned, sequence=sequence))
     complete = features.filter("is_complete").drop("is_complete")
     train, test = (features.filter(F.col("split") == side) for side in ("train", "test"))
-    first_rows = preview(complete, series_order(complete, FEED_SERIES))
+    first_rows = preview(complete, series_order(complete, _series_of(cleaned, sequence)))
     saved = save_tables(output, dict(zip(FEATURE_TABLES, (train, test, complete, first_rows))), tag)
     if log.isEnabledFor(logging.INFO):
         log.info("First complete rows:\n%s", "\n".join(map(str, saved["final_preview"].collect())))
@@ -61,3 +68,8 @@ def featurize_demand(spark: SparkSession, data_dir: str, output: str | None = No
     """Clean and save the feed, then build the feature tables from the saved CSV table."""
     output = output_folder(spark, output, "featurize_demand")
     return save_features(clean_and_reload(read_feed(spark, data_dir), output), output)
+
+
+def _series_of(cleaned: DataFrame, sequence: str | None) -> SeriesSpec:
+    usual = [spec for spec in (FEED_SERIES, HISTORY_SERIES) if spec.sequence in cleaned.columns]
+    return usual[0] if usual and not sequence else SeriesSpec(sequence=sequence)

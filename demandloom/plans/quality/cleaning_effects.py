@@ -10,6 +10,7 @@ from demandloom.operators.cleaning import cap_outliers
 from demandloom.operators.feed import type_fields
 from demandloom.plans.preparation.cleaning import CAPPED, distinct_lines, fill_lines
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, KEYS, MEASURES
+from demandloom.sources.scratch import stage
 from demandloom.sources.tables import read_feed
 from demandloom.spec import DEFAULT_RULES, CleaningRules
 
@@ -21,7 +22,7 @@ def trace_cleaning(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     """
     distinct = distinct_lines(lines, rules).select("line_id", *KEYS, *MEASURES, f"{COST}_junk")
     read = distinct.withColumns({f"read_{name}": F.col(name) for name in MEASURES})
-    filled = fill_lines(read, rules)
+    filled = fill_lines(stage(read), rules)
     filled = filled.withColumns({f"filled_{name}": F.col(name) for name in MEASURES})
     return cap_outliers(filled, CAPPED, width=rules.fence_width)
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from demandloom.functions.csv_text import count_fields, ends_inside_quotes
+from demandloom.functions.csv_text import closes_quote_midfield, count_fields, ends_inside_quotes
 from demandloom.functions.parsing import present
 from demandloom.operators.joins import with_group_values
 from demandloom.operators.ranks import with_running_totals
@@ -28,6 +28,7 @@ _DIALECT = {
 _MAX_RECORDS_PER_FILE = 1_000_000
 
 _RAGGED = "_ragged_record"
+_SPLIT = ("_file", "_start")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -58,28 +59,35 @@ def read_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
     kept as text. Lines without a ``line_id`` column are numbered in file order. A short record is
     padded with nulls, but one with too many fields fails the job, as its values may have shifted.
 
-    A quick first pass looks for line breaks inside quotes; without any, a large file is split over
-    many tasks.
+    A quick first pass finds the files with line breaks inside quotes. Each of those is read by one
+    task; all others are split over many.
 
     Raises:
-        ValueError: If one of the eleven fields is absent.
+        ValueError: If one of the eleven fields is absent, or a file leaves a quote open.
     """
     header = spark.read.options(**_DIALECT).csv(folder).columns
     if absent := [name for name in FIELDS if name not in header]:
         raise ValueError(f"The files in {folder} lack the columns {absent}")
     declared = {field.name: field for field in FEED_SCHEMA}
     fields = [declared.get(name, StructField(name, StringType())) for name in [*header, _RAGGED]]
-    spans_lines = not spark.read.text(folder).filter(ends_inside_quotes(F.col("value"))).isEmpty()
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED, "multiLine": spans_lines}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED}
+    unsplittable = _files_with_quoted_breaks(spark, folder)
+
+    def scan(spans_lines: bool) -> DataFrame:
+        records = _scan(spark, folder, StructType(fields), options | {"multiLine": spans_lines})
+        records = records.filter(F.col("_metadata.file_path").isin(unsplittable) == spans_lines)
+        return records if "line_id" in header else _with_split_counts(records)
 
     too_long = F.raise_error(F.concat(F.lit("A record has too many fields: "), _RAGGED))
-    checked = F.when(count_fields(F.col(_RAGGED)) > len(header), too_long).otherwise(F.col(DATE))
+    # The check rides on a column that every job reads, and if possible on one that isn't parsed.
+    carrier = "line_id" if "line_id" in header else DATE
+    checked = F.when(count_fields(F.col(_RAGGED)) > len(header), too_long).otherwise(F.col(carrier))
     further = {name: present(name) for name in header if name not in declared}
-    lines = _scan(spark, folder, StructType(fields), options)
-    lines = lines.withColumns({DATE: checked, **further}).drop(_RAGGED)
+    lines = scan(False).union(scan(True)) if unsplittable else scan(False)
+    lines = lines.withColumns({carrier: checked, **further}).drop(_RAGGED)
     if "line_id" in header:
         return _require(lines, ["line_id"], folder)
-    return with_file_position(lines, "line_id")
+    return _numbered(lines, "line_id")
 
 
 def first_lines(spark: SparkSession, folder: str, n: int = 5) -> list[dict[str, str | None]]:
@@ -98,19 +106,7 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
 
     Each task counts off the rows of its own splits. Only one count per split is sorted.
     """
-    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    counted = stage(scan.withColumns({**split, "_count": F.monotonically_increasing_id()}))
-    splits = counted.groupBy(*split).agg(F.min("_count").alias("first"), F.count("*").alias("n"))
-    # All splits form one group, named after the file system that they share.
-    splits = splits.withColumn("scheme", F.substring_index("_file", ":", 1))
-    shifts = with_running_totals(splits, ["scheme"], list(split), ["n"]).select(
-        *split, (F.col("n_running") - F.col("n") - F.col("first") + 1).alias("_shift")
-    )
-    return (
-        with_group_values(counted, shifts, list(split))
-        .withColumn(name, F.col("_count") + F.col("_shift"))
-        .drop(*split, "_count", "_shift")
-    )
+    return _numbered(_with_split_counts(scan), name)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -139,6 +135,59 @@ class CsvTable(StoredTable):
         return _require(rows, self._required, self.path)
 
 
+def _with_split_counts(scan: DataFrame) -> DataFrame:
+    split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return scan.withColumns({**dict(zip(_SPLIT, split)), "_count": F.monotonically_increasing_id()})
+
+
+def _numbered(counted: DataFrame, name: str) -> DataFrame:
+    counted = stage(counted)
+    splits = counted.groupBy(*_SPLIT).agg(F.min("_count").alias("first"), F.count("*").alias("n"))
+    # All splits form one group, named after the file system that they share.
+    splits = splits.withColumn("scheme", F.substring_index("_file", ":", 1))
+    shifts = with_running_totals(splits, ["scheme"], _SPLIT, ["n"]).select(
+        *_SPLIT, (F.col("n_running") - F.col("n") - F.col("first") + 1).alias("_shift")
+    )
+    return (
+        with_group_values(counted, shifts, _SPLIT)
+        .withColumn(name, F.col("_count") + F.col("_shift"))
+        .drop(*_SPLIT, "_count", "_shift")
+    )
+
+
+def _files_with_quoted_breaks(spark: SparkSession, folder: str) -> list[str]:
+    """The files in which a record spans lines, after making sure that they close their quotes.
+
+    A stray quote would otherwise turn all lines up to the next quote, or the end, into one field.
+    """
+    text, path = spark.read.text(folder), F.col("_metadata.file_path")
+    cut_lines = text.filter(ends_inside_quotes(F.col("value")))
+    files = [name for (name,) in cut_lines.select(path).distinct().collect()]
+    if files and (broken := _badly_quoted_files(text.filter(path.isin(files))).take(10)):
+        raise ValueError(f"A quote is left open in {sorted(name for (name,) in broken)}")
+    return files
+
+
+def _badly_quoted_files(text: DataFrame) -> DataFrame:
+    """Follow each file's quoting: a line either sets whether a quote is open, flips or keeps it."""
+    line, in_order = F.col("value"), Window.partitionBy("_file").orderBy("_start", "_count")
+    opens, stays = ends_inside_quotes(line), ends_inside_quotes(F.concat(F.lit('"'), line))
+    n_flips = F.count_if(opens & ~stays).over(in_order)
+    last_set = F.last(F.when(opens == stays, opens.cast("int") + F.col("n_flips")), True)
+    is_open = (F.zeroifnull(last_set.over(in_order)) + F.col("n_flips")) % 2 == 1
+    is_unclosed = F.col("is_open") & F.lead("_count").over(in_order).isNull()
+    is_stray = F.lag("is_open").over(in_order) & closes_quote_midfield(line)
+    return (
+        _with_split_counts(text.filter(line.contains('"')))
+        .withColumn("n_flips", n_flips)
+        .withColumn("is_open", is_open)
+        .withColumn("is_broken", is_unclosed | is_stray)
+        .filter("is_broken")
+        .select("_file")
+        .distinct()
+    )
+
+
 def _require(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
     errors = {name: F.raise_error(f"A row in {source} has no {name}") for name in columns}
     return rows.withColumns({name: F.coalesce(name, error) for name, error in errors.items()})

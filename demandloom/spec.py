@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from demandloom.functions.parsing import ISO_LAYOUT
 from demandloom.schema import DATE, KEYS
 
 GUESSED_LAYOUT = "guess"
@@ -33,8 +34,8 @@ class CleaningRules:
     """The business constants of cleaning.
 
     Attributes:
-        date_layout: The one layout in which raw dates are accepted. In batch cleaning,
-            ``GUESSED_LAYOUT`` takes that of each input's first date.
+        date_layout: The layout or layouts in which raw dates are accepted, as in ``parse_date``.
+            In batch cleaning, ``GUESSED_LAYOUT`` takes that of each input's first date.
         capacity_ratio: Missing capacity is taken to be this multiple of demand.
         unit_prices: Dollars per unit and day by exact service name, for missing costs.
         default_price: The price of every service that ``unit_prices`` doesn't list.
@@ -43,9 +44,11 @@ class CleaningRules:
         availability_replacement: What stands in for impossible availability.
         fence_width: Outlier fences lie this many interquartile ranges outside the quartiles.
         erase_unkeyed_demand: Whether demand that belongs to no series is set to null.
+        column_types: The SQL types of further columns, which then compare by value. Text that
+            doesn't fit its type becomes null. Undeclared columns stay as they are.
     """
 
-    date_layout: str = "ymd_dash"
+    date_layout: str | Sequence[str] = "ymd_dash"
     capacity_ratio: float = 1.25
     unit_prices: Mapping[str, float] = field(default_factory=lambda: {"Compute": 0.085})
     default_price: float = 0.022
@@ -54,6 +57,9 @@ class CleaningRules:
     availability_replacement: float = 99.99
     fence_width: float = 1.5
     erase_unkeyed_demand: bool = True
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
 
 DEFAULT_RULES = CleaningRules()
+# The daily feed has plain dates. Other exports, cleaned tables among them, may have a time of day.
+EXPORT_RULES = CleaningRules(date_layout=ISO_LAYOUT)

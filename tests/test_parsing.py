@@ -59,6 +59,18 @@ def test_strict_dates_fail_on_junk_but_not_on_missing_text(spark):
         parse_time(texts(spark, ["junk"]), "text", strict=True).collect()
 
 
+@pytest.mark.parametrize("layout", ["iso", ["iso", "dd.MM.yyyy HH:mm"]])
+def test_timestamps_mean_utc_even_when_local_clocks_skip_them(spark, layout):
+    skipped = datetime(2024, 3, 10, 2, 30)
+    spellings = ["2024-03-10T02:30", "2024-3-10 2:30:00", "2024-03-10T02:30:00Z"]
+    expected = dict.fromkeys([*spellings, "2024-03-10T04:30:00+02:00"], skipped)
+    expected["2024-03-10T02:30:00.250000001"] = skipped.replace(microsecond=250_000)
+    expected["10.03.2024 02:30"] = None if layout == "iso" else skipped
+    expected |= dict.fromkeys(["2024-03-10T25:00", "9999-12-31T00:00", "2024", "now", "", None])
+    expected |= dict.fromkeys(["30.02.2024 02:30", "1.3.2024 02:30", "10.03.2024 02:30 pm"])
+    assert dict(tuples(parse_time(texts(spark, expected), "text", layout))) == expected
+
+
 def test_unknown_layout_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown date layout"):
         parse_time(texts(spark, []), "text", "julian")

@@ -3,6 +3,7 @@
 import re
 
 from demandloom import featurize
+from demandloom.operators.joins import lookup_join
 from demandloom.plans.capacity.headroom import capacity_runway
 from demandloom.plans.capacity.usage import idle_capacity_ranking
 from demandloom.plans.history.export import preview_history
@@ -13,6 +14,7 @@ from demandloom.plans.uploads.cleaning import parse_dates_by_file
 from demandloom.plans.uploads.records import ok_records, parse_uploads
 from demandloom.sources.csv_files import read_feed_csv
 from demandloom.sources.replay import replay_feed_as_csv
+from demandloom.sources.scratch import stage
 from demandloom.sources.tables import read_history, read_uploads
 from tests.support import setting
 
@@ -26,8 +28,7 @@ def plan(rows, capsys, mode="simple"):
 
 
 def test_all_features_share_one_shuffle_and_need_no_python(spark, data_dir, capsys):
-    cleaned = read_history(spark, data_dir).withColumnRenamed("record_id", "line_id")
-    text = plan(featurize(cleaned), capsys)
+    text = plan(featurize(read_history(spark, data_dir)), capsys)
     assert (text.count("Exchange"), text.count("Sort ["), text.count("Python")) == (1, 1, 0)
 
 
@@ -52,6 +53,14 @@ def test_a_ranking_is_limited_before_its_shuffle(spark, data_dir, capsys):
     assert re.search(r"WindowGroupLimit .* 10, Partial", text)
 
 
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        for width, is_broadcast in [(10, True), (400_000, False)]:
+            lookup = stage(spark.range(100).selectExpr("id", f"struct(repeat(id, {width})) AS x"))
+            text = plan(lookup_join(spark.range(1000), lookup, ["id"]), capsys)
+            assert ("Broadcast" in text) == is_broadcast
+
+
 def test_parsing_code_stays_small_enough_to_be_compiled(spark, awkward_dir, tmp_path, capsys):
     lines = read_feed_csv(spark, replay_feed_as_csv(spark, awkward_dir, tmp_path))
     records = parse_dates_by_file(ok_records(parse_uploads(read_uploads(spark, awkward_dir))))

@@ -9,7 +9,7 @@ from demandloom import CleaningRules, audit, clean, featurize, prepare
 from demandloom.__main__ import main
 from demandloom.plans.preparation import end_to_end
 from demandloom.plans.preparation.audit import audit_history
-from demandloom.plans.preparation.cleaning import clean_csv, cleaned_table
+from demandloom.plans.preparation.cleaning import clean_csv, clean_history, cleaned_table
 from demandloom.plans.preparation.featurize import FEATURE_TABLES
 from demandloom.schema import FEED_SCHEMA, FIELDS, KEYS, MEASURES
 from demandloom.sources.csv_files import read_feed_csv
@@ -146,6 +146,69 @@ def test_short_records_are_padded_and_long_ones_fail(spark, tmp_path, region):
         clean(read_feed_csv(spark, raw_folder(tmp_path, short + ",1" * 10)))
 
 
+@pytest.mark.parametrize(
+    "faults",
+    [
+        {10: '2024-01-01,"east,Compute,1,1,1,99,1,1,1,1'},
+        {10: '2024-01-01,east,Compute,1,1,1,99,1,1,1,"1'},
+        {499: '2024-01-01,east,Compute,1,1,1,99,1,1,1,"1'},
+        {10: '2024-01-01,"east,Compute', 300: '2024-01-01,"west,Compute'},
+        {10: '2024-01-01,"east,Compute', 300: '2024-01-01,"a, b",Compute'},
+        {10: '2024-01-01,"two\nlines","and\n""more""', 20: '2024-01-01,"",Compute'},
+    ],
+)
+def test_a_stray_quote_fails_before_anything_is_written(spark, tmp_path, faults):
+    records = [faults.get(n, f"2024-01-01,east,Compute,{n}") for n in range(500)]
+    folder = raw_folder(tmp_path, "\n".join([HEADER, *records]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        with pytest.raises(ValueError, match="left open in .*export.csv"):
+            prepare(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_one_file_with_a_quoted_line_break_leaves_the_others_splittable(spark, tmp_path):
+    folder = raw_folder(tmp_path, HEADER + "\n2024-01-01,east" * 500)
+    spanning = '\n2024-01-01,"two\n","a,\n""b""\n\nc"\n2024-01-01,"x, y",5" disks'
+    (tmp_path / "raw" / "a 100%.csv").write_bytes((HEADER + spanning).encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        numbered = read_feed_csv(spark, folder)
+    first = [(1, "two\n", 'a,\n"b"\n\nc'), (2, "x, y", '5" disks')]
+    others = [(n, "east", None) for n in range(3, 503)]
+    assert_same_rows(numbered.select("line_id", *KEYS), first + others)
+    assert numbered.filter("line_id > 2").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_own_layouts_and_types_from_the_command_line(spark, tmp_path, capsys, caplog):
+    dates = ["2024-01-01T06:00:00.25", "2024-01-02 12:00", "01-03-2024", "01-03-2024", "soon"]
+    records = [f"{batch},{date},east" for date, batch in zip(dates, ["1", "x", "7", "7.0", "9"])]
+    folder = raw_folder(tmp_path, "\n".join([f"batch,{HEADER}", *records]))
+    output = f"{tmp_path}/out"
+    assert clean_csv(spark, folder, output).undated_rows == 5
+    (replaced,) = cleaned_table(spark, output).folders()
+    options = "--date-layout iso --date-layout MM-dd-yyyy --column-type batch double"
+    main(["prepare", folder, output, *options.split()])
+    table, printed = cleaned_table(spark, output), capsys.readouterr().out
+    expected = [(at(0, 6 + 0.25 / 3600), 1.0), (at(1, 12), None), (at(2), 7.0)]
+    assert_same_rows(table.read().select("date", "batch"), expected)
+    assert "Dropped 1 of 5 lines" in caplog.text
+    assert f"files: {table.folders()[0]}" in printed and f"delete: {replaced}" in printed
+
+    for number, rules in enumerate([[], [CleaningRules(GUESSED_LAYOUT)]]):
+        prepare(spark, table.folders()[0], f"{output}{number}", *rules)
+        again = cleaned_table(spark, f"{output}{number}").read()
+        assert_same_rows(again.select("date"), table.read().select("date"))
+
+
+def test_cleaning_and_features_need_no_line_id(spark, awkward_dir):
+    cleaned = clean_history(spark, awkward_dir)
+    expected = tuples(featurize(cleaned.withColumnRenamed("record_id", "line_id")))
+    assert_same_rows(featurize(cleaned), expected)
+    assert_same_rows(featurize(cleaned.withColumnRenamed("record_id", "n"), sequence="n"), expected)
+    days = [{"date": f"2024-01-0{n}", "demand_units": str(n)} for n in (2, 1, 2, 3)]
+    features = featurize(clean(lines(spark, *days).drop("line_id")))
+    assert_same_rows(features.select("demand_units", "lag_1"), [(1, None), (2, 1), (3, 2)])
+
+
 def test_an_unreadable_line_id_fails(spark, tmp_path):
     with pytest.raises(Exception, match="has no line_id"):
         clean(read_feed_csv(spark, raw_folder(tmp_path, f"line_id,{HEADER}\none,2024-01-01")))
