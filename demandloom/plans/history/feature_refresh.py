@@ -12,7 +12,7 @@ from demandloom.plans.history.corrections import is_upsert, winning_changes
 from demandloom.plans.preparation.featurize import HISTORY_FEATURES
 from demandloom.schema import DATE, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
-from demandloom.sources.store import DEFAULT_BUCKETS, BucketedTable
+from demandloom.sources.store import PatchedTable
 from demandloom.sources.tables import read_corrections, read_history
 from demandloom.spec import HISTORY_SERIES
 
@@ -22,10 +22,10 @@ _VALUES = (*_PLACE, DEMAND, *HISTORY_FEATURES)
 
 
 class FeatureStore:
-    """The table ``features``: lags and rolling mean of every record, in buckets of series."""
+    """The table ``features``: lags and rolling mean of every record, kept up by patches."""
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-        self.features = BucketedTable(spark, f"{output}/features", KEYS, n_buckets)
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.features = PatchedTable(spark, f"{output}/features", ["record_id"])
 
     def rebuild(self, history: DataFrame) -> None:
         """Compute and store the features of a whole history."""
@@ -45,14 +45,8 @@ class FeatureStore:
         )
         after = _with_features(unchanged.unionByName(upserts))
         changes = stage(_differences(before, after))
-
-        old_rows, new_rows = (
-            changes.filter(F.isnotnull(side)).select("record_id", f"{side}.*")
-            for side in ("before", "after")
-        )
-        touched = self.features.parts_of(old_rows.unionByName(new_rows))
-        kept = self.features.read(touched).join(old_rows, "record_id", "left_anti")
-        self.features.replace_parts(touched, kept.unionByName(new_rows))
+        new_rows = changes.filter(F.isnotnull("after")).select("record_id", "after.*")
+        self.features.patch(changes, new_rows)
         return changes.select("record_id", "effect", "after.*")
 
     def _affected_rows(self, winners: DataFrame, upserts: DataFrame) -> DataFrame:

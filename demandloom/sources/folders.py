@@ -25,6 +25,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of that name."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._root).getLength()

@@ -6,6 +6,7 @@ This is how jobs written for arriving data are run over an archive. The rows are
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,31 +41,42 @@ def as_loads(rows: DataFrame, time: str, n_loads: int = REPLAY_BATCHES) -> list[
 
 
 def replay_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """The feed as a stream in order of arrival, from files kept in the job's output folder."""
-    return as_stream(read_feed(spark, data_dir), f"{output}/replayed_feed", "line_id")
+    """The feed as a stream, from files kept in the job's output folder."""
+    tag = fingerprint(spark, table_path(data_dir, "demand_feed"))
+    return as_stream(read_feed(spark, data_dir), f"{output}/replayed_feed", tag)
 
 
 def replay_readings(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """The readings as a stream in order of arrival, from files kept in the job's output folder."""
-    return as_stream(read_readings(spark, data_dir), f"{output}/replayed_readings", "reading_id")
+    readings, order = read_readings(spark, data_dir), ["received_at", "reading_id"]
+    tag = fingerprint(spark, table_path(data_dir, "usage_readings"))
+    return as_stream(readings, f"{output}/replayed_readings", tag, order)
 
 
 def as_stream(
-    rows: DataFrame, path: str, row_id: str, n_batches: int = REPLAY_BATCHES
+    rows: DataFrame, path: str, tag: str, order: Sequence[str] = (), n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream ``rows`` in ``received_at`` order, in about ``n_batches`` batches.
+    """Stream ``rows`` in about ``n_batches`` batches, in the given ``order`` or else in any.
 
     The files are written to ``path`` only once, so a resumed query finds the ones that it knows.
+
+    Raises:
+        ValueError: If ``path`` holds the replay of an input with another ``tag``.
     """
     spark = rows.sparkSession
     table = StoredTable(spark, path)
+    if table.exists() and not table.has_tag(tag):
+        raise ValueError(f"The input has changed since {path} was made; use a new output folder")
     if not table.exists():
-        n_cores = spark.sparkContext.defaultParallelism
-        n_files = max(rows.count() // _ROWS_PER_FILE, n_cores, n_batches)
-        # The input partition only breaks ties, so that many copies of a row can span files.
-        placed = rows.withColumn("_source", F.spark_partition_id())
-        in_order = placed.repartitionByRange(n_files, "received_at", row_id, "_source")
-        table.replace(in_order.drop("_source"))
+        if order:
+            n_cores = spark.sparkContext.defaultParallelism
+            n_files = max(rows.count() // _ROWS_PER_FILE, n_cores, n_batches)
+            # The input partition only breaks ties, so that many copies of a row can span files.
+            placed = rows.withColumn("_source", F.spark_partition_id())
+            rows = placed.repartitionByRange(n_files, *order, "_source").drop("_source")
+        elif len(rows.inputFiles()) < n_batches:
+            rows = rows.repartition(max(spark.sparkContext.defaultParallelism, n_batches))
+        table.replace(rows, tag)
     folder = Folder(spark, table.folders()[0])
     names = folder.names()
     for second, name in enumerate(names, start=1):

@@ -14,8 +14,10 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import fnmatch
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -23,27 +25,32 @@ from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandloom.concurrency import run_together
 from demandloom.sources.folders import Folder
-
-DEFAULT_BUCKETS = 8
+from demandloom.sources.patches import as_patch, lay_over, patch_schema
 
 _PART = "part"
+_BASE = "all"
+# This many appended parts of one tier are rewritten as one part of the next.
+_PARTS_PER_TIER = 8
 
 Model = TypeVar("Model", bound=MLReadable)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state: its subfolders by part name, and the tag of the change behind it."""
+    """One published state: its subfolders by part name, and the tag of the change behind it.
+
+    With ``patch_keys``, all parts but the first replace the earlier rows that have the same keys.
+    """
 
     version: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     schema: dict | None = None
     tag: str | None = None
+    patch_keys: Sequence[str] = ()
 
 
 class _Published:
@@ -54,8 +61,8 @@ class _Published:
         self.path = str(path).rstrip("/")
         self._commits = Folder(spark, f"{self.path}/commits")
         self.commit = Commit()
-        if names := self._commits.names():
-            self.commit = Commit(**json.loads(self._commits.read_text(names[-1])))
+        if version := self._latest_version():
+            self.commit = Commit(**json.loads(self._commits.read_text(_commit_name(version))))
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -75,14 +82,30 @@ class _Published:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name not in listed]
 
+    def _latest_version(self) -> int:
+        """Versions have no holes, so bisection finds the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        end = 1
+        while not is_missing(end):
+            end *= 2
+        return bisect_left(range(end), True, end // 2 + 1, key=is_missing) - 1
+
     def _new_folder(self) -> str:
         return f"v{self.commit.version + 1}-{uuid.uuid4().hex[:8]}"
 
     def _publish(
-        self, parts: dict[str, str], schema: StructType | None = None, tag: str | None = None
+        self,
+        parts: dict[str, str],
+        schema: StructType | None = None,
+        tag: str | None = None,
+        patch_keys: Sequence[str] = (),
     ) -> None:
-        commit = Commit(self.commit.version + 1, parts, schema and schema.jsonValue(), tag)
-        self._commits.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+        version = self.commit.version + 1
+        commit = Commit(version, parts, schema and schema.jsonValue(), tag, patch_keys)
+        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit)))
         self.commit = commit
 
 
@@ -93,7 +116,7 @@ class StoredModel(_Published):
         """Publish ``model`` in the place of any earlier one."""
         folder = self._new_folder()
         model.save(f"{self.path}/{folder}")
-        self._publish({"all": folder})
+        self._publish({_BASE: folder})
 
     def load(self, model_class: type[Model]) -> Model:
         """The latest model."""
@@ -101,7 +124,7 @@ class StoredModel(_Published):
 
 
 class StoredTable(_Published):
-    """A Parquet table that is replaced as a whole, or one named part at a time.
+    """A Parquet table that is appended to, or replaced as a whole or one named part at a time.
 
     A change may carry a ``tag`` naming the input that it came from. A job that finds its own tag
     on the table knows that it has already done this work.
@@ -113,7 +136,11 @@ class StoredTable(_Published):
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows. Later changes don't affect the returned DataFrame."""
-        return self._load(self.folders(parts), StructType.fromJson(self.commit.schema))
+        folders, schema = self.folders(parts), StructType.fromJson(self.commit.schema)
+        if not self.commit.patch_keys:
+            return self._load(folders, schema)
+        patches = self._load(folders[1:], patch_schema(schema))
+        return lay_over(self._load(folders[:1], schema), patches, self.commit.patch_keys)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table unless it has this tag, and return the table."""
@@ -127,10 +154,30 @@ class StoredTable(_Published):
         self._save(rows, f"{self.path}/{folder}")
         self._publish({**self.commit.parts, part: folder}, rows.schema, part)
 
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add ``rows``, unless there are none or the table has this tag.
+
+        Small parts are rolled up as they accumulate, so their number grows only with the logarithm
+        of the number of appends, and so does the number of times that a row is rewritten.
+        """
+        if not self.has_tag(tag) and not (self.exists() and rows.isEmpty()):
+            self._publish(self._save_appended(rows), rows.schema, tag)
+
+    def _save_appended(self, rows: DataFrame) -> dict[str, str]:
+        parts, tier, rolled_up = dict(self.commit.parts), 0, []
+        while len(peers := fnmatch.filter(parts, f"tier{tier}-*")) + 1 >= _PARTS_PER_TIER:
+            rolled_up += [f"{self.path}/{parts.pop(name)}" for name in peers]
+            tier += 1
+        if rolled_up:
+            rows = rows.union(self._load(rolled_up, rows.schema)).hint("rebalance")
+        folder = self._new_folder()
+        self._save(rows, f"{self.path}/{folder}")
+        return {**parts, f"tier{tier}-{folder}": folder}
+
     def _save_parts(self, rows: DataFrame) -> dict[str, str]:
         folder = self._new_folder()
         self._save(rows, f"{self.path}/{folder}")
-        return {"all": folder}
+        return {_BASE: folder}
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -140,7 +187,7 @@ class StoredTable(_Published):
 
 
 class PartitionedTable(StoredTable):
-    """A stored table whose parts are the values of ``partition``, such as months or buckets.
+    """A stored table whose parts are the values of ``partition``, such as months or days.
 
     A merge rewrites only the parts that its changes fall into. The expression must be non-null
     and have few values, made of characters that need no escaping in a path.
@@ -200,23 +247,35 @@ class PartitionedTable(StoredTable):
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 
 
-class BucketedTable(PartitionedTable):
-    """A partitioned table whose rows are dealt into buckets by a hash of their ``keys``.
-
-    More buckets let small changes rewrite less.
+class PatchedTable(StoredTable):
+    """A stored table in which changing a few ``keys`` writes only their rows, wherever they lie.
 
-    Raises:
-        ValueError: If the table was created with another number of buckets.
+    Readers lay the patches over the table. They are written into it once they outweigh it, so
+    rewriting never costs more than the changes that led to it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
-    ) -> None:
-        suffix = f"-of-{n_buckets}"
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("string")
-        super().__init__(spark, path, F.concat(bucket, F.lit(suffix)))
-        if not all(name.endswith(suffix) for name in self.commit.parts):
-            raise ValueError(f"{self.path} wasn't created with {n_buckets} buckets")
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self._keys = keys
+
+    def patch(self, changed: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
+        """Make ``rows`` all that is stored for the non-null keys in ``changed``; some may get none.
+
+        Repeating the latest tagged patch does nothing.
+        """
+        if not self.exists():
+            self.replace(rows, tag)
+        elif not self.has_tag(tag) and not changed.isEmpty():
+            base, *patches = (Folder(self.spark, folder).size() for folder in self.folders())
+            if sum(patches) > base:
+                self.compact()
+            parts = self._save_appended(as_patch(changed, rows, self._keys, self.commit.version))
+            self._publish(parts, StructType.fromJson(self.commit.schema), tag, self._keys)
+
+    def compact(self) -> None:
+        """Write all patches into the table, so that any Parquet reader can use its folder."""
+        rows = self.read()
+        self._publish(self._save_parts(rows), rows.schema, self.commit.tag)
 
 
 def save_tables(
@@ -229,3 +288,7 @@ def save_tables(
         for name, rows in tables.items()
     ]
     return dict(zip(tables, run_together(spark, *saves)))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

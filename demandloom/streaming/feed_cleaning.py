@@ -52,8 +52,8 @@ def clean_arriving_lines(
         capped = clamp_to_fences(repaired, CAPPED, rules.fence_width).select(*FIELDS)
         run_together(
             rows.sparkSession,
-            lambda: quarantine.put(name, rejected),
-            lambda: cleaned.put(name, capped),
+            lambda: quarantine.append(rejected, name),
+            lambda: cleaned.append(capped, name),
         )
 
     undated = F.when(F.isnull(DATE), F.struct("line_id", "received_at", f"{RAW}.*"))

@@ -10,25 +10,20 @@ from demandloom.operators.feed import series_lines
 from demandloom.schema import DAY, KEYS
 from demandloom.sources.replay import replay_feed
 from demandloom.sources.scratch import output_folder
-from demandloom.sources.store import DEFAULT_BUCKETS, BucketedTable, StoredTable
+from demandloom.sources.store import PatchedTable, StoredTable
 from demandloom.streaming.running import start
 
 
-def watch_gaps(
-    lines: DataFrame, output: str, n_buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
+def watch_gaps(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``open_gaps``: the stretches of unreported days between reported ones.
 
     The state of a series is the set of its days, which is bounded by the calendar and not by its
     lines. Each batch replaces the gaps of the series that it has lines for.
     """
-    table = BucketedTable(lines.sparkSession, f"{output}/open_gaps", KEYS, n_buckets)
+    table = PatchedTable(lines.sparkSession, f"{output}/open_gaps", KEYS)
 
     def apply_batch(changed: DataFrame, name: str) -> None:
-        touched, gaps = table.parts_of(changed), _gaps(changed)
-        if table.exists():
-            gaps = gaps.unionByName(table.read(touched).join(changed, list(KEYS), "left_anti"))
-        table.replace_parts(touched, gaps, name)
+        table.patch(changed, _gaps(changed), name)
 
     days = F.sort_array(F.collect_set(DAY)).alias("days")
     return start(series_lines(lines).groupBy(*KEYS).agg(days), output, apply_batch, interval)

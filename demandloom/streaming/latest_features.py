@@ -11,27 +11,25 @@ from demandloom.operators.feed import series_lines
 from demandloom.schema import DATE, DAY, DEMAND, KEYS
 from demandloom.sources.replay import replay_feed
 from demandloom.sources.scratch import output_folder
-from demandloom.sources.store import DEFAULT_BUCKETS, BucketedTable, StoredTable
+from demandloom.sources.store import PatchedTable, StoredTable
 from demandloom.streaming.running import start
 
 _WEEK = 7
 
 
 def serve_latest_features(
-    lines: DataFrame, output: str, n_buckets: int = DEFAULT_BUCKETS, interval: str | None = None
+    lines: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``latest_features``, with one row per series.
 
     The row is the whole state: ``recent`` holds the winning lines of the series' last eight
     reported days. Days are only ever added, so one that has dropped out never matters again.
     """
-    table = BucketedTable(lines.sparkSession, f"{output}/latest_features", KEYS, n_buckets)
+    table = PatchedTable(lines.sparkSession, f"{output}/latest_features", KEYS)
 
     def apply_batch(reports: DataFrame, name: str) -> None:
-        if table.exists():
-            table.merge(reports, _upsert_series, name)
-        else:
-            table.replace(_features(reports), name)
+        rivals = _with_stored_days(reports, table.read()) if table.exists() else reports
+        table.patch(reports, _features(rivals), name)
 
     reports = series_lines(lines).select(*KEYS, DATE, "line_id", DEMAND)
     return start(reports, output, apply_batch, interval)
@@ -46,12 +44,11 @@ def stream_latest_features(
     return StoredTable(spark, f"{output}/latest_features").read().drop("recent")
 
 
-def _upsert_series(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """Let the stored days of the reported series compete with the new lines; keep the others."""
+def _with_stored_days(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Let the stored days of the reported series compete with the new lines."""
     changed = reports.select(*KEYS).distinct()
     known = stored.join(changed, list(KEYS), "left_semi").select(*KEYS, F.inline("recent"))
-    updated = _features(reports.unionByName(known.withColumnRenamed(DAY, DATE)))
-    return updated.unionByName(stored.join(changed, list(KEYS), "left_anti"))
+    return reports.unionByName(known.withColumnRenamed(DAY, DATE))
 
 
 def _features(reports: DataFrame) -> DataFrame:

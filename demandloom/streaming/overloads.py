@@ -14,8 +14,7 @@ from demandloom.schema import CAPACITY, DEMAND, KEYS
 from demandloom.sources.replay import replay_readings
 from demandloom.sources.scratch import output_folder
 from demandloom.sources.store import PartitionedTable, StoredTable
-from demandloom.streaming.readings import is_too_late, once_each
-from demandloom.streaming.running import start
+from demandloom.streaming.readings import is_too_late, start_once_each
 
 MAX_PAUSE = timedelta(minutes=90)
 
@@ -32,18 +31,19 @@ def track_overloads(
     last_week = F.trunc("ended_at", "week")
     incidents = PartitionedTable(readings.sparkSession, f"{output}/incidents", last_week)
     is_overloaded = F.col(DEMAND) > F.col(CAPACITY)
-    moments = once_each(drop_missing(readings, KEYS).filter(is_overloaded & ~is_too_late())).select(
-        *KEYS,
-        F.col("read_at").alias("started_at"),
-        F.col("read_at").alias("ended_at"),
-        F.lit(1).alias("n_readings"),
-        (F.col(DEMAND) - F.col(CAPACITY)).alias("peak_shortfall"),
-    )
+    overloads = drop_missing(readings, KEYS).filter(is_overloaded & ~is_too_late())
 
     def apply_batch(rows: DataFrame, name: str) -> None:
-        incidents.merge(rows, _merge_incidents, name, _weeks_in_reach(incidents, rows))
+        moments = rows.select(
+            *KEYS,
+            F.col("read_at").alias("started_at"),
+            F.col("read_at").alias("ended_at"),
+            F.lit(1).alias("n_readings"),
+            (F.col(DEMAND) - F.col(CAPACITY)).alias("peak_shortfall"),
+        )
+        incidents.merge(moments, _merge_incidents, name, _weeks_in_reach(incidents, moments))
 
-    return start(moments, output, apply_batch, interval)
+    return start_once_each(overloads, output, apply_batch, interval)
 
 
 def stream_overload_sessions(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from demandloom.functions.times import epoch_micros
-from demandloom.streaming.running import first_arrivals
+from demandloom.sources.scratch import stage
+from demandloom.sources.store import PartitionedTable
+from demandloom.streaming.running import start
 
 MAX_DELAY = timedelta(hours=48)
 
@@ -21,16 +24,30 @@ def is_too_late() -> Column:
     return F.col("received_at") - F.col("read_at") > F.lit(MAX_DELAY)
 
 
-def once_each(readings: DataFrame, max_disorder: timedelta | None = MAX_DELAY) -> DataFrame:
-    """Drop the repeats from a stream of readings that includes ``reading_id`` and ``received_at``.
+def start_once_each(
+    readings: DataFrame,
+    output: str,
+    apply_batch: Callable[[DataFrame, str], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like ``start``, but pass on each reading only in the batch in which it first arrives.
 
-    A repeat is an exact copy, so it bears the same ``received_at``. If the stream is never more
-    than ``max_disorder`` out of that order, older readings can be forgotten. None forgets nothing.
+    The table ``seen_readings`` keeps the ids by the day of ``read_at``. A repeat is an exact copy,
+    so a batch looks only at its own days. Unlike with a watermark, one meter's wrong clock can't
+    make other readings count as late.
     """
-    if max_disorder is None:
-        return first_arrivals(readings)
-    # The watermark starts at 1970, and would drop a reading whose clock shows that or less.
-    arrival = F.timestamp_micros(F.greatest(epoch_micros(F.col("received_at")), F.lit(1000)))
-    marked = readings.withColumn("_arrival", arrival)
-    marked = marked.withWatermark("_arrival", f"{max_disorder.total_seconds():.0f} seconds")
-    return first_arrivals(marked).drop("_arrival")
+    read_day = F.coalesce(F.to_date("read_at").cast("string"), F.lit("undated"))
+    seen = PartitionedTable(readings.sparkSession, f"{output}/seen_readings", read_day)
+
+    def apply_new(rows: DataFrame, name: str) -> None:
+        if seen.has_tag(name):
+            return
+        new, days = rows.distinct(), seen.parts_of(rows)
+        if seen.exists():
+            new = new.join(seen.read(days), "reading_id", "left_anti")
+        new = stage(new)
+        apply_batch(new, name)
+        # Noting the ids last lets a batch that is repeated after a stop find the same readings new.
+        seen.merge(new.select("reading_id", "read_at"), lambda old, ids: old.union(ids), name, days)
+
+    return start(readings, output, apply_new, interval)

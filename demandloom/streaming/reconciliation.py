@@ -12,8 +12,7 @@ from demandloom.schema import DAY, DEMAND, KEYS
 from demandloom.sources.replay import replay_feed, replay_readings
 from demandloom.sources.scratch import output_folder
 from demandloom.sources.store import PartitionedTable, StoredTable
-from demandloom.streaming.readings import once_each
-from demandloom.streaming.running import start
+from demandloom.streaming.running import first_arrivals, start
 
 MAX_RELATIVE_DIFFERENCE = 0.1
 
@@ -30,7 +29,7 @@ def reconcile(
     usable = drop_missing(readings, [*KEYS, "read_at", DEMAND]).select(
         "reading_id", *KEYS, F.to_date("read_at").alias(DAY), F.col(DEMAND).alias("metered_total")
     )
-    metered = once_each(usable, max_disorder=None).drop("reading_id")
+    metered = first_arrivals(usable).drop("reading_id")
     reported = series_lines(lines).select(
         *KEYS, DAY, "line_id", F.col(DEMAND).alias("reported_demand")
     )

@@ -20,7 +20,7 @@ def start(
     """Call ``apply_batch(rows, name)`` with the new or updated rows of each batch.
 
     After a stop, Spark repeats the last batch under the same name. Passing that name to the stored
-    tables, as the part or the tag, makes the repeat harmless.
+    tables as the tag makes the repeat harmless.
 
     Args:
         stream: The rows to process.
@@ -51,8 +51,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a row that is
     sent endlessly doesn't swamp one task. In a stream the current time is that of the batch, so a
-    row is new while it has been seen at one time only. A watermark on one of the columns expires
-    the state.
+    row is new while it has been seen at one time only.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

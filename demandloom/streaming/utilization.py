@@ -11,8 +11,7 @@ from demandloom.schema import CAPACITY, DEMAND, KEYS
 from demandloom.sources.replay import replay_readings
 from demandloom.sources.scratch import output_folder
 from demandloom.sources.store import PartitionedTable, StoredTable
-from demandloom.streaming.readings import is_too_late, once_each
-from demandloom.streaming.running import start
+from demandloom.streaming.readings import is_too_late, start_once_each
 
 WINDOW, SLIDE = "24 hours", "6 hours"
 
@@ -29,7 +28,7 @@ def track_utilization(
     late_readings = StoredTable(spark, f"{output}/late_readings")
 
     def apply_batch(rows: DataFrame, name: str) -> None:
-        late_readings.put(name, rows.filter(is_too_late()))
+        late_readings.append(rows.filter(is_too_late()), name)
         usable = drop_missing(rows, [*KEYS, DEMAND]).filter(~is_too_late() & (F.col(CAPACITY) > 0))
         additions = usable.select(
             *KEYS,
@@ -41,7 +40,7 @@ def track_utilization(
         )
         windows.merge(additions, _add_up, name)
 
-    return start(once_each(readings), output, apply_batch, interval)
+    return start_once_each(readings, output, apply_batch, interval)
 
 
 def stream_rolling_utilization(

@@ -17,9 +17,11 @@ from demandloom.sources.csv_files import (
     with_file_position,
     write_csv,
 )
+from demandloom.sources.folders import Folder
 from demandloom.sources.scratch import output_folder, scratch_scope, stage
-from demandloom.sources.store import BucketedTable, PartitionedTable, StoredTable
-from tests.support import assert_same_rows, at, frame, tuples
+from demandloom.sources.sizes import most_bytes, most_rows
+from demandloom.sources.store import PartitionedTable, PatchedTable, StoredTable
+from tests.support import assert_same_rows, at, frame, spark_jobs, tuples
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -73,11 +75,41 @@ def test_parts_can_be_emptied_but_not_overwritten_by_accident(spark, tmp_path):
     assert table.read().columns == ["id"] and table.read().isEmpty()
 
 
-def test_the_number_of_buckets_cannot_change(spark, tmp_path):
-    BucketedTable(spark, tmp_path, ["id"], 4).replace(spark.range(9))
-    assert BucketedTable(spark, tmp_path, ["id"], 4).read().count() == 9
-    with pytest.raises(ValueError, match="5 buckets"):
-        BucketedTable(spark, tmp_path, ["id"], 5)
+def test_patches_replace_and_remove_keys_and_are_folded_in_when_they_grow(spark, tmp_path):
+    table, expected = PatchedTable(spark, tmp_path, ["key"]), {n: [n] for n in range(1000)}
+    table.replace(spark.range(1000, numPartitions=1).selectExpr("id AS value", "id AS key"))
+    n_parts = []
+    for step in range(30):
+        key = step % 4 * 400
+        expected[key] = [step] * (step % 3)
+        rows = frame(spark, "key long, value long", [(key, value) for value in expected[key]])
+        for _ in range(2):
+            table.patch(frame(spark, "key long", [(key,)] * 2), rows, f"batch-{step}")
+        n_parts.append(len(table.folders()))
+        if step % 5 == 4:
+            stored = StoredTable(spark, tmp_path).read()
+            assert_same_rows(stored, [(x, n) for n, values in expected.items() for x in values])
+    assert max(n_parts) <= 16 and table.commit.version > 31
+
+
+def test_appended_parts_stay_few_and_commits_are_not_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "names", lambda _: pytest.fail("listed a folder"))
+    for batch in range(200):
+        table = StoredTable(spark, tmp_path)
+        table.append(spark.range(batch, batch + (batch % 4 > 0), 1, 1), f"batch-{batch}")
+        assert len(table.folders()) <= 16
+    table.append(spark.range(5), "batch-199")
+    assert table.commit.version == 151
+    assert_same_rows(table.read(), [(batch,) for batch in range(200) if batch % 4])
+
+
+def test_a_staged_table_knows_its_size_without_another_job(spark):
+    rows = spark.range(10).selectExpr("id", "struct(repeat('x', 1000), array(id, id)) AS nested")
+    staged, empty = stage(rows), stage(rows.groupBy("id").count().filter("count > 1"))
+    with spark_jobs(spark) as jobs:
+        assert (most_rows(staged), most_rows(empty), most_bytes(empty)) == (10, 0, 0)
+        assert 10_000 < most_bytes(staged) < 11_000
+    assert not jobs and most_bytes(rows) == most_bytes(staged)
 
 
 def test_csv_keeps_every_value(spark, tmp_path):

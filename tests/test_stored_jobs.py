@@ -13,7 +13,7 @@ from demandloom.schema import FEED_SCHEMA, KEYS
 from demandloom.sources.folders import Folder
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_corrections, read_feed, read_history
-from tests.support import assert_same_rows, at, by_sql, frame, run_sql
+from tests.support import assert_same_rows, at, by_sql, frame, rows_written, run_sql
 
 
 def stop(*_):
@@ -57,7 +57,9 @@ def test_corrections_may_come_in_any_order(spark, awkward_dir, tmp_path):
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
-    refresh_corrected_features(spark, awkward_dir, tmp_path / "patched")
+    changes = refresh_corrected_features(spark, awkward_dir, tmp_path / "patched")
+    n_records = read_history(spark, awkward_dir).count()
+    assert rows_written(tmp_path / "patched") == n_records + changes.count()
     patched, rebuilt = FeatureStore(spark, tmp_path / "patched"), FeatureStore(spark, tmp_path)
     corrected = by_sql(awkward_dir, "apply_corrections").to_pylist()
     rebuilt.rebuild(frame(spark, read_history(spark, awkward_dir).schema, corrected))

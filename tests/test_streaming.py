@@ -10,10 +10,22 @@ from demandloom.catalog import find_jobs
 from demandloom.schema import FEED_SCHEMA, READINGS_SCHEMA
 from demandloom.sources.folders import Folder
 from demandloom.sources.store import StoredTable
-from demandloom.sources.tables import stream_files
-from demandloom.streaming.gap_watch import watch_gaps
+from demandloom.sources.tables import read_feed, stream_files
+from demandloom.streaming.feed_cleaning import stream_clean_feed
+from demandloom.streaming.gap_watch import stream_gap_watch, watch_gaps
+from demandloom.streaming.latest_features import serve_latest_features
 from demandloom.streaming.overloads import track_overloads
-from tests.support import arrow_table, assert_same_rows, at, by_sql, day
+from demandloom.streaming.utilization import track_utilization
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    by_sql,
+    day,
+    rows_written,
+    tuples,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
 
@@ -66,3 +78,53 @@ def test_a_late_reading_joins_incidents_across_weeks_and_a_repeat_does_not_count
         track_overloads(arrived, tmp_path).awaitTermination()
         stored = StoredTable(spark, tmp_path / "incidents").read()
         assert_same_rows(stored.drop("region", "service_type"), incidents)
+
+
+def test_one_clock_far_in_the_future_costs_no_other_reading(spark, tmp_path):
+    broken, first, second = (
+        (n, at(0, n), received_at, "east", "Compute", 110.0, 100.0)
+        for n, received_at in enumerate([at(9000), at(0, 1), at(0, 2)])
+    )
+    for readings in ([broken], [first, broken], [second, first, second]):
+        arrived = deliver(spark, tmp_path / "in", READINGS_SCHEMA, readings)
+        for job in (track_utilization, track_overloads):
+            job(arrived, tmp_path / job.__name__).awaitTermination()
+    windows, late, incidents = (
+        StoredTable(spark, tmp_path / f"track_{path}").read()
+        for path in ("utilization/windows", "utilization/late_readings", "overloads/incidents")
+    )
+    assert tuples(windows.select("n_readings")) == [(2,)] * 4
+    assert tuples(late) == [broken]
+    assert tuples(incidents) == [("east", "Compute", at(0, 1), at(0, 2), 2, 10)]
+
+
+def test_the_quarantine_holds_the_undated_lines_as_they_came(spark, awkward_dir, tmp_path):
+    stream_clean_feed(spark, awkward_dir, tmp_path)
+    undated = {row[0] for row in tuples(by_sql(awkward_dir, "type_feed_fields")) if not row[1]}
+    lines = [line for line in tuples(read_feed(spark, awkward_dir)) if line[0] in undated]
+    assert lines
+    assert_same_rows(StoredTable(spark, tmp_path / "quarantine").read(), lines)
+
+
+def test_a_replay_refuses_the_output_of_another_input(spark, tmp_path):
+    lines = [(n, at(9), f"2024-1-{n}", "east", "Compute") for n in (1, 3, 2)]
+    folder = write_tables(tmp_path / "in", demand_feed=lines[:2])
+    assert stream_gap_watch(spark, folder, tmp_path / "out").count() == 1
+    write_tables(folder, demand_feed=lines)
+    with pytest.raises(ValueError, match="input has changed"):
+        stream_gap_watch(spark, folder, tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(watch_gaps, "open_gaps"), (serve_latest_features, "latest_features")]
+)
+def test_a_small_batch_writes_only_its_own_series(spark, tmp_path, job, name):
+    for n_series, days in [(5000, [1, 4]), (50, [2])]:
+        places = [(f"r{series}", n) for series in range(n_series) for n in days]
+        lines = [(n, at(9), f"2024-1-{n}", region, "Compute", str(n)) for region, n in places]
+        arrived = deliver(spark, tmp_path / "in", FEED_SCHEMA, lines)
+        job(arrived, tmp_path / "live").awaitTermination()
+    assert rows_written(tmp_path / "live" / name) == 5050
+    job(arrived, tmp_path / "rebuilt").awaitTermination()
+    live, rebuilt = (StoredTable(spark, tmp_path / run / name) for run in ("live", "rebuilt"))
+    assert_same_rows(live.read().drop("recent"), rebuilt.read().drop("recent"))
