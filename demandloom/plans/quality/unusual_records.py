@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.values import fences, implausible_availability
 from demandloom.operators.cleaning import drop_missing
-from demandloom.operators.joins import as_constants, lookup_join
-from demandloom.operators.quantiles import with_quantiles
+from demandloom.operators.joins import as_constants, with_group_values
+from demandloom.operators.quantiles import medians, quantiles
 from demandloom.operators.ranks import with_running_totals
 from demandloom.schema import AVAILABILITY, CAPACITY, COST, DATE, DEMAND, KEYS, MEASURES
 from demandloom.sources.scratch import stage
@@ -19,14 +19,15 @@ from demandloom.sources.tables import read_history
 
 RELATIONS = ("unit_cost", "utilization", "downtime")
 
-# A series with fewer complete records shows too little of what is usual for it.
+# A series with fewer complete records is judged by what is usual for its service.
 MIN_SERIES_RECORDS = 14
 
 # Three independent normal deviations exceed this distance once in 10,000 records.
 UNUSUAL_DISTANCE = 4.59
 
-# Downtime in percent below which differences are mere rounding.
+# Downtime in percent, and dollars or units, below which differences are mere rounding.
 _MIN_DOWNTIME = 0.05
+_MIN_AMOUNT = 0.01
 _MIN_VARIANCE = 1e-6
 _REFITS = 2
 
@@ -76,13 +77,15 @@ class UsualBehaviour:
 def measure_deviations(history: DataFrame) -> DataFrame:
     """The records that pass every single limit, with how far each relation is off, in logarithms.
 
-    Cost per unit of demand, utilization and downtime are compared with the series' medians. The
-    downtime that overload explains, by a slope learned over all series, is taken out.
+    Cost per unit of demand, utilization and downtime are compared with the series' medians, or for
+    a short series with its service's. A zero is always judged, and a day without demand and cost
+    is in order. The downtime that overload explains, by a slope learned over all series, is taken
+    out.
     """
     sizes = (DEMAND, CAPACITY, COST)
-    records = (
+    records = stage(
         drop_missing(history, [*KEYS, *MEASURES])
-        .filter((F.least(*sizes) > 0) & ~implausible_availability(F.col(AVAILABILITY)))
+        .filter((F.least(*sizes) >= 0) & ~implausible_availability(F.col(AVAILABILITY)))
         .select(
             "record_id",
             *KEYS,
@@ -93,16 +96,32 @@ def measure_deviations(history: DataFrame) -> DataFrame:
             F.log(100 + _MIN_DOWNTIME - F.col(AVAILABILITY)).alias("downtime"),
         )
     )
-    known = records.groupBy(*KEYS).count().filter(F.col("count") >= MIN_SERIES_RECORDS)
-    records = lookup_join(records, stage(known), KEYS, "left_semi", reused=True)
-    plausible = with_quantiles(records, [*sizes, *RELATIONS], [0.25, 0.5, 0.75], KEYS)
+    long_series = records.groupBy(*KEYS).count().filter(F.col("count") >= MIN_SERIES_RECORDS)
+    by_series = quantiles(records, [*sizes, *RELATIONS], [0.25, 0.5, 0.75], KEYS)
+    by_service = medians(records, RELATIONS, ["service_type"])
+    by_service = by_service.select("service_type", F.struct(*RELATIONS).alias("of_service"))
+    compared = with_group_values(records, by_series.join(long_series, list(KEYS)), KEYS)
+    compared = with_group_values(compared, by_service, ["service_type"])
     for name in sizes:
         quartiles = F.col(f"{name}_quantiles")
-        plausible = plausible.filter(F.col(name).between(*fences(quartiles[0], quartiles[2])))
-    overload = F.sqrt(F.greatest("utilization", F.lit(0.0)))
-    centred = {name: F.col(name) - F.col(f"{name}_quantiles")[1] for name in RELATIONS}
-    deviations = plausible.withColumns({**centred, "overload": overload})
-    deviations = stage(deviations.select(*records.columns, "overload"))
+        is_inside = F.col(name).between(*fences(quartiles[0], quartiles[2]))
+        compared = compared.filter(is_inside | quartiles.isNull() | (F.least(*sizes) == 0))
+
+    def usual(relation: str) -> Column:
+        return F.coalesce(F.col(f"{relation}_quantiles")[1], f"of_service.{relation}", F.lit(0.0))
+
+    def off_by(amount: str, per: str, relation: str) -> Column:
+        expected = F.col(per) * F.exp(usual(relation))
+        return F.log(F.col(amount) + _MIN_AMOUNT) - F.log(expected + _MIN_AMOUNT)
+
+    is_busy = (F.col(DEMAND) > 0).cast("int")
+    centred = {
+        "unit_cost": off_by(COST, DEMAND, "unit_cost"),
+        "utilization": off_by(DEMAND, CAPACITY, "utilization") * is_busy,
+        "downtime": F.col("downtime") - usual("downtime"),
+        "overload": F.sqrt(F.greatest("utilization", F.lit(0.0))),
+    }
+    deviations = stage(compared.withColumns(centred).select(*records.columns, "overload"))
     slope = F.zeroifnull(F.regr_slope("downtime", "overload")).alias("slope")
     explained = as_constants(deviations.agg(slope))["slope"] * F.col("overload")
     return deviations.withColumn("downtime", F.col("downtime") - explained).drop("overload")

@@ -269,6 +269,19 @@ def test_planted_mismatches_are_ranked_first(spark, any_group_size):
     assert_same_rows(found, [(1, 0, "high_unit_cost"), (2, 1, "low_unit_cost")])
 
 
+def test_zeros_and_short_series_are_judged_too(spark):
+    random = np.random.default_rng(0)
+    demands = random.uniform(90, 110, 312)
+    ordinary = [(units, 150.0, units * random.normal(0.1, 0.001), 99.95) for units in demands]
+    planted = [(150, 150, 0), (0, 150, 15), (100, 0, 10), (0, 150, 0), (100, 150, 19)]
+    measures = [(*sizes, 99.95) for sizes in planted] + ordinary
+    regions = ["east"] * 4 + ["young"] * 13 + ["east"] * 300
+    records = [(n, at(n), regions[n], "Compute", *m) for n, m in enumerate(measures)]
+    found = rank_unusual(frame(spark, HISTORY_SCHEMA, records)).select("record_id", "reason")
+    reasons = {0: "low_unit_cost", 1: "high_unit_cost", 2: "high_utilization", 4: "high_unit_cost"}
+    assert_same_rows(found, reasons.items())
+
+
 def test_unusual_records_are_few_and_ranked_without_holes(spark, any_dir):
     rows = score_unusual_records(spark, any_dir).orderBy("unusual_rank").toPandas()
     assert list(rows.unusual_rank) == list(range(1, len(rows) + 1))
