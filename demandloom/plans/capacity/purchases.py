@@ -7,6 +7,7 @@ programming, as in lot sizing (Wagner and Whitin, 1958).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from demandloom.functions.values import sorted_quantile
+from demandloom.functions.values import clamp, sorted_quantile
 from demandloom.operators.cleaning import drop_missing
 from demandloom.operators.daily import latest_day, latest_per_day, with_geography
 from demandloom.operators.joins import with_group_values
@@ -26,6 +27,9 @@ from demandloom.plans.repair.costs import with_unit_price
 from demandloom.schema import CAPACITY, DAY, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, scratch_scope, stage
 from demandloom.sources.tables import read_directory, read_history, read_rates
+from demandloom.spec import DEFAULT_RULES
+
+RECENT_DAYS = 28
 
 
 @dataclass(frozen=True)
@@ -44,25 +48,35 @@ def plan_purchases(
     today: date,
     terms: PlanningTerms = PlanningTerms(),
 ) -> DataFrame:
-    """One row per active series and week after ``today``: what to hold, and how to get there.
+    """One row per week after ``today`` for every series that ever had demand or capacity.
 
     ``action`` is ``add``, ``release`` or ``hold``. What the regions of a geography release goes to
     those that add the same service in the same week, in proportion, as ``transferred_units``;
     only the rest is ``purchased_units``.
+
+    ``need_basis`` is ``forecast``, ``recent_peak`` for a series too young or irregular for one, or
+    ``no_recent_demand``, which releases all. ``capacity_basis`` is ``reported`` in the last four
+    weeks, ``stale``, or ``unknown``. A plan on any but the first of each ``needs_review``, as its
+    series may be a misspelling of another, and takes no part in transfers.
     """
-    needs = with_unit_price(stage(_weekly_needs(days, today, terms)), rates, F.col("week_start"))
-    schedule = schedule_capacity(needs, _current_capacity(days, today), terms.change_fee)
+    series = stage(_present_state(days, today))
+    needs = stage(_weekly_needs(days, series, today, terms))
+    priced = with_unit_price(needs, rates, F.col("week_start"))
+    schedule = schedule_capacity(priced, series.select(*KEYS, "current_units"), terms.change_fee)
     return _source_additions(stage(with_geography(schedule, directory, "left")))
 
 
 def schedule_capacity(needs: DataFrame, current: DataFrame, change_fee: float) -> DataFrame:
-    """The cheapest ``planned_units`` that cover each week's ``required_units`` at its price."""
-    week = F.struct("week_start", "required_units", "unit_price")
+    """The cheapest ``planned_units`` that cover each week's ``required_units`` at its price.
+
+    A series whose ``current_units`` are unknown is taken to hold what its first week needs.
+    """
+    week = F.struct("week_start", *needs.drop(*KEYS, "week_start", "rate_id").columns)
     series = (
         needs.groupBy(*KEYS)
         .agg(F.sort_array(F.collect_list(week)).alias("weeks"))
         .join(current, list(KEYS), "left")
-        .fillna(0.0, ["current_units"])
+        .withColumn("current_units", F.expr("nvl(current_units, weeks[0].required_units)"))
     )
     plan = _cheapest("weeks.required_units", "weeks.unit_price", "current_units", F.lit(change_fee))
     planned = F.get("plan", "pos")
@@ -95,30 +109,59 @@ def plan_capacity_purchases(
     return save_with_origin(plan, f"{output}/purchase_plans", today)
 
 
-def _weekly_needs(days: DataFrame, today: date, terms: PlanningTerms) -> DataFrame:
+def _present_state(days: DataFrame, today: date) -> DataFrame:
+    """Each series' ``recent_peak`` of demand, its ``current_units``, and what those rest on.
+
+    They are the median of the last three reports, so that one mistyped figure doesn't start a plan.
+    """
+    is_recent, has_capacity = F.datediff(F.lit(today), DAY) < RECENT_DAYS, F.col(CAPACITY) >= 0
+    reports = F.collect_list(F.when(has_capacity, F.struct(DAY, CAPACITY)))
+    latest = F.sort_array(F.slice(F.sort_array(reports, asc=False)[CAPACITY], 1, 3))
+    basis = F.when(F.bool_or(has_capacity & is_recent), "reported")
+    return (
+        days.filter((F.col(DAY) <= today) & (has_capacity | F.isnotnull(DEMAND)))
+        .groupBy(*KEYS)
+        .agg(
+            clamp(F.max(F.when(is_recent, F.col(DEMAND))), 0.0, math.inf).alias("recent_peak"),
+            sorted_quantile(latest, 0.5).alias("current_units"),
+            basis.when(F.size(latest) > 0, "stale").otherwise("unknown").alias("capacity_basis"),
+        )
+    )
+
+
+def _weekly_needs(
+    days: DataFrame, series: DataFrame, today: date, terms: PlanningTerms
+) -> DataFrame:
     demands = drop_missing(days, [DEMAND]).select(*KEYS, DAY, DEMAND)
     bounds = {"need": terms.service_level}
     forecasts = forecast_demand(demands, today, 7 * terms.n_weeks, bounds, min_days=7)
-    into_week = (F.datediff("forecast_day", F.lit(today)) - 1) % 7
-    weeks = forecasts.groupBy(*KEYS, F.date_sub("forecast_day", into_week).alias("week_start"))
-    return weeks.agg(F.max("need").alias("required_units"))
-
-
-def _current_capacity(days: DataFrame, today: date) -> DataFrame:
-    """The median of the last three reports, so that one mistyped figure doesn't start the plan."""
-    reported = days.filter((F.col(CAPACITY) >= 0) & F.datediff(F.lit(today), DAY).between(0, 27))
-    newest_first = F.sort_array(F.collect_list(F.struct(DAY, CAPACITY)), asc=False)[CAPACITY]
-    latest = F.sort_array(F.slice(newest_first, 1, 3))
-    return reported.groupBy(*KEYS).agg(sorted_quantile(latest, 0.5).alias("current_units"))
+    week = F.floor((F.datediff("forecast_day", F.lit(today)) - 1) / 7).alias("week")
+    forecasts = forecasts.groupBy(*KEYS, week).agg(F.max("need").alias("need"))
+
+    # Without a forecast, a series keeps its capacity if that lies within the usual headroom.
+    peak = F.col("recent_peak")
+    ample = peak * DEFAULT_RULES.capacity_ratio
+    by_peak = F.when(peak.isNotNull(), clamp(F.coalesce("current_units", ample), peak, ample))
+    basis = F.when(F.isnotnull("need"), "forecast").when(peak.isNotNull(), "recent_peak")
+    weeks = series.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(terms.n_weeks - 1))))
+    return weeks.join(forecasts, [*KEYS, "week"], "left").select(
+        *KEYS,
+        F.date_add(F.lit(today), 7 * F.col("week") + 1).alias("week_start"),
+        F.coalesce("need", by_peak, F.lit(0.0)).alias("required_units"),
+        basis.otherwise("no_recent_demand").alias("need_basis"),
+        "capacity_basis",
+        (F.isnull("need") | (F.col("capacity_basis") != "reported")).alias("needs_review"),
+    )
 
 
 def _source_additions(schedule: DataFrame) -> DataFrame:
     pool = ["geography", "service_type", "week_start"]
+    is_sure = ~F.col("needs_review")
     added = F.greatest("change_units", F.lit(0.0))
     released = F.greatest(-F.col("change_units"), F.lit(0.0))
     covered = F.least(F.try_divide(F.sum(released), F.sum(added)), F.lit(1.0))
-    shares = schedule.groupBy(*pool).agg(covered.alias("covered"))
-    transferred = added * F.zeroifnull("covered")
+    shares = schedule.filter(is_sure).groupBy(*pool).agg(covered.alias("covered"))
+    transferred = added * F.zeroifnull(F.when(is_sure, F.col("covered")))
     return (
         with_group_values(schedule, shares, pool)
         .withColumns({"transferred_units": transferred, "purchased_units": added - transferred})

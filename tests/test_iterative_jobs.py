@@ -13,7 +13,16 @@ from demandloom.plans.patterns.level_shifts import demand_level_shifts, find_lev
 from demandloom.plans.quality.trimming import trim_outliers_until_stable
 from demandloom.schema import KEYS
 from demandloom.sources.store import StoredTable
-from tests.support import assert_same_rows, by_sql, daily_frame, day, demand_by_day, frame
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_sql,
+    daily_frame,
+    day,
+    demand_by_day,
+    frame,
+    write_tables,
+)
 
 
 def trim(values):
@@ -133,7 +142,7 @@ def test_capacity_schedule_is_the_cheapest_of_all(spark):
         for n, week in np.ndindex(needs.shape)
     ]
     keys = "region string, service_type string"
-    known = [(f"{n:02d}", "Compute", units) for n, units in enumerate(current) if units]
+    known = [(f"{n:02d}", "Compute", units) for n, units in enumerate(current)]
     plans = schedule_capacity(
         frame(spark, f"{keys}, week_start date, required_units double, unit_price double", weeks),
         frame(spark, f"{keys}, current_units double", known),
@@ -154,7 +163,36 @@ def test_purchase_plan_covers_needs_and_moves_only_released_capacity(spark, any_
     assert (plan.planned_units >= plan.required_units).all()
     added, released = plan.change_units.clip(lower=0), (-plan.change_units).clip(lower=0)
     np.testing.assert_allclose(plan.transferred_units + plan.purchased_units, added)
+    days = by_sql(any_dir, "series_days").to_pandas()
+    known = days[days.demand_units.notna() | (days.capacity_allocated >= 0)]
+    assert set(zip(plan.region, plan.service_type)) == set(zip(known.region, known.service_type))
+    added, released = added * ~plan.needs_review, released * ~plan.needs_review
     pool = [plan.geography, plan.service_type, plan.week_start]
     movable = np.minimum(added.groupby(pool).sum(), released.groupby(pool).sum())
     np.testing.assert_allclose(plan.transferred_units.groupby(pool).sum(), movable)
     assert (plan.transferred_units[plan.geography.isna()] == 0).all()
+
+
+def test_young_silent_and_unmeasured_series_get_a_plan_and_its_basis(spark, tmp_path):
+    reports = {
+        "young": [(n, 100.0, 90.0) for n in (98, 99)],
+        "fitting": [(99, 100.0, 110.0)],
+        "silent": [(n, 100.0 if n < 30 else None, 5000.0) for n in range(100)],
+        "closed": [(n, 100.0, 5000.0) for n in range(30)],
+        "unmeasured": [(n, 100.0, None) for n in range(100)],
+    }
+    rows = [(at(n), name, "Compute", *sizes) for name in reports for n, *sizes in reports[name]]
+    folder = write_tables(tmp_path, demand_history=[(n, *row) for n, row in enumerate(rows)])
+    plan = plan_capacity_purchases(spark, folder)
+    assert plan.filter("needs_review").count() == 13 * len(reports)
+    first_week = plan.filter(plan.week_start == day(100))
+    assert_same_rows(
+        first_week.select("region", "need_basis", "capacity_basis", "change_units"),
+        [
+            ("young", "recent_peak", "reported", 10),
+            ("fitting", "recent_peak", "reported", 0),
+            ("silent", "no_recent_demand", "reported", -5000),
+            ("closed", "no_recent_demand", "stale", -5000),
+            ("unmeasured", "forecast", "unknown", 0),
+        ],
+    )
