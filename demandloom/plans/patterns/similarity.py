@@ -2,27 +2,35 @@
 
 A series' pattern is the sign of its week-on-week change on every day, packed into bits. Patterns
 are hashed by the side of random hyperplanes on which they lie (Charikar, 2002). Only patterns that
-agree on a whole band of planes are compared, exactly, inside the join. So no false pair is
-returned, and enough bands are used to make missing a true one rare.
+agree on a whole band of planes are compared, exactly, by one matrix product per bucket. So no false
+pair is returned, and enough bands are used to make missing a true one rare. Products are cheap
+beside shuffles, so buckets are large and bands few.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.operators.daily import daily_demand, days_earlier
+from demandloom.operators.joins import lookup_join
 from demandloom.schema import DAY, DEMAND, KEYS
 from demandloom.sources.scratch import stage
+from demandloom.sources.sizes import most_rows
 from demandloom.sources.tables import read_history
 
 # Bands get longer as series get more, so that a bucket holds about this many unrelated patterns.
-_PATTERNS_PER_BUCKET = 16
-_MIN_BAND_BITS = 8
+_PATTERNS_PER_BUCKET = 1_500
+_MIN_BAND_BITS = 3
+# One shuffle holds each series this many times, whatever the number of bands.
+_BANDS_PER_PASS = 32
+
+_ENDS = [f"{key}_{side}" for side in "ab" for key in KEYS]
 
 
 def find_similar_series(
@@ -41,34 +49,52 @@ def find_similar_series(
         miss_chance: The chance to miss a pair right at the threshold; it falls quickly above it.
         tile_size: Fuller buckets are compared in tiles of this many patterns, by separate tasks.
     """
-    series, n_words = _move_patterns(days, min_moves)
-    # Series that move exactly alike are hashed as one. Patterns are small but costly to hash, so
-    # the number of tasks is fixed instead of following their size.
-    n_tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    patterns = series.select("pattern").repartition(n_tasks, "pattern").distinct()
-    band_bits = max(_MIN_BAND_BITS, (series.count() // _PATTERNS_PER_BUCKET).bit_length())
+    series, n_days = _move_patterns(days, min_moves)
+    band_bits = max(_MIN_BAND_BITS, (most_rows(series) // _PATTERNS_PER_BUCKET).bit_length())
     band_agrees = (1 - math.acos(threshold) / math.pi) ** band_bits
     n_bands = math.ceil(math.log(miss_chance) / math.log1p(-band_agrees))
-    hashed = stage(patterns.withColumn("buckets", _buckets(n_words, n_bands, band_bits)))
-
-    similarity = _cosine(n_words)
-    is_match = (F.col("a") < F.col("b")) & (similarity >= threshold)
-    matches = _join_within_buckets(hashed, is_match, tile_size).distinct()
-    matches = matches.union(patterns.select("pattern", "pattern"))
-    first, second = (
-        series.select(F.col("pattern").alias(side), F.struct(*KEYS).alias(f"series_{side}"))
-        for side in "ab"
-    )
-    ends = {"a": F.least("series_a", "series_b"), "b": F.greatest("series_a", "series_b")}
-    return (
-        matches.join(first, "a")
-        .join(second, "b")
-        .filter((F.col("a") != F.col("b")) | (F.col("series_a") < F.col("series_b")))
-        .select(
-            *[end[key].alias(f"{key}_{side}") for side, end in ends.items() for key in KEYS],
-            similarity.alias("similarity"),
+
+    def signs_of(moved: pd.Series, rose: pd.Series) -> np.ndarray:
+        has_moved, has_risen = (
+            np.unpackbits(np.stack(words).view(np.uint8), axis=1) for words in (moved, rose)
         )
-    )
+        return 2 * has_risen.astype(np.float32) - has_moved
+
+    def buckets_in(band: int, signs: np.ndarray) -> np.ndarray:
+        # Whole-numbered planes make the products exact, so every task finds the same buckets.
+        planes = np.random.default_rng(band).standard_normal((n_days, band_bits), np.float32)
+        return (signs @ np.rint(256 * planes) > 0) @ (1 << np.arange(band_bits)) | band << band_bits
+
+    def match_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        bucket, first, second = key
+        tile = tile.sort_values(list(KEYS))
+        signs, n_moves = signs_of(tile["moved"], tile["rose"]), tile["n_moves"].to_numpy()
+        left, right = (np.flatnonzero(tile["part"] == part) for part in (first, second))
+        cosines = signs[left] @ signs[right].T / np.sqrt(np.outer(n_moves[left], n_moves[right]))
+        is_match = cosines >= threshold
+        rows, columns = np.nonzero(np.triu(is_match, 1) if first == second else is_match)
+        pairs, cosines = np.sort([left[rows], right[columns]], axis=0), cosines[rows, columns]
+        # A pair belongs to the first band that it shares, so no later step has to remove repeats.
+        for band in range(bucket >> band_bits):
+            if len(cosines):
+                is_new = np.not_equal(*buckets_in(band, signs)[pairs])
+                pairs, cosines = pairs[:, is_new], cosines[is_new]
+        names = np.hstack(tile[list(KEYS)].to_numpy()[pairs])
+        return pd.DataFrame(names, columns=_ENDS).assign(similarity=cosines)
+
+    def match_in(bands: range) -> DataFrame:
+        @F.pandas_udf("array<long>")
+        def buckets(moved: pd.Series, rose: pd.Series) -> pd.Series:
+            signs = signs_of(moved, rose)
+            return pd.Series(list(np.stack([buckets_in(band, signs) for band in bands], axis=1)))
+
+        tiles = _in_tiles(stage(series.withColumn("buckets", buckets("moved", "rose"))), tile_size)
+        columns = ", ".join([*[f"{name} string" for name in _ENDS], "similarity double"])
+        return stage(tiles.groupBy("bucket", "first", "second").applyInPandas(match_tile, columns))
+
+    starts = range(0, n_bands, _BANDS_PER_PASS)
+    passes = [match_in(range(n_bands)[start : start + _BANDS_PER_PASS]) for start in starts]
+    return reduce(DataFrame.union, passes)
 
 
 def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +103,7 @@ def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _move_patterns(days: DataFrame, min_moves: int) -> tuple[DataFrame, int]:
-    """Each series' ``pattern``: one bit per day on whether it ``moved``, and one if it ``rose``."""
+    """Each series' bits for the days on which it ``moved`` and ``rose``, and how many each has."""
     bit = F.expr(f"shiftleft(1L, unix_date({DAY}) & 63)")
     words = stage(
         days.withColumn("change", F.col(DEMAND) - days_earlier(DEMAND, 7))
@@ -94,53 +120,24 @@ def _move_patterns(days: DataFrame, min_moves: int) -> tuple[DataFrame, int]:
         words.groupBy(*KEYS)
         .agg(F.sum(F.bit_count("moved")).alias("n_moves"), by_number.alias("by_number"))
         .filter(F.col("n_moves") >= min_moves)
-        .select(*KEYS, F.struct("n_moves", *bits).alias("pattern"))
+        .select(*KEYS, "n_moves", *bits)
     )
-    return stage(series), len(numbers)
+    return stage(series), 64 * len(numbers)
 
 
-def _buckets(n_words: int, n_bands: int, band_bits: int) -> Column:
-    """The pattern's bucket in each band. The band's number seeds its planes in every task."""
+def _in_tiles(hashed: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each bucket into parts, and send a series to every pair of parts that includes its own.
 
-    @F.pandas_udf("array<long>")
-    def buckets(moved: pd.Series, rose: pd.Series) -> pd.Series:
-        has_moved, has_risen = (
-            np.unpackbits(np.stack(words).view(np.uint8), axis=1).astype(np.float32)
-            for words in (moved, rose)
-        )
-        signs = 2 * has_risen - has_moved
-        found = np.empty((len(signs), n_bands), np.int64)
-        for band in range(n_bands):
-            shape = (n_words * 64, band_bits)
-            planes = np.random.default_rng(band).standard_normal(shape, np.float32)
-            found[:, band] = (signs @ planes > 0) @ (1 << np.arange(band_bits)) | band << band_bits
-        return pd.Series(list(found))
-
-    return buckets("pattern.moved", "pattern.rose")
-
-
-def _join_within_buckets(hashed: DataFrame, is_match: Column, tile_size: int) -> DataFrame:
-    """The matching patterns ``a`` and ``b`` that share a bucket, once for each such bucket."""
-    entries = hashed.select("pattern", F.explode("buckets").alias("bucket"))
-    n_tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("n_tiles")
-    crowded = stage(entries.groupBy("bucket").agg(n_tiles).filter("n_tiles > 1"))
-    entries = entries.join(crowded, "bucket", "left").fillna(1, ["n_tiles"])
-    own = F.pmod(F.hash("pattern"), "n_tiles")
-    every = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    left = entries.select("bucket", own.alias("row"), every.alias("column"), F.expr("pattern AS a"))
-    right = entries.select(
-        "bucket", every.alias("row"), own.alias("column"), F.expr("pattern AS b")
+    Series are dealt by their keys, so even those with one and the same pattern are spread out.
+    """
+    entries = hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    n_parts = F.ceil(F.count("*") / tile_size).cast("int").alias("n_parts")
+    crowded = stage(entries.groupBy("bucket").agg(n_parts).filter("n_parts > 1"))
+    return (
+        lookup_join(entries, crowded, ["bucket"])
+        .fillna(1, ["n_parts"])
+        .withColumn("part", F.pmod(F.hash(*KEYS), "n_parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
+        .drop("n_parts", "other")
     )
-    # Spark's size estimate ignores the explosion into bands, and could choose to broadcast.
-    pairs = left.join(right.hint("merge"), ["bucket", "row", "column"])
-    return pairs.filter(is_match).select("a", "b")
-
-
-def _cosine(n_words: int) -> Column:
-    """Days on which both move count 1, less 2 where they move in opposite directions."""
-    terms = []
-    for word in range(n_words):
-        both = f"a.moved[{word}] & b.moved[{word}]"
-        opposed = f"{both} & (a.rose[{word}] ^ b.rose[{word}])"
-        terms.append(f"(bit_count({both}) - 2 * bit_count({opposed}))")
-    return F.expr(f"({' + '.join(terms)}) / sqrt(a.n_moves * b.n_moves)")
