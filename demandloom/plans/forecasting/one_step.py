@@ -22,7 +22,7 @@ from demandloom.sources.tables import read_feed
 from demandloom.spec import FEED_SERIES
 
 _HINTS = ("previous", "second_previous", "same_day")
-_LEVEL_ROWS = 7
+LEVEL_ROWS = 7
 
 # An earlier row counts as at most this share above or below the recent level.
 _MAX_DEVIATION = 0.25
@@ -97,7 +97,7 @@ def _with_estimates(rows: DataFrame, factors: DataFrame) -> DataFrame:
 
     def earlier(window: WindowSpec) -> dict:
         is_restated = F.lag(DATE).over(window) == F.col(DATE)
-        recent = F.collect_list(adjusted).over(window.rowsBetween(-_LEVEL_ROWS, -1))
+        recent = F.collect_list(adjusted).over(window.rowsBetween(-LEVEL_ROWS, -1))
         return {
             "recent": F.sort_array(recent),
             "previous": F.lag(adjusted).over(window),
@@ -108,7 +108,7 @@ def _with_estimates(rows: DataFrame, factors: DataFrame) -> DataFrame:
     base = F.col("base")
     lowest, highest = base * (1 - _MAX_DEVIATION), base * (1 + _MAX_DEVIATION)
     return (
-        with_series_window(rows.drop("factors"), FEED_SERIES, _LEVEL_ROWS, earlier)
+        with_series_window(rows.drop("factors"), FEED_SERIES, LEVEL_ROWS, earlier)
         .withColumn("base", sorted_quantile(F.col("recent"), 0.5) * F.col("factor"))
         .withColumns(
             {name: clamp(F.col(name) * F.col("factor"), lowest, highest) for name in _HINTS}
