@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from demandloom.llm.exact_copies import SAME_BUT_FOR_LAYOUT, drop_copies
 from demandloom.llm.mixing import STANDARD_RECIPE, mix_documents
 from demandloom.llm.near_copies import drop_near_copies
-from demandloom.llm.packing import packing_layout
+from demandloom.llm.packing import cut_pieces, place_pieces
 from demandloom.llm.quality import drop_low_quality, fit_quality_model
 from demandloom.llm.tables import read_documents, read_labels
 from demandloom.llm.training import is_held_out
-from demandloom.sources.scratch import stage
+from demandloom.sources.scratch import output_folder, scratch_scope
 
 # Repeating documents would undo the deduplication, so the weights are met by leaving some out.
 RECIPE = replace(STANDARD_RECIPE, size=0.75, max_epochs=1)
@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_layout(docs)
+    """The token ids of every piece of every document, and its place in a sequence of 2,048."""
+    return place_pieces(cut_pieces(docs))
 
 
 STAGES = [
@@ -60,9 +60,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to all documents, writing each one's result as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to all documents, writing each one's result as Parquet for the next.
+
+    The results go into the new folder ``output``, or else last until the application ends.
+    """
+    docs, folder = read_documents(spark, sf_dir), output_folder(spark, output, "corpus")
+    for name, apply_stage in STAGES:
+        with scratch_scope():
+            apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
