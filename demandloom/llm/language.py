@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import ranges, runs, scramble, starts_run, sum_runs
 from demandloom.llm.tables import read_documents
-from demandloom.llm.training import (
-    SampleBound,
-    SparseRow,
-    draw_sample,
-    fit_hinge,
-    is_held_out,
-    split_rows,
-)
+from demandloom.llm.training import SampleBound, SparseRow, draw_sample, fit_hinge, is_held_out
 from demandloom.llm.words import chunks, ngram_hashes, split_words
 
 TRAINING_SAMPLE = SampleBound(documents=10_000, text_bytes=2 * 2**20)
@@ -120,7 +113,8 @@ def fit_language_model(
     Allow ``bound`` a quarter of a megabyte or more per language.
     """
     labels = documents.selectExpr("doc_id", "lang AS label")
-    return _fit(*draw_sample(documents, labels, bound, balanced=True), cost)
+    sample = draw_sample(documents, labels, bound, balanced=True).toArrow().sort_by("doc_id")
+    return _fit(sample["text"].combine_chunks(), sample["label"].to_pylist(), cost)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -170,7 +164,9 @@ def _passages(texts: pa.Array) -> Iterator[tuple[int, SparseRow]]:
     firsts, counts = runs(pairs)
     owners, distinct = np.divmod(pairs[firsts], 1 << _FEATURE_BITS)
     values = counts / np.sqrt(np.bincount(passage, sizes)[owners])
-    return zip(rows[opens].tolist(), split_rows(owners, distinct, values, opens.sum()))
+    cuts = np.searchsorted(owners, np.arange(1, opens.sum()))
+    parts = np.split(distinct.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts)
+    return zip(rows[opens].tolist(), zip(*parts))
 
 
 def _ngram_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,15 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.llm.arrays import scramble, starts_run
+from demandloom.llm.arrays import as_lists, scramble, starts_run
 from demandloom.llm.tables import read_documents, read_labels
-from demandloom.llm.training import (
-    SampleBound,
-    draw_sample,
-    fit_hinge,
-    is_held_out,
-    split_rows,
-)
+from demandloom.llm.training import SampleBound, draw_sample, fit_hinge, is_held_out
 from demandloom.llm.words import chunks, hash_strings, ngram_hashes, split_words
 
 TRAINING_SAMPLE = SampleBound(documents=20_000, text_bytes=24 * 2**20)
@@ -72,9 +66,16 @@ def fit_quality_model(
     Labels other than 0 and 1 are ignored. With only one class every text gets that class, and
     without any labels every text scores 0.5.
     """
+
+    @F.arrow_udf("array<int>")
+    def features_of(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_feature_lists(texts[part]) for part in chunks(texts, 2**20)])
+
     known = labels.filter(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
-    texts, qualities = draw_sample(documents, known, bound)
-    return _fit(texts, np.array(qualities, bool), cost)
+    sample = draw_sample(documents, known, bound).select("doc_id", "label", features_of("text"))
+    doc_ids, classes, features = sample.toArrow().columns
+    order = np.argsort(doc_ids).tolist()
+    return _fit([features[row].values.to_numpy() for row in order], np.array(classes)[order], cost)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -96,23 +97,18 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def _fit(texts: pa.Array, is_good: np.ndarray, cost: float) -> QualityModel:
+def _fit(feature_sets: list[np.ndarray], classes: np.ndarray, cost: float) -> QualityModel:
     n_features = 1 << _FEATURE_BITS
-    parts = [(part, *_indicators(texts[part])) for part in chunks(texts, 2**20)]
-    counts = np.zeros((2, n_features))
-    for part, rows, features in parts:
-        np.add.at(counts, (is_good[part].astype(int)[rows], features), 1)
-    ratios = _log_count_ratios(counts)
-
-    # The bias is the weight of one more feature, which is 1 in every text.
-    examples = [
-        (np.append(row_features, np.int32(n_features)), np.append(values, np.float32(1)))
-        for part, rows, features in parts
-        for row_features, values in split_rows(
-            rows, features, _scaled(rows, features, ratios), part.stop - part.start
-        )
-    ]
-    signs = np.where(is_good, 1, -1).astype(np.float32)[:, None]
+    counts = np.zeros((2, n_features), np.float32)
+    for features, quality in zip(feature_sets, classes):
+        counts[int(quality), features] += 1
+    ratios, examples = _log_count_ratios(counts), []
+    for features in feature_sets:
+        values = _scaled(np.zeros_like(features), features, ratios)
+        # The bias is the weight of one more feature, which is 1 in every text.
+        features, values = np.append(features, n_features), np.append(values, 1)
+        examples.append((features.astype(np.int32), values.astype(np.float32)))
+    signs = np.where(classes, 1, -1).astype(np.float32)[:, None]
     weights = fit_hinge(examples, signs, n_features + 1, cost, max_epochs=20)[:, 0]
     return QualityModel(ratios, weights[:-1], float(weights[-1]))
 
@@ -133,6 +129,11 @@ def _scaled(rows: np.ndarray, features: np.ndarray, ratios: np.ndarray) -> np.nd
     return values / np.maximum(lengths, 1e-12)[rows]
 
 
+def _feature_lists(texts: pa.Array) -> pa.ListArray:
+    rows, features = _indicators(texts)
+    return as_lists(features, np.bincount(rows, minlength=len(texts)))
+
+
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a feature that it has, sorted.
 

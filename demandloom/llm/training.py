@@ -35,8 +35,8 @@ def is_held_out() -> Column:
 
 def draw_sample(
     documents: DataFrame, labels: DataFrame, bound: SampleBound, balanced: bool = False
-) -> tuple[pa.Array, list]:
-    """The texts and labels of a repeatable random sample of the labelled documents.
+) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of a repeatable random sample of the labelled documents.
 
     ``labels`` has the columns ``doc_id`` and ``label``. Rows with a null in either, or a null text,
     aren't drawn, and an id with several labels or texts counts once, with the least of them. A
@@ -62,9 +62,7 @@ def draw_sample(
         fits.append(size <= room)
         room -= size if fits[-1] else 0
     fitting = sizes.select(["doc_id", "label"]).filter(pa.array(fits, pa.bool_()))
-    sample = texts_of(fitting).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    sample = sample.toArrow().sort_by("doc_id")
-    return sample["text"].combine_chunks(), sample["label"].to_pylist()
+    return texts_of(fitting).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def fit_hinge(
@@ -109,12 +107,3 @@ def fit_hinge(
         if largest_move < tolerance:
             break
     return weights
-
-
-def split_rows(
-    rows: np.ndarray, features: np.ndarray, values: np.ndarray, n_rows: int
-) -> list[SparseRow]:
-    """The entries of a sparse matrix, sorted by row, as one pair of arrays per row."""
-    cuts = np.searchsorted(rows, np.arange(1, n_rows))
-    parts = np.split(features.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts)
-    return list(zip(*parts))[:n_rows]

@@ -45,9 +45,9 @@ def test_the_solver_reaches_the_least_objective():
 def test_a_sample_keeps_to_its_bound_with_whole_texts_and_rare_labels(spark):
     texts = documents(spark, ["x" * 500, None, *["ten letter"] * 200])
     labels = texts.selectExpr("doc_id", "if(doc_id < 5, 'rare', 'usual') AS label")
-    drawn, names = draw_sample(texts, labels, SampleBound(30, 205), balanced=True)
-    assert drawn.to_pylist() == ["ten letter"] * 20 and names.count("rare") >= 2
-    assert len(draw_sample(texts, labels, SampleBound(7, 10**6))[1]) <= 7
+    _, names, drawn = zip(*tuples(draw_sample(texts, labels, SampleBound(30, 205), balanced=True)))
+    assert drawn == ("ten letter",) * 20 and names.count("rare") >= 2
+    assert draw_sample(texts, labels, SampleBound(7, 10**6)).count() <= 7
 
 
 def test_quality_on_held_out_documents(spark, data_dir):
