@@ -23,6 +23,7 @@ from demandloom.llm.words import chunks, hash_strings, ngram_hashes, split_words
 TRAINING_SAMPLE = SampleBound(documents=20_000, text_bytes=24 * 2**20)
 ACCEPTED_FROM = 0.5
 
+_CHUNK_BYTES = 2**20
 _FEATURE_BITS = 20
 _WORD_NGRAMS = 2
 _SHAPE_NGRAMS = 4
@@ -46,7 +47,8 @@ class QualityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            margins = np.concatenate([self.margins(texts[part]) for part in chunks(texts)])
+            parts = chunks(texts, _CHUNK_BYTES)
+            margins = np.concatenate([self.margins(texts[part]) for part in parts])
             return pa.array(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margins))
 
         return quality(text)
@@ -69,7 +71,8 @@ def fit_quality_model(
 
     @F.arrow_udf("array<int>")
     def features_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_feature_lists(texts[part]) for part in chunks(texts, 2**20)])
+        parts = chunks(texts, _CHUNK_BYTES)
+        return pa.concat_arrays([_feature_lists(texts[part]) for part in parts])
 
     known = labels.filter(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
     sample = draw_sample(documents, known, bound).select("doc_id", "label", features_of("text"))

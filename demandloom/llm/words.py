@@ -46,7 +46,9 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of ``texts`` that hold about ``chunk_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     starts, lengths = runs((np.cumsum(sizes) - sizes) // chunk_bytes)
-    return map(slice, starts.tolist(), (starts + lengths).tolist())
+    yield from map(slice, starts.tolist(), (starts + lengths).tolist())
+    # Workers outlive their tasks, and would otherwise keep what the chunks have used.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
