@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.operators.joins import lookup_join
 from demandloom.operators.skew import task_rows
 from demandloom.sources.scratch import stage
-from demandloom.sources.sizes import most_rows
+from demandloom.sources.sizes import bounded_by, most_bytes, most_rows
 
 Method = Callable[[DataFrame], DataFrame]
 
@@ -28,8 +28,9 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Method, large: Me
         return large(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     oversized = stage(sizes.filter(F.col("_size") > limit))
-    if not most_rows(oversized):
+    if not most_bytes(oversized):
         return small(rows)
     marked, fits = lookup_join(rows, oversized, keys, reused=True), F.isnull("_size")
     in_memory = small(marked.filter(fits).drop("_size"))
-    return in_memory.unionByName(large(stage(marked.filter(~fits).drop("_size"))))
+    others = bounded_by(rows, stage(marked.filter(~fits).drop("_size")))
+    return in_memory.unionByName(large(others))

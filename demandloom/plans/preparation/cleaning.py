@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.concurrency import run_together
@@ -38,7 +38,7 @@ from demandloom.sources.csv_files import CsvTable, first_lines, read_feed_csv
 from demandloom.sources.folders import Folder
 from demandloom.sources.replay import replay_feed_as_csv
 from demandloom.sources.scratch import output_folder, scratch_scope, stage
-from demandloom.sources.sizes import adds_no_rows, bounded_by
+from demandloom.sources.sizes import adds_no_rows, bounded_by, totals
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_feed, read_history
 from demandloom.spec import DEFAULT_RULES, FEED_SERIES, GUESSED_LAYOUT, CleaningRules
@@ -149,16 +149,12 @@ def clean_csv(
     Logs a warning if any lines are dropped for their date, as the layout may be the wrong one.
     """
     raw = read_feed_csv(spark, raw_folder).drop("received_at")
-    sizes = Observation()
-    observed = _counted_lines(raw, rules).observe(
-        sizes,
-        F.expr(f"nvl(sum({_N_LINES}), 0) AS raw"),
-        F.expr(f"nvl(sum(if({DATE} IS NULL, {_N_LINES}, 0)), 0) AS undated"),
-    )
     counted, lines = run_together(
-        spark, lambda: stage(observed), lambda: first_lines(spark, raw_folder)
+        spark, lambda: stage(_counted_lines(raw, rules)), lambda: first_lines(spark, raw_folder)
+    )
+    raw_rows, undated_rows = totals(
+        counted, f"nvl(sum({_N_LINES}), 0)", f"nvl(sum(if({DATE} IS NULL, {_N_LINES}, 0)), 0)"
     )
-    raw_rows, undated_rows = sizes.get["raw"], sizes.get["undated"]
     cleaned = _repaired(counted, rules)
     columns = cleaned.drop("line_id").columns
     counts = cleaned.agg(F.count("*"), *[F.count(quoted(name)) for name in columns])

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.sources.folders import Folder
-from demandloom.sources.sizes import measure_while
+from demandloom.sources.sizes import stored_in
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,8 +26,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space, and read them back, by default in their session.
 
-    They last until the enclosing ``scratch_scope`` ends, or else until the application does. Their
-    size is known from then on.
+    They last until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
     spark = spark or rows.sparkSession
     if scope := _scope.get():
@@ -35,12 +34,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         path = f"{folder}/rows"
     else:
         path = _scratch_path(spark, "stage")
-
-    def store(measured: DataFrame) -> DataFrame:
-        measured.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    return measure_while(rows, store)
+    rows.write.parquet(path)
+    return stored_in(Folder(spark, path).size(), spark.read.schema(rows.schema).parquet(path))
 
 
 @contextmanager

@@ -1,19 +1,23 @@
-"""Bounds on the size of DataFrames, remembered so that operators needn't count them again."""
+"""Bounds on the size of DataFrames, remembered so that operators needn't count them again.
+
+An ``Observation`` could count rows while they are written. But in Spark 4.1 it leaves the session
+unserializable, after which freshly fitted MLlib models fail in it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from demandloom.functions.parsing import quoted
 
 _VALUE_BYTES = 8
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 class _Size(NamedTuple):
@@ -22,19 +26,33 @@ class _Size(NamedTuple):
 
 
 _known: WeakKeyDictionary[DataFrame, _Size] = WeakKeyDictionary()
+_small: WeakSet[DataFrame] = WeakSet()
+
+
+def totals(rows: DataFrame, *aggregates: str) -> Row:
+    """SQL aggregates over all rows. A small stored table needs no shuffle for them."""
+    return (rows.coalesce(1) if rows in _small else rows).selectExpr(*aggregates).first()
+
+
+def stored_in(n_bytes: int, rows: DataFrame) -> DataFrame:
+    """Note the size of the files that ``rows`` are read from, and return them."""
+    if n_bytes <= _SMALL_FILE_BYTES:
+        _small.add(rows)
+    return rows
 
 
 def most_rows(rows: DataFrame) -> int:
     """At least the number of rows: a bound that is already known, or else their count."""
     if rows not in _known:
-        _known[rows] = _Size(rows.count())
+        _known[rows] = _Size(*totals(rows, "count(*)"))
     return _known[rows].n_rows
 
 
 def most_bytes(rows: DataFrame) -> int:
     """About the memory that all values take, uncompressed."""
     if rows not in _known or _known[rows].n_bytes is None:
-        _known[rows] = _Size(*rows.agg(*_measures(rows)).first())
+        row_bytes = " + ".join(_bytes_of(quoted(one.name), one.dataType) for one in rows.schema)
+        _known[rows] = _Size(*totals(rows, "count(*)", f"coalesce(sum({row_bytes}), 0)"))
     return _known[rows].n_bytes
 
 
@@ -55,19 +73,6 @@ def adds_no_rows(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return bounded
 
 
-def measure_while(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Call ``store``, which writes the rows and reads them back, and note their size on the way."""
-    observation = Observation()
-    stored = store(rows.observe(observation, *_measures(rows)))
-    _known[stored] = _Size(**observation.get)
-    return stored
-
-
-def _measures(rows: DataFrame) -> list[Column]:
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
-    return [F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]
-
-
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL: the size of one value."""
     if isinstance(data_type, (StringType, BinaryType)):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandloom.concurrency import run_together
+from demandloom.operators.cleaning import drop_missing
 from demandloom.schema import FEED_SCHEMA, FIELDS
 from demandloom.sources.csv_files import (
     CsvTable,
@@ -103,13 +104,14 @@ def test_appended_parts_stay_few_and_commits_are_not_listed(spark, tmp_path, mon
     assert_same_rows(table.read(), [(batch,) for batch in range(200) if batch % 4])
 
 
-def test_a_staged_table_knows_its_size_without_another_job(spark):
+def test_a_table_is_measured_once_and_bounds_those_derived_from_it(spark):
     rows = spark.range(10).selectExpr("id", "struct(repeat('x', 1000), array(id, id)) AS nested")
-    staged, empty = stage(rows), stage(rows.groupBy("id").count().filter("count > 1"))
+    staged = stage(rows)
     with spark_jobs(spark) as jobs:
-        assert (most_rows(staged), most_rows(empty), most_bytes(empty)) == (10, 0, 0)
         assert 10_000 < most_bytes(staged) < 11_000
-    assert not jobs and most_bytes(rows) == most_bytes(staged)
+        assert most_rows(staged) == most_rows(drop_missing(staged, ["id"])) == 10
+    assert len(jobs) <= 1
+    assert (most_bytes(rows), most_bytes(rows.limit(0))) == (most_bytes(staged), 0)
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
