@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.sources.scratch import stage
@@ -25,6 +25,11 @@ def count_blocks(spark: SparkSession, total: int | None, per_block: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil((total or 0) / per_block))
 
 
+def by_block(rows: DataFrame, block: str, *further_keys: str) -> GroupedData:
+    """Group by a block's number. Dealing blocks to tasks in turn is more even than hashing them."""
+    return rows.repartitionById(_n_tasks(rows.sparkSession), block).groupBy(block, *further_keys)
+
+
 def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     """Join a stored table of one or two id columns; a short one spares ``rows`` the shuffle."""
     side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
@@ -98,12 +103,16 @@ def with_offsets(
     return placed.withColumn("before", F.col("before") + earlier_rows).drop(_SLICE)
 
 
-def _so_far(keys: Sequence[str], order: Sequence[str]):
+def _n_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _slice_of(spark: SparkSession, hashed: Column) -> Column:
     """Enough leading bits of a 64-bit hash to give each shuffle partition a slice."""
-    n_slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SLICES)
+    n_slices = max(_n_tasks(spark), _MIN_SLICES)
     return F.shiftright(hashed, 64 - (n_slices - 1).bit_length())

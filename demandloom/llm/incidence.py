@@ -29,7 +29,7 @@ from demandloom.llm.arrays import (
     starts_run,
     unpack_cells,
 )
-from demandloom.llm.grouping import count_blocks, with_group_totals
+from demandloom.llm.grouping import by_block, count_blocks, with_group_totals
 from demandloom.llm.words import chunks, ngram_hashes, split_words
 from demandloom.sources.scratch import stage
 
@@ -95,8 +95,9 @@ def build_incidence(
 
     row_block = F.shiftright(F.col("spread") * n_blocks, 32).cast("int")
     members = sets.filter("doc_id = representative").withColumn("block", row_block)
-    shared = documents.mapInArrow(to_columns, _CELLS).groupBy("block").applyInArrow(to_rows, _CELLS)
-    rows = shared.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(assemble, _ROWS)
+    column_blocks = by_block(documents.mapInArrow(to_columns, _CELLS), "block")
+    row_blocks = by_block(column_blocks.applyInArrow(to_rows, _CELLS), "block")
+    rows = row_blocks.cogroup(by_block(members, "block")).applyInArrow(assemble, _ROWS)
     return Incidence(sets, stage(rows))
 
 
