@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.llm.arrays import (
@@ -30,7 +30,7 @@ from demandloom.llm.arrays import (
     sum_runs,
     unpack_cells,
 )
-from demandloom.llm.grouping import count_blocks, one_row_per_id
+from demandloom.llm.grouping import by_block, count_blocks, one_row_per_id
 from demandloom.llm.tables import read_documents
 from demandloom.llm.words import Words, ngram_hashes, split_words
 
@@ -59,7 +59,7 @@ def count_ngrams(
         table = ngrams.select(["n", "block"])[:1].append_column("n_blocks", [np.int32([n_blocks])])
         return table.append_column("cell", cell)
 
-    return _explode(shards, order, n_blocks).groupBy("n", "block").applyInArrow(count, _COUNTS)
+    return by_block(_explode(shards, order, n_blocks), "block", "n").applyInArrow(count, _COUNTS)
 
 
 def score_documents(
@@ -84,7 +84,7 @@ def score_documents(
     """
     shards, n_shards = _shard(documents, shard_bytes)
     if counts is None:
-        blocks = _explode(shards, order, n_shards).groupBy("n", "block")
+        blocks = by_block(_explode(shards, order, n_shards), "block", "n")
         joined = blocks.applyInArrow(_join_own_counts, _NGRAMS)
     else:
         n_blocks = counts.agg(F.max("n_blocks")).first()[0] or n_shards
@@ -99,7 +99,7 @@ def score_documents(
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         return _sum_per_document(texts, found, order, leave_own_out)
 
-    scores = shards.groupBy("shard").cogroup(joined.groupBy("shard")).applyInArrow(score, _SCORES)
+    scores = shards.cogroup(by_block(joined, "shard")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
@@ -108,7 +108,7 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_documents(spark, data_dir))
 
 
-def _shard(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+def _shard(documents: DataFrame, shard_bytes: int) -> tuple[GroupedData, int]:
     """The documents as compressed Arrow ``texts``, dealt to each ``shard`` by their ids."""
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     n_bytes = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0]
@@ -129,7 +129,7 @@ def _shard(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
             texts = [compress(batch.take(rows)) for rows in np.split(order, starts[1:])]
             yield pa.record_batch({"shard": shards[order[starts]], "texts": texts})
 
-    return documents.mapInArrow(deal, "shard int, texts binary"), n_shards
+    return by_block(documents.mapInArrow(deal, "shard int, texts binary"), "shard"), n_shards
 
 
 def _words(shard: pa.Table) -> tuple[pa.ChunkedArray, Words]:
@@ -146,7 +146,7 @@ def _ngrams(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield n, places + 1 >= n, hashes[places + 1 >= n]
 
 
-def _explode(shards: DataFrame, order: int, n_blocks: int) -> DataFrame:
+def _explode(shards: GroupedData, order: int, n_blocks: int) -> DataFrame:
     """Each shard's distinct n-grams in order of their hashes, with their counts in the shard."""
 
     def explode(shard: pa.Table) -> pa.Table:
@@ -159,7 +159,7 @@ def _explode(shards: DataFrame, order: int, n_blocks: int) -> DataFrame:
             tables.append(pa.table(cells | {"cell": pack_cells([keys, counts], lengths)}))
         return pa.concat_tables(tables)
 
-    return shards.groupBy("shard").applyInArrow(explode, _NGRAMS)
+    return shards.applyInArrow(explode, _NGRAMS)
 
 
 def _unpack(cells: pa.Table, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
