@@ -115,7 +115,8 @@ def _shard(documents: DataFrame, shard_bytes: int) -> tuple[GroupedData, int]:
     n_shards = count_blocks(documents.sparkSession, n_bytes, shard_bytes)
 
     def compress(rows: pa.RecordBatch) -> bytes:
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write(rows)
         return sink.getvalue().to_pybytes()
