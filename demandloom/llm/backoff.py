@@ -219,10 +219,13 @@ def _per_occurrence(
     hashes: np.ndarray, totals: np.ndarray, rows: np.ndarray, leave_own_out: bool
 ) -> np.ndarray:
     """Spread the totals of the distinct n-grams over their occurrences in the texts ``rows``."""
-    order = np.argsort(hashes, kind="stable")
-    in_order = totals[np.cumsum(starts_run(hashes[order])) - 1]
+    order = np.argsort(hashes)
+    ranks = np.cumsum(starts_run(hashes[order])) - 1
+    in_order = totals[ranks]
     if leave_own_out:
-        _, own = runs(hashes[order], rows[order])
+        # Putting equal n-grams in text order afterwards is much faster than one stable sort.
+        order = np.sort(ranks << 32 | order) & 0xFFFFFFFF
+        _, own = runs(ranks, rows[order])
         in_order -= np.repeat(own, own)
     counts = np.empty_like(in_order)
     counts[order] = in_order
