@@ -20,7 +20,6 @@ from demandloom.llm.grouping import with_offsets
 from demandloom.llm.packing_plan import Pattern, plan_packing
 from demandloom.llm.tables import read_documents
 from demandloom.llm.token_ids import ID_TYPE, Encoder
-from demandloom.llm.words import chunks
 from demandloom.sources.scratch import stage
 
 SEQUENCE_TOKENS = 2048
@@ -60,9 +59,10 @@ def cut_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(definition)
         for batch in batches:
-            for part in chunks(batch["text"]):
-                encoded = encoder.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], [ids + ending for ids in encoded], capacity)
+            doc_ids = batch["doc_id"]
+            for encoded in encoder.encode(batch["text"]):
+                yield _pieces(doc_ids, [ids + ending for ids in encoded], capacity)
+                doc_ids = doc_ids[len(encoded) :]
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

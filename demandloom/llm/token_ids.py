@@ -1,19 +1,31 @@
-"""Encode texts with a ``tokenizers`` vocabulary, encoding each distinct word only once."""
+"""Encode texts with a ``tokenizers`` vocabulary.
+
+For byte-level BPE, each distinct word is encoded only once, and by ``tiktoken``. That gives the
+same ids many times faster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
+
+from demandloom.llm.words import chunks
 
 ID_TYPE = np.dtype("<u4")
 
+# How byte-level BPE splits a text before merging, and the bytes that it spells as themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 # The first bytes, in UTF-8, of characters that can't be white space.
 _STARTS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
-_MOST_REMEMBERED = 750_000
+# The text within which a repeated word is encoded only once.
+_SHARED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 20_000
 
 
@@ -25,71 +37,105 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         """Load the tokenizer from the content of its JSON file."""
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._words_stand_alone = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text. A null text has none."""
-        texts = texts.fill_null("")
-        if not self._words_stand_alone:
-            return [ids.tobytes() for ids in self._ids(texts.to_pylist())]
-        if len(self._known) > _MOST_REMEMBERED:
-            self._known.clear()
-        words = _split(texts)
-        openings = pc.list_slice(words, 0, 1).flatten().to_pylist()
-        self._known.update(zip(openings, [ids.tobytes() for ids in self._ids(openings)]))
-
-        distinct = words.flatten().dictionary_encode()
-        vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        new = np.flatnonzero(np.equal(found, None))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            found[places] = self._learn(vocabulary[places].tolist())
-        ids = pa.array(found, pa.binary()).take(distinct.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """Encode words in a row, sparing a call each, and find their ends by counting bytes."""
-        lines = ["".join(words[start : start + 200]) for start in range(0, len(words), 200)]
-        ids = np.concatenate(self._ids(lines))
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        n_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        data, cuts = ids.tobytes(), (n_ids * ID_TYPE.itemsize).tolist()
-        found = [data[start:end] for start, end in zip([0, *cuts], cuts)]
-        self._known.update(zip(words, found))
-        return found
-
-    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        self._merger = None
+        if ranks := _byte_level_ranks(json.loads(definition)):
+            self._merger = tiktoken.Encoding(
+                "byte_level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks)))
+        else:
+            self._tokenizer = Tokenizer.from_str(definition)
+            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The ids of each text, a megabyte of texts at a time. A null text has none."""
+        for shared in chunks(texts, _SHARED_BYTES):
+            parts = [texts[shared][part].fill_null("") for part in chunks(texts[shared], 2**20)]
+            if self._merger:
+                yield from self._encode_by_word([_split(part) for part in parts])
+            else:
+                yield from map(self._encode_whole, parts)
+
+    def _encode_whole(self, texts: pa.Array) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_by_word(self, parts: list[pa.ListArray]) -> Iterator[list[bytes]]:
+        words = pa.chunked_array([part.values for part in parts]).dictionary_encode()
+        codes = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
+        distinct = words.chunk(0).dictionary if len(words) else words
+        starts = range(0, len(distinct), _WORDS_PER_CALL)
+        ids = [self._encode_words(distinct.slice(start, _WORDS_PER_CALL)) for start in starts]
+        ids = pa.chunked_array(ids, pa.binary()).combine_chunks()
+        for part in parts:
+            own, codes = codes[: len(part.values)].combine_chunks(), codes[len(part.values) :]
+            by_text = pa.ListArray.from_arrays(part.offsets, ids.take(own))
+            yield pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode words in lines, sparing a call each, and find their ends by counting bytes."""
+        data, bounds = _joined(words)
+        # A text's first word may not start at a break, and then has to start a line.
+        opens_line = ~_breaks(data, bounds)[bounds] | (bounds == 0)
+        lines = _cut(data, bounds[opens_line]).cast(pa.string()).to_pylist()
+        encode = self._merger.encode_ordinary
+        ids = np.concatenate([np.array(encode(line), ID_TYPE) for line in lines])
+        n_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return _cut(ids, n_ids * ID_TYPE.itemsize)
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if this is plain byte-level BPE with ids in order of merging."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
+        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and all(token["special"] for token in definition["added_tokens"])
+    )
+    if not is_plain:
+        return None
+    stand_ins = dict(enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES), start=256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, [*_PRINTABLE_BYTES, *stand_ins]), *merged]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return {token.translate(stand_ins).encode("latin-1"): n for token, n in zip(tokens, ids)}
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
-    """Cut texts before each space that precedes a visible character.
-
-    Byte-level vocabularies never merge across such a place, so the parts can be encoded apart.
-    """
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
-    is_cut[bounds - 1] = False
+    """Each text as the list of its words, each with the space before it."""
+    data, bounds = _joined(texts)
+    is_cut = _breaks(data, bounds)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+    firsts = np.searchsorted(cuts, bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(firsts, _cut(data, cuts))
+
+
+def _breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each offset is at a space that precedes a visible character of the same text.
+
+    Byte-level vocabularies never merge across such a place, so the sides can be encoded apart.
+    """
+    is_break = np.zeros(len(data) + 1, bool)
+    is_break[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE.take(data[1:])
+    is_break[bounds - 1] = False
+    return is_break
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts, and the offsets of their starts and of the last one's end."""
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
