@@ -54,6 +54,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONGEST_TITLE = 1_000
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -67,7 +68,7 @@ class Box:
         parent: The box around it; None for the page itself.
         is_furniture: Whether it is labelled as such, or lies in a box that is.
         n_chars: The length of all text in it.
-        has_title: Whether it holds an ``h1``.
+        has_title: Whether it holds an ``h1``, or a lesser heading that opens the page's title.
         has_blocks: Whether it holds other blocks, and not just text.
     """
 
@@ -100,6 +101,8 @@ def split_lines(page: str) -> tuple[list[Line], list[Box]]:
             reader.close(markup["tag"].lower())
         elif markup["tag"]:
             reader.open(markup["tag"].lower(), markup["attributes"])
+        elif (markup["raw"] or "").lower() == "title" and len(markup[0]) <= _LONGEST_TITLE:
+            reader.page_title = " ".join(_decode(markup[0]).split())
     reader.add_text(page[position:])
     reader.end_line()
     _settle_furniture(reader.boxes)
@@ -135,13 +138,13 @@ class _Reader:
     """Follows the open elements, forgiving unclosed and stray tags, and gathers the lines."""
 
     def __init__(self) -> None:
-        self.boxes, self.lines = [Box("body")], []
+        self.boxes, self.lines, self.page_title = [Box("body")], [], ""
         self._stack, self._depths = [_Element("body", self.boxes[0])], defaultdict(list)
         self._pieces, self._n_links, self._link_chars = [], 0, 0
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_unread:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+            text = _decode(text)
             self._pieces.append(text)
             if self._depths["a"] and (n_chars := len(text.strip())):
                 self._n_links += 1
@@ -149,7 +152,8 @@ class _Reader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            box, is_title = self._stack[-1].box, self._block().tag == "h1"
+            box, tag = self._stack[-1].box, self._block().tag
+            is_title = tag == "h1" or tag in ("h2", "h3") and f">{text}" in self.page_title
             box.n_chars += len(text)
             box.has_title |= is_title
             self.lines.append(Line(text, box, is_title, self._n_links, self._link_chars))
@@ -193,6 +197,10 @@ class _Reader:
             self._depths[self._stack.pop().tag].pop()
 
 
+def _decode(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+
+
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """An element's class, whether it is labelled as furniture, and whether it is hidden."""
     if not attributes:

@@ -25,6 +25,7 @@ SURGE_CHARS = 80
 
 # Text counts this many times more in an ``article`` or ``main``, and again beside the title.
 _PROMINENCE = 5
+_MENU_LINKS = 3
 
 
 class _Region(NamedTuple):
@@ -115,9 +116,15 @@ def _lay_out(
 ) -> list[tuple[Line, _Region] | None]:
     """Each line with its region, and a window of blank lines wherever the region changes.
 
-    A title counts as part of what follows it, and a line that is a row of links is a menu.
+    A title counts as part of what follows it, and several links in a row are a menu.
     """
-    lines = [line for line in lines if line.n_links < 3 or not _is_links(line)]
+    stretches = [(is_links, list(run)) for is_links, run in groupby(lines, _is_links)]
+    lines = [
+        line
+        for is_links, run in stretches
+        if not is_links or sum(line.n_links for line in run) < _MENU_LINKS
+        for line in run
+    ]
     column = []
     for line, following in zip(lines, [*lines[1:], *lines[-1:]]):
         region = regions[line.box]
@@ -130,10 +137,12 @@ def _lay_out(
 
 
 def _is_links(line: Line) -> bool:
-    return line.link_chars + 3 * line.n_links >= 0.8 * len(line.text) if line.n_links else False
+    """Whether a line that isn't a title holds little but links and a separator for each."""
+    linked = line.link_chars + len(" | ") * line.n_links
+    return linked >= 0.8 * len(line.text) and not line.is_title
 
 
 def _weight(line: Line, region: _Region, is_titled: bool) -> int:
-    if _is_links(line) and not (region.in_article or line.is_title):
+    if _is_links(line) and not region.in_article:
         return 0
     return len(line.text) * _PROMINENCE ** (region.is_marked + is_titled)

@@ -36,6 +36,9 @@ LAYOUTS = {
     "sections": f"""<div>{TITLE}<section><p>{FIRST}<p>Short.</section><section><p>{SECOND}
         <p>End.</section></div><div><ul>{MENU}</ul></div>""",
     "title_apart": f"<div class=top>{TITLE}</div><div class=text>{PARAGRAPHS}</div><div>Bye</div>",
+    "lesser_heading": f"""<title>A title - Site</title><div class=a><h2>A title</h2>{PARAGRAPHS}
+        </div><div class=b><h2>Site</h2>{f"<p>{NOISE}" * 5}</div>""",
+    "links_in_article": f"<article>{TITLE}<p>{LINK_ROW}{PARAGRAPHS}<ul>{MENU}</ul></article>",
     "table": f"""<table><tr><td colspan=2>Welcome to the site<tr><td><ul>{MENU}</ul><td>{STORY}
         <td><p>{NOISE}<tr><td>All rights reserved</table>""",
     "form_around_all": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{NOISE}</footer></form>",
