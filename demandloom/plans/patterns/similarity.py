@@ -77,7 +77,8 @@ def find_similar_series(
         # A pair belongs to the first band that it shares, so no later step has to remove repeats.
         for band in range(bucket >> band_bits):
             if len(cosines):
-                is_new = np.not_equal(*buckets_in(band, signs)[pairs])
+                matched, ends = np.unique(pairs, return_inverse=True)
+                is_new = np.not_equal(*buckets_in(band, signs[matched])[ends].reshape(2, -1))
                 pairs, cosines = pairs[:, is_new], cosines[is_new]
         names = np.hstack(tile[list(KEYS)].to_numpy()[pairs])
         return pd.DataFrame(names, columns=_ENDS).assign(similarity=cosines)
