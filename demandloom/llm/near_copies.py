@@ -6,8 +6,8 @@ one pair of blocks, a tile. Bounds derived from the set sizes rule out nearly al
 beforehand, and never a true link.
 
 Pairs don't leave their tile: it returns each row's number of links and a spanning forest. Equal
-sets are multiplied only once. Counting the links within a group of n different near copies still
-takes n squared steps, which are spread over tiles.
+sets are multiplied only once. A crowd of near copies is first connected through a few tiles per
+block, after which the other tiles within it can't change any component.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ def find_near_copies(
     documents: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
+    count_links: bool = True,
     block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """For each integer ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
@@ -47,11 +48,18 @@ def find_near_copies(
     of their union in common. A component is named after the smallest id that its links reach. A
     text that is null or has no words links with nothing. Rows without an id are left out, and rows
     that repeat an id count as one document. ``block_entries`` only sets the memory of a task.
+
+    Counting the links among n different near copies takes n squared steps, spread over tiles.
+    Without ``count_links`` that column is left out, and the components take about n steps.
     """
     documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
     sets, rows = build_incidence(documents, width, percent, block_entries)
-    found = stage(_multiply_tiles(_with_blocks(rows, block_entries), percent))
-    roots = smallest_reachable(found.select("doc_id", "root"))
+    rows, known = _with_blocks(rows.withColumn("crowd", F.lit("")), block_entries), None
+    if not count_links and not rows.filter("n_parts > 1").isEmpty():
+        rows, known = _connect_crowds(rows, percent, block_entries)
+    found = stage(_multiply_tiles(rows, _visits(rows, percent), percent))
+    links = found.select("doc_id", "root")
+    roots = smallest_reachable(links if known is None else links.union(known))
 
     # Links and roots reach the copies as totals of their group, which may be too large to join.
     facts = found.selectExpr("doc_id AS representative", "root", "n_links").unionByName(
@@ -65,9 +73,9 @@ def find_near_copies(
         minima={"component_id": F.col("root")},
         sums={"n_unequal": F.col("n_links")},
     )
-    return totals.filter("doc_id IS NOT NULL").selectExpr(
-        "doc_id", "size AS n_shingles", "component_id", "n_unequal + copies - 1 AS n_links"
-    )
+    n_links = ["n_unequal + copies - 1 AS n_links"] if count_links else []
+    per_document = totals.filter("doc_id IS NOT NULL")
+    return per_document.selectExpr("doc_id", "size AS n_shingles", "component_id", *n_links)
 
 
 def drop_near_copies(
@@ -75,14 +83,14 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row, with its columns unchanged, for the smallest id of each component."""
     documents = one_row_per_id(documents, "doc_id")
-    components = find_near_copies(documents, width, percent)
+    components = find_near_copies(documents, width, percent, count_links=False)
     dropped = stage(components.filter("doc_id != component_id").select("doc_id"))
     return join_ids(documents, dropped, "doc_id", "left_anti")
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies, and the number of documents that it links with."""
-    return find_near_copies(read_documents(spark, data_dir))
+    """Every document's number of distinct shingles, and its group of near copies."""
+    return find_near_copies(read_documents(spark, data_dir), count_links=False)
 
 
 def count_overlaps(left: list[bytes], right: list[bytes]) -> np.ndarray:
@@ -123,18 +131,51 @@ def _in_steps(columns: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
     return [columns[start : start + length] for start, length in zip(starts, lengths)]
 
 
+def _entries(block_entries: int) -> Column:
+    return F.least(F.greatest("size", F.lit(_LEAST_ROW_ENTRIES)), F.lit(block_entries))
+
+
 def _with_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
-    """Rows with the same home form a ``block``, or are dealt into as many as they need."""
-    entries = F.least(F.greatest("size", F.lit(_LEAST_ROW_ENTRIES)), F.lit(block_entries))
-    rows = with_group_totals(rows, ["home"], "doc_id", sums={"n_entries": entries})
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_entries") / block_entries))
-    return stage(rows.withColumn("block", F.xxhash64("home", part)).drop("home", "n_entries"))
+    """Rows with the same home form a ``block``, or are dealt into ``n_parts`` of them."""
+    rows = with_group_totals(rows, ["home"], "doc_id", sums={"n_entries": _entries(block_entries)})
+    return stage(
+        rows.withColumn("n_parts", F.ceil(F.col("n_entries") / block_entries))
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_parts"))
+        .withColumn("block", F.xxhash64("home", "part"))
+        .drop("n_entries")
+    )
+
+
+def _connect_crowds(
+    rows: DataFrame, percent: int, block_entries: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows in new blocks, and the links found along a binary tree of each home's parts.
+
+    Rows that these links connect into more than a block's worth become a ``crowd``, which gets
+    blocks of its own. For all other rows that name stays empty.
+    """
+    adjacent = F.expr("array_distinct(array(part, (part - 1) DIV 2, 2 * part + 1, 2 * part + 2))")
+    crowded = rows.filter("n_parts > 1")
+    visits = crowded.withColumn("part", F.explode(adjacent)).filter("part < n_parts")
+    visits = visits.select("doc_id", F.xxhash64("home", "part").alias("visited"))
+    roots = smallest_reachable(_multiply_tiles(crowded, visits, percent).select("doc_id", "root"))
+
+    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+    sized = with_group_totals(rooted, ["root"], "doc_id", sums={"load": _entries(block_entries)})
+    in_crowd = F.col("load") > block_entries
+    moved = {
+        "crowd": F.when(in_crowd, F.col("root").cast("string")).otherwise(""),
+        "home": F.when(in_crowd, F.xxhash64("root")).otherwise(F.col("home")),
+    }
+    return _with_blocks(sized.withColumns(moved).drop("root", "load"), block_entries), roots
 
 
 def _visits(rows: DataFrame, percent: int) -> DataFrame:
     """Each ``doc_id`` with every block, its own included, that may hold a partner for it.
 
-    That takes a row of a size near enough, with one of the same columns in its prefix.
+    That takes a row of a size near enough, with one of the same columns in its prefix, that
+    isn't in the same crowd.
     """
 
     def is_near_in_size(smallest: str, largest: str) -> Column:
@@ -142,12 +183,17 @@ def _visits(rows: DataFrame, percent: int) -> DataFrame:
             100 * F.col("other.largest") >= percent * F.col(smallest)
         )
 
-    entries = rows.select("doc_id", "size", "block", F.explode("prefix").alias("column"))
-    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-    pattern = stage(entries.groupBy("column", "block").agg(F.count("*").alias("n_rows"), *sizes))
-    others = pattern.select("column", F.struct("block", "smallest", "largest").alias("other"))
+    entries = rows.select("doc_id", "size", "block", "crowd", F.explode("prefix").alias("column"))
+    totals = map(F.expr, ["count(*) AS n_rows", "min(size) AS smallest", "max(size) AS largest"])
+    pattern = stage(entries.groupBy("column", "crowd", "block").agg(*totals))
+    others = pattern.selectExpr(
+        "column", "crowd AS other_crowd", "struct(block, smallest, largest) AS other"
+    )
+    # Crowds are paired before their blocks are, so the pairs within a crowd are never formed.
     meetings = (
-        pattern.join(others, "column")
+        pattern.join(others.drop("other").distinct(), "column")
+        .filter("crowd = '' OR crowd != other_crowd")
+        .join(others, ["column", "other_crowd"])
         .filter("block != other.block OR n_rows > 1")
         .filter(is_near_in_size("smallest", "largest"))
         .select("column", "block", "other")
@@ -158,7 +204,7 @@ def _visits(rows: DataFrame, percent: int) -> DataFrame:
     return visits.selectExpr("doc_id", "other.block AS visited").distinct()
 
 
-def _multiply_tiles(rows: DataFrame, percent: int) -> DataFrame:
+def _multiply_tiles(rows: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked ``doc_id``: its ``n_links`` and the smallest id that it reaches there."""
 
     def multiply(tile: pa.Table) -> pa.Table:
@@ -177,7 +223,8 @@ def _multiply_tiles(rows: DataFrame, percent: int) -> DataFrame:
         return pa.table({name: values[n_links > 0] for name, values in found.items()})
 
     tile = {"first": F.least("block", "visited"), "second": F.greatest("block", "visited")}
-    placed = rows.drop("prefix").join(_visits(rows, percent), "doc_id").withColumns(tile)
+    rows = rows.select("doc_id", "size", "copies", "block", "columns")
+    placed = rows.join(visits, "doc_id").withColumns(tile)
     return placed.groupBy(*tile).applyInArrow(multiply, "doc_id long, root long, n_links long")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandloom.llm import grouping
+from demandloom.llm import grouping, near_copies
 from demandloom.llm.arrays import pack_cells
 from demandloom.llm.exact_copies import (
     SAME_BUT_FOR_LAYOUT,
@@ -65,8 +65,10 @@ def test_a_link_at_exactly_the_threshold_and_a_chain_of_links(spark):
     assert_same_rows(found, [(0, 125, 0, 1), (1, 100, 0, 2), (2, 80, 0, 1), (3, 63, 3, 0)])
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
-def test_small_blocks_lose_no_link(spark, width, percent):
+@pytest.mark.parametrize(
+    ("width", "percent", "count_links"), [(5, 80, True), (2, 55, True), (5, 85, False)]
+)
+def test_small_blocks_lose_no_link(spark, width, percent, count_links):
     chance, texts = random.Random(0), [words(n, 70) for n in range(6)]
     for n in range(200):
         text = list(chance.choice([texts[0], chance.choice(texts)]))
@@ -79,8 +81,26 @@ def test_small_blocks_lose_no_link(spark, width, percent):
     is_link = np.array([[100 * len(a & b) >= percent * len(a | b) for a in sets] for b in sets])
     reached = np.linalg.matrix_power(is_link, 256)
     expected = zip(range(len(sets)), map(len, sets), reached.argmax(1), is_link.sum(1) - 1)
-    found = find_near_copies(documents(spark, map(" ".join, texts)), width, percent, 12_000)
-    assert_same_rows(found, expected)
+    rows = documents(spark, map(" ".join, texts))
+    found = find_near_copies(rows, width, percent, count_links, block_entries=12_000)
+    assert_same_rows(found, [row[: 3 + count_links] for row in expected])
+
+
+def test_a_crowd_of_near_copies_takes_a_few_tiles_per_row(spark, monkeypatch):
+    multiply, n_visits = near_copies._multiply_tiles, []
+
+    def counting(rows, visits, percent):
+        n_visits.append(visits.count())
+        return multiply(rows, visits, percent)
+
+    monkeypatch.setattr(near_copies, "_multiply_tiles", counting)
+    text = [f"w{n}" for n in range(104)]
+    # Of the whole crowd, only the text without an addition is near enough to the short one.
+    texts = [text[:84], *[[*text, f"x{n}"] for n in range(2000)], text, text[:60]]
+    rows = documents(spark, map(" ".join, texts))
+    found = find_near_copies(rows, count_links=False, block_entries=40_000)
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 2002), (2002, 1)])
+    assert sum(n_visits) < 6 * len(texts)
 
 
 def test_the_product_of_blocks_with_sparse_and_dense_columns():
