@@ -28,8 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BLOCK_ENTRIES = 2**20
 
-# A row counts as at least this many entries, which bounds a tile's table of overlaps too.
-_LEAST_ROW_ENTRIES = 2**10
+# About the most rows in a block, however short they are. It bounds a tile's table of overlaps.
+_BLOCK_ROWS = 256
 # A column that adds to more than this share of a tile's pairs is multiplied as a dense vector.
 _DENSE_SHARE = 1 / 256
 _STEP_VALUES = 2**21
@@ -132,7 +132,7 @@ def _in_steps(columns: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
 
 
 def _entries(block_entries: int) -> Column:
-    return F.least(F.greatest("size", F.lit(_LEAST_ROW_ENTRIES)), F.lit(block_entries))
+    return F.least(F.greatest("size", F.lit(block_entries // _BLOCK_ROWS)), F.lit(block_entries))
 
 
 def _with_blocks(rows: DataFrame, block_entries: int) -> DataFrame:

@@ -82,7 +82,7 @@ def test_small_blocks_lose_no_link(spark, width, percent, count_links):
     reached = np.linalg.matrix_power(is_link, 256)
     expected = zip(range(len(sets)), map(len, sets), reached.argmax(1), is_link.sum(1) - 1)
     rows = documents(spark, map(" ".join, texts))
-    found = find_near_copies(rows, width, percent, count_links, block_entries=12_000)
+    found = find_near_copies(rows, width, percent, count_links, block_entries=800)
     assert_same_rows(found, [row[: 3 + count_links] for row in expected])
 
 
@@ -98,7 +98,7 @@ def test_a_crowd_of_near_copies_takes_a_few_tiles_per_row(spark, monkeypatch):
     # Of the whole crowd, only the text without an addition is near enough to the short one.
     texts = [text[:84], *[[*text, f"x{n}"] for n in range(2000)], text, text[:60]]
     rows = documents(spark, map(" ".join, texts))
-    found = find_near_copies(rows, count_links=False, block_entries=40_000)
+    found = find_near_copies(rows, count_links=False, block_entries=4_000)
     assert_same_rows(found.groupBy("component_id").count(), [(0, 2002), (2002, 1)])
     assert sum(n_visits) < 6 * len(texts)
 
