@@ -16,16 +16,15 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     logarithm of the longest chain, and each is stored, so a lost executor repeats only one.
     """
     first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second))
-    edges = _store(edges)
+    edges = stage(_distinct(links.select(F.greatest(first, second), F.least(first, second))))
     while not _are_stars(edges):
-        edges = _store(_small_star(_store(_large_star(edges))))
+        edges = stage(_distinct(_small_star(_distinct(_large_star(edges)))))
     return edges.withColumnRenamed("other", "root")
 
 
-def _store(edges: DataFrame) -> DataFrame:
+def _distinct(edges: DataFrame) -> DataFrame:
     """Distinct edges, each from a ``node`` to a smaller ``other``."""
-    return stage(edges.toDF("node", "other").filter("node != other").distinct())
+    return edges.toDF("node", "other").filter("node != other").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
