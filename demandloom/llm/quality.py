@@ -74,11 +74,21 @@ def fit_quality_model(
         parts = chunks(texts, _CHUNK_BYTES)
         return pa.concat_arrays([_feature_lists(texts[part]) for part in parts])
 
+    def fit(sample: pa.Table) -> pa.Table:
+        doc_ids, classes, features = sample.columns
+        order = np.argsort(doc_ids).tolist()
+        feature_sets = [features[row].values.to_numpy() for row in order]
+        ratios, weights, bias = _fit(feature_sets, np.array(classes)[order], cost)
+        return pa.table({"ratios": [ratios.tobytes()], "weights": [weights.tobytes()], "b": [bias]})
+
     known = labels.filter(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
-    sample = draw_sample(documents, known, bound).select("doc_id", "label", features_of("text"))
-    doc_ids, classes, features = sample.toArrow().columns
-    order = np.argsort(doc_ids).tolist()
-    return _fit([features[row].values.to_numpy() for row in order], np.array(classes)[order], cost)
+    sample = draw_sample(documents, known, bound).withColumn("text", features_of("text"))
+    # The solver is sequential, and the sample's bound lets one task hold it.
+    fitted = sample.groupBy().applyInArrow(fit, "ratios binary, weights binary, b double").collect()
+    if not fitted:
+        return _fit([], np.zeros(0), cost)
+    *vectors, bias = fitted[0]
+    return QualityModel(*[np.frombuffer(vector, np.float32) for vector in vectors], bias)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -17,7 +17,7 @@ SparseRow = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled data that a classifier is fitted on, which the Spark driver must hold.
+    """The most labelled data that a classifier is fitted on, which one process must hold.
 
     Attributes:
         documents: How many documents are drawn.
