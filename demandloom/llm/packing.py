@@ -42,7 +42,7 @@ def cut_pieces(
 
     Args:
         documents: Rows with an integer ``doc_id`` and a ``text``.
-        tokenizer_path: A ``tokenizers`` JSON file, which only the Spark driver reads. By default
+        tokenizer_path: A ``tokenizers`` JSON file, which executors need not have. By default
             it is ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names.
         capacity: The tokens in a sequence.
         end_id: The token that ends every document.
