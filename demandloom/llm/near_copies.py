@@ -149,7 +149,7 @@ def _with_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
 def _connect_crowds(
     rows: DataFrame, percent: int, block_entries: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows in new blocks, and the links found along a binary tree of each home's parts.
+    """The rows again, and the links found along a binary tree of each crowded home's parts.
 
     Rows that these links connect into more than a block's worth become a ``crowd``, which gets
     blocks of its own. For all other rows that name stays empty.
@@ -160,7 +160,7 @@ def _connect_crowds(
     visits = visits.select("doc_id", F.xxhash64("home", "part").alias("visited"))
     roots = smallest_reachable(_multiply_tiles(crowded, visits, percent).select("doc_id", "root"))
 
-    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = crowded.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
     sized = with_group_totals(rooted, ["root"], "doc_id", sums={"load": _entries(block_entries)})
     in_crowd = F.col("load") > block_entries
@@ -168,7 +168,8 @@ def _connect_crowds(
         "crowd": F.when(in_crowd, F.col("root").cast("string")).otherwise(""),
         "home": F.when(in_crowd, F.xxhash64("root")).otherwise(F.col("home")),
     }
-    return _with_blocks(sized.withColumns(moved).drop("root", "load"), block_entries), roots
+    regrouped = _with_blocks(sized.withColumns(moved).drop("root", "load"), block_entries)
+    return regrouped.unionByName(rows.filter("n_parts = 1")), roots
 
 
 def _visits(rows: DataFrame, percent: int) -> DataFrame:
