@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +34,16 @@ _SHAPES = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"\pN+": "0"}
 _SMOOTHING = 40.0
 # A text on the SVM's margin scores 0.95 or 0.05.
 _STEEPNESS = 3.0
+_RATIO_STEP, _WEIGHT_STEP = 2**-4, 2**-10
 
 
 class QualityModel(NamedTuple):
-    """The log-count ``ratios`` and SVM ``weights`` of all hashed n-grams: 8 MB in all."""
+    """The log-count ratios and SVM weights of all hashed n-grams, and the SVM's ``bias``.
 
-    ratios: np.ndarray
-    weights: np.ndarray
+    The two ``tables`` are compressed fixed-point numbers, so tasks get well under a megabyte.
+    """
+
+    tables: bytes
     bias: float
 
     def score(self, text: str | Column = "text") -> Column:
@@ -47,17 +51,20 @@ class QualityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            parts = chunks(texts, _CHUNK_BYTES)
-            margins = np.concatenate([self.margins(texts[part]) for part in parts])
-            return pa.array(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margins))
+            return pa.array(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * self.margins(texts)))
 
         return quality(text)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The SVM's decision value for each text, positive for good ones."""
-        rows, features = _indicators(texts)
-        terms = _scaled(rows, features, self.ratios) * self.weights[features]
-        return np.bincount(rows, terms, len(texts)) + self.bias
+        steps = np.frombuffer(zstandard.decompress(self.tables), np.int16).reshape(2, -1)
+        ratios, weights = steps * np.float32([[_RATIO_STEP], [_WEIGHT_STEP]])
+        margins = np.full(len(texts), self.bias)
+        for part in chunks(texts, _CHUNK_BYTES):
+            rows, features = _indicators(texts[part])
+            terms = _scaled(rows, features, ratios) * weights[features]
+            margins[part] += np.bincount(rows, terms, part.stop - part.start)
+        return margins
 
 
 def fit_quality_model(
@@ -78,17 +85,13 @@ def fit_quality_model(
         doc_ids, classes, features = sample.columns
         order = np.argsort(doc_ids).tolist()
         feature_sets = [features[row].values.to_numpy() for row in order]
-        ratios, weights, bias = _fit(feature_sets, np.array(classes)[order], cost)
-        return pa.table({"ratios": [ratios.tobytes()], "weights": [weights.tobytes()], "b": [bias]})
+        return pa.Table.from_pylist([_fit(feature_sets, np.array(classes)[order], cost)._asdict()])
 
     known = labels.filter(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
     sample = draw_sample(documents, known, bound).withColumn("text", features_of("text"))
     # The solver is sequential, and the sample's bound lets one task hold it.
-    fitted = sample.groupBy().applyInArrow(fit, "ratios binary, weights binary, b double").collect()
-    if not fitted:
-        return _fit([], np.zeros(0), cost)
-    *vectors, bias = fitted[0]
-    return QualityModel(*[np.frombuffer(vector, np.float32) for vector in vectors], bias)
+    fitted = sample.groupBy().applyInArrow(fit, "tables binary, bias double").collect()
+    return QualityModel(*fitted[0]) if fitted else _fit([], np.zeros(0), cost)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -123,7 +126,8 @@ def _fit(feature_sets: list[np.ndarray], classes: np.ndarray, cost: float) -> Qu
         examples.append((features.astype(np.int32), values.astype(np.float32)))
     signs = np.where(classes, 1, -1).astype(np.float32)[:, None]
     weights = fit_hinge(examples, signs, n_features + 1, cost, max_epochs=20)[:, 0]
-    return QualityModel(ratios, weights[:-1], float(weights[-1]))
+    steps = np.rint([ratios / _RATIO_STEP, weights[:-1] / _WEIGHT_STEP]).clip(-(2**15), 2**15 - 1)
+    return QualityModel(zstandard.compress(steps.astype(np.int16).tobytes()), float(weights[-1]))
 
 
 def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
@@ -132,7 +136,7 @@ def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     if not totals.all():
         return np.zeros(counts.shape[1], np.float32)
     bad, good = counts / totals + _SMOOTHING / totals.sum()
-    return np.log(good / bad).astype(np.float32)
+    return (np.rint(np.log(good / bad) / _RATIO_STEP) * _RATIO_STEP).astype(np.float32)
 
 
 def _scaled(rows: np.ndarray, features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
