@@ -6,26 +6,32 @@ however many records it had, so plain windows and arrays over a series are safe.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.functions.times import time_literal
 from demandloom.operators.cleaning import drop_missing
+from demandloom.operators.skew import task_count
 from demandloom.schema import DATE, DAY, DEMAND, KEYS
+from demandloom.sources.sizes import bounded_by, most_rows
+
+_FEW_COLUMNS = 4
 
 
 def latest_per_day(
     records: DataFrame, columns: Sequence[str], sequence: str = "record_id"
 ) -> DataFrame:
     """The ``columns`` of each series' last record of each ``usage_day``, nulls included."""
-    return (
-        drop_missing(records, KEYS)
-        .groupBy(*KEYS, F.to_date(DATE).alias(DAY))
-        .agg(*[F.max_by(name, sequence).alias(name) for name in columns])
-    )
+    days = drop_missing(records, KEYS).groupBy(*KEYS, F.to_date(DATE).alias(DAY))
+    if len(columns) <= _FEW_COLUMNS:
+        return days.agg(*[F.max_by(name, sequence).alias(name) for name in columns])
+    # A struct costs a sort, but carries the sequence once, and sorted series compress far better.
+    return days.agg(F.max_by(F.struct(*columns), sequence).alias("at")).select(*KEYS, DAY, "at.*")
 
 
 def daily_demand(history: DataFrame) -> DataFrame:
@@ -45,6 +51,27 @@ def records_of_last_days(history: DataFrame, last_day: date, n_days: int) -> Dat
     return history.filter(F.col(DATE).between(time_literal(start), time_literal(end)))
 
 
+def spread_series(days: DataFrame) -> DataFrame:
+    """Deal whole series to tasks, which grow in number with the table instead of in size."""
+    return bounded_by(days, days.repartition(task_count(days), *KEYS))
+
+
+@contextmanager
+def kept_by_series(days: DataFrame) -> Iterator[DataFrame]:
+    """Shuffle once for all the windows, aggregates and joins by series within the block.
+
+    A staged table would forget how it is partitioned, so the rows stay on the executors' disks.
+    Spark computes a lost part again from ``days``.
+    """
+    kept = spread_series(days).sortWithinPartitions(*KEYS, DAY).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Plans can rely on the partitioning only once a pass has filled the cache.
+        most_rows(kept)
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def by_day() -> WindowSpec:
     """The window of a daily series in calendar order."""
     return Window.partitionBy(*KEYS).orderBy(F.unix_date(DAY))

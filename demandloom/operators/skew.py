@@ -35,6 +35,13 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that keeps every core busy and gives each about ``task_rows`` at most."""
+    spark = rows.sparkSession
+    needed = min(math.ceil(most_rows(rows) / task_rows(spark)), MAX_SLICES)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Where the large groups of a table are cut.

@@ -40,11 +40,12 @@ class OneStepModel:
     blend: Blend
 
     @classmethod
-    def fit(cls, train: DataFrame) -> OneStepModel:
-        """Learn from cleaned rows."""
+    def fit(cls, train: DataFrame, by_series: bool = False) -> OneStepModel:
+        """Learn from cleaned rows. Those that are already kept ``by_series`` stay in place."""
         days = with_weekday_factor(latest_per_day(train, [DEMAND], sequence="line_id"))
         factors = stage(days.groupBy(*KEYS).agg(by_weekday("factor", F.lit(1.0)).alias("factors")))
-        return cls(factors, Blend.fit(_with_estimates(train, factors), DEMAND, "base", _HINTS))
+        estimated = _with_estimates(train, factors, by_series)
+        return cls(factors, Blend.fit(estimated, DEMAND, "base", _HINTS))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OneStepModel:
@@ -58,9 +59,9 @@ class OneStepModel:
         StoredTable(spark, f"{folder}/factors").replace(self.factors)
         self.blend.save(spark, f"{folder}/blend")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, by_series: bool = False) -> DataFrame:
         """Add ``predicted_demand`` to all rows that follow one with a demand, in any series."""
-        estimated = _with_estimates(rows, self.factors)
+        estimated = _with_estimates(rows, self.factors, by_series)
         predicted = self.blend.estimate("base").alias("predicted_demand")
         return estimated.select(*rows.columns, predicted)
 
@@ -90,9 +91,9 @@ def predict_test_demand(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
-def _with_estimates(rows: DataFrame, factors: DataFrame) -> DataFrame:
+def _with_estimates(rows: DataFrame, factors: DataFrame, by_series: bool) -> DataFrame:
     factor = F.coalesce(F.get("factors", F.weekday(DATE)), F.lit(1.0))
-    rows = lookup_join(rows, factors, KEYS, reused=True).withColumn("factor", factor)
+    rows = lookup_join(rows, factors, KEYS, reused=not by_series).withColumn("factor", factor)
     adjusted = F.col(DEMAND) / F.col("factor")
 
     def earlier(window: WindowSpec) -> dict:

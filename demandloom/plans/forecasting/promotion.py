@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandloom.operators.cleaning import drop_missing
-from demandloom.operators.daily import by_day, latest_day
+from demandloom.operators.daily import by_day, kept_by_series, latest_day
 from demandloom.operators.joins import fill_from_lookup
 from demandloom.operators.quantiles import medians
 from demandloom.plans.forecasting.one_step import LEVEL_ROWS, OneStepModel
@@ -34,7 +34,10 @@ _DECISION = pa.schema(
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """Numbered versions of a one-step model, each saved in a subfolder of ``folder``."""
+    """Numbered versions of a one-step model, each saved in a subfolder of ``folder``.
+
+    Training and predicting pass over their days several times, so these should be kept by series.
+    """
 
     spark: SparkSession
     folder: str
@@ -42,7 +45,7 @@ class ModelRegistry:
     def train(self, version: int, days: DataFrame) -> None:
         """Save a model of these daily demands, its last training day, and each service's median."""
         path = f"{self.folder}/version-{version}"
-        OneStepModel.fit(_as_lines(days)).save(path)
+        OneStepModel.fit(_as_lines(days), by_series=True).save(path)
         training = days.agg(F.max(DAY).alias("last_training_day"))
         usual = medians(days, [DEMAND], ["service_type"])
         save_tables(path, {"training": training, "usual": usual})
@@ -50,10 +53,11 @@ class ModelRegistry:
     def predict(self, version: int, days: DataFrame, name: str) -> DataFrame:
         """Add a saved version's forecasts. A series' first day gets its service's median, or 0."""
         path = f"{self.folder}/version-{version}"
-        predicted = OneStepModel.load(self.spark, path).predict(_as_lines(days))
+        predicted = OneStepModel.load(self.spark, path).predict(_as_lines(days), by_series=True)
         predicted = predicted.select(*days.columns, F.col("predicted_demand").alias(name))
         usual = StoredTable(self.spark, f"{path}/usual").read().withColumnRenamed(DEMAND, name)
-        return fill_from_lookup(predicted, usual, ["service_type"]).fillna(0.0, [name])
+        filled = fill_from_lookup(predicted, usual, ["service_type"]).fillna(0.0, [name])
+        return bounded_by(days, filled)
 
 
 def run_trials(days: DataFrame, after: date, output: str) -> DataFrame:
@@ -63,6 +67,11 @@ def run_trials(days: DataFrame, after: date, output: str) -> DataFrame:
     on if its mean absolute error is lower. Saves ``models``, ``forecasts``, each quarter's errors
     and outcome as ``decisions``, and the version ``in_service`` at the end.
     """
+    with kept_by_series(days) as kept:
+        return _run_quarters(kept, after, output)
+
+
+def _run_quarters(days: DataFrame, after: date, output: str) -> DataFrame:
     spark, champion, decisions = days.sparkSession, 1, []
     registry = ModelRegistry(spark, f"{output}/models")
     forecasts = StoredTable(spark, f"{output}/forecasts")
@@ -71,11 +80,10 @@ def run_trials(days: DataFrame, after: date, output: str) -> DataFrame:
     quarters = days.filter(F.col(DAY) > after).groupBy(F.trunc(DAY, "quarter"))
     quarters = sorted(quarters.agg(F.min(DAY), F.max(DAY)).collect())
     for challenger, (_, first_day, last_day) in enumerate(quarters, start=1):
-        with scratch_scope():
+        with scratch_scope(), kept_by_series(_with_lead_in(days, first_day, last_day)) as rows:
             registry.train(challenger, bounded_by(days, days.filter(F.col(DAY) < first_day)))
-            rows = _with_lead_in(days, first_day, last_day)
             for role, version in zip(_ROLES, (challenger, champion)):
-                rows = registry.predict(version, stage(rows), f"{role}_forecast")
+                rows = registry.predict(version, rows, f"{role}_forecast")
             part = first_day.isoformat()
             forecasts.put(part, _shown(rows, challenger, champion).filter(F.col(DAY) >= first_day))
         misses = [F.avg(F.abs(F.col(f"{role}_forecast") - F.col(DEMAND))) for role in _ROLES]

@@ -43,11 +43,11 @@ class DailyStore:
         reason = F.when(F.isnull(DATE), "bad_date").when(~all_present(KEYS), "missing_key")
         rejected = type_fields(lines).withColumn("reason", reason).filter(F.isnotnull("reason"))
         rejected = rejected.select("line_id", "received_at", f"{RAW}.*", "reason")
-        latest = latest_per_day(series_lines(lines), ["line_id", *NUMBERS], sequence="line_id")
+        accepted = series_lines(lines).select(*KEYS, DATE, DAY, "line_id", *NUMBERS)
         run_together(
             lines.sparkSession,
             lambda: self.rejected_lines.put(load_name, rejected),
-            lambda: self.daily.merge(stage(latest), _keep_latest),
+            lambda: self.daily.merge(stage(accepted), _keep_latest),
         )
 
 
@@ -66,8 +66,9 @@ def merge_feed_into_history(
     return store.daily.read()
 
 
-def _keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _keep_latest(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Full join on the unique series days; the side with the higher line id gives the numbers."""
+    new = latest_per_day(lines, ["line_id", *NUMBERS], sequence="line_id")
     arrived = new.select(*KEYS, DAY, F.struct("line_id", *NUMBERS).alias("new"))
     is_newer = F.coalesce(F.col("new.line_id") > F.col("line_id"), F.isnotnull("new"))
     winners = {

@@ -65,6 +65,19 @@ def spark_jobs(spark):
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def spark_stages(spark):
+    """A list that holds, after the block, the metrics of each stage that it ran."""
+    context, stages = spark.sparkContext, []
+    with spark_jobs(spark) as jobs:
+        yield stages
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    attempts = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    stages += [attempt for attempt in attempts if attempt.numCompleteTasks()]
+
+
 def rows_written(folder):
     """The rows in all Parquet files below a folder, replaced ones included."""
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from demandloom.operators.skew import TASK_ROWS_SETTING
 from demandloom.plans.forecasting.geographies import forecast_geographies
 from demandloom.plans.forecasting.promotion import retrain_and_promote_models, run_trials
 from demandloom.plans.repair.keys import recover_missing_keys
@@ -18,6 +19,8 @@ from tests.support import (
     daily_frame,
     day,
     demand_by_day,
+    setting,
+    spark_stages,
     tuples,
     write_tables,
 )
@@ -104,6 +107,21 @@ def test_a_trial_sees_only_earlier_days_and_knows_what_to_say_of_new_series(spar
     assert run_trials(days, day(30), f"{tmp_path}/b").isEmpty()
 
 
+@pytest.mark.parametrize("limit", [200_000, 3_000], ids=["few_series", "too_many_to_broadcast"])
+def test_retraining_does_not_shuffle_the_past_again(spark, tmp_path, limit):
+    n_series, n_days = 3_200, 50
+    days = spark.range(n_series * n_days).selectExpr(
+        f"string(id % {n_series}) AS region",
+        "'Compute' AS service_type",
+        f"date_add(DATE '{day(0)}', int(id / {n_series})) AS usage_day",
+        "double(100 + id % 13) AS demand_units",
+    )
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with setting(spark, TASK_ROWS_SETTING, limit), spark_stages(spark) as stages:
+            assert run_trials(days, day(n_days - 2), str(tmp_path)).count() == n_series
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2 * n_series * n_days
+
+
 def test_hidden_keys_are_recovered(spark, data_dir):
     rows = recover_missing_keys(spark, data_dir).toPandas()
     hidden = rows.dropna(subset=[f"actual_{key}" for key in KEYS])
