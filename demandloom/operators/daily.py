@@ -16,22 +16,32 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.times import time_literal
 from demandloom.operators.cleaning import drop_missing
+from demandloom.operators.groups import aggregate_in_ranges
 from demandloom.operators.skew import task_count
 from demandloom.schema import DATE, DAY, DEMAND, KEYS
 from demandloom.sources.sizes import bounded_by, most_rows
 
-_FEW_COLUMNS = 4
-
 
 def latest_per_day(
     records: DataFrame, columns: Sequence[str], sequence: str = "record_id"
 ) -> DataFrame:
     """The ``columns`` of each series' last record of each ``usage_day``, nulls included."""
     days = drop_missing(records, KEYS).groupBy(*KEYS, F.to_date(DATE).alias(DAY))
-    if len(columns) <= _FEW_COLUMNS:
-        return days.agg(*[F.max_by(name, sequence).alias(name) for name in columns])
-    # A struct costs a sort, but carries the sequence once, and sorted series compress far better.
-    return days.agg(F.max_by(F.struct(*columns), sequence).alias("at")).select(*KEYS, DAY, "at.*")
+    return days.agg(*[F.max_by(name, sequence).alias(name) for name in columns])
+
+
+def aggregate_days(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate stored rows by series and day in one shuffle that also clusters them by month."""
+    dated = bounded_by(rows, rows.withColumn("_month", F.trunc(DAY, "month")))
+    return aggregate_in_ranges(dated, ["_month", *KEYS, DAY], *aggregates).drop("_month")
+
+
+def latest_in_ranges(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``latest_per_day``, but sizes the stored records first to keep every task small."""
+    most_rows(history)
+    keyed = bounded_by(history, drop_missing(history, KEYS).withColumn(DAY, F.to_date(DATE)))
+    days = aggregate_days(keyed, F.max_by(F.struct(*columns), "record_id").alias("at"))
+    return bounded_by(history, days.select(*KEYS, DAY, "at.*"))
 
 
 def daily_demand(history: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.operators.joins import lookup_join
-from demandloom.operators.skew import task_rows
+from demandloom.operators.skew import attach, hot_groups, task_count, task_rows
 from demandloom.sources.scratch import stage
 from demandloom.sources.sizes import bounded_by, most_bytes, most_rows
 
@@ -34,3 +34,18 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Method, large: Me
     in_memory = small(marked.filter(fits).drop("_size"))
     others = bounded_by(rows, stage(marked.filter(~fits).drop("_size")))
     return in_memory.unionByName(large(others))
+
+
+def aggregate_in_ranges(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate stored rows that have nearly as many groups as rows. Null keys form groups too.
+
+    A plain aggregate would hold or spill a whole input split to combine next to nothing. Here each
+    task gets a range of keys with about ``task_rows`` rows, so tasks grow in number with the table
+    instead of in size. Only the large groups are combined before the shuffle.
+    """
+    hot = hot_groups(rows, keys)
+    small = rows if hot is None else attach(rows, hot, keys, "left_anti")
+    ranged = small.repartitionByRange(task_count(rows), *keys).groupBy(*keys).agg(*aggregates)
+    if hot is None:
+        return ranged
+    return ranged.union(attach(rows, hot, keys, "left_semi").groupBy(*keys).agg(*aggregates))

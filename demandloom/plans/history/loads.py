@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.concurrency import run_together
 from demandloom.functions.values import all_present
-from demandloom.operators.daily import latest_per_day
+from demandloom.operators.daily import aggregate_days, latest_in_ranges
 from demandloom.operators.feed import RAW, series_lines, type_fields
 from demandloom.schema import DATE, DAY, KEYS, NUMBERS
 from demandloom.sources.replay import as_loads
@@ -24,7 +24,8 @@ class DailyStore:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.daily = PartitionedTable(spark, f"{output}/daily", F.trunc(DAY, "month"))
+        month = F.trunc(DAY, "month")
+        self.daily = PartitionedTable(spark, f"{output}/daily", month, clustered=True)
         self.rejected_records = StoredTable(spark, f"{output}/rejected_records")
         self.rejected_lines = StoredTable(spark, f"{output}/rejected_lines")
 
@@ -32,7 +33,7 @@ class DailyStore:
         """Start from the last record of each series and day."""
         unkeyed = history.filter(~all_present(KEYS))
         rejected = unkeyed.withColumn("reason", F.lit("missing_key"))
-        latest = latest_per_day(history, ["record_id", *NUMBERS])
+        latest = latest_in_ranges(history, ["record_id", *NUMBERS])
         rows = _with_status(latest.withColumn("line_id", F.lit(None).cast("long")))
         self.rejected_records.replace(rejected)
         self.daily.replace(rows)
@@ -43,7 +44,7 @@ class DailyStore:
         reason = F.when(F.isnull(DATE), "bad_date").when(~all_present(KEYS), "missing_key")
         rejected = type_fields(lines).withColumn("reason", reason).filter(F.isnotnull("reason"))
         rejected = rejected.select("line_id", "received_at", f"{RAW}.*", "reason")
-        accepted = series_lines(lines).select(*KEYS, DATE, DAY, "line_id", *NUMBERS)
+        accepted = series_lines(lines).select(*KEYS, DAY, "line_id", *NUMBERS)
         run_together(
             lines.sparkSession,
             lambda: self.rejected_lines.put(load_name, rejected),
@@ -67,15 +68,12 @@ def merge_feed_into_history(
 
 
 def _keep_latest(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Full join on the unique series days; the side with the higher line id gives the numbers."""
-    new = latest_per_day(lines, ["line_id", *NUMBERS], sequence="line_id")
-    arrived = new.select(*KEYS, DAY, F.struct("line_id", *NUMBERS).alias("new"))
-    is_newer = F.coalesce(F.col("new.line_id") > F.col("line_id"), F.isnotnull("new"))
-    winners = {
-        name: F.when(is_newer, F.col(f"new.{name}")).otherwise(F.col(name))
-        for name in ("line_id", *NUMBERS)
-    }
-    return _with_status(stored.join(arrived, [*KEYS, DAY], "full").withColumns(winners))
+    """The highest line id gives each series day its numbers; on a tie the stored row stays."""
+    stored = stored.drop("status").withColumn("is_stored", F.lit(True))
+    both = stored.unionByName(lines, allowMissingColumns=True)
+    winner = F.max_by(F.struct("line_id", *NUMBERS), F.struct("line_id", "is_stored"))
+    days = aggregate_days(both, F.max("record_id").alias("record_id"), winner.alias("winner"))
+    return _with_status(days.select("*", "winner.*"))
 
 
 def _with_status(rows: DataFrame) -> DataFrame:

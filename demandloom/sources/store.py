@@ -191,11 +191,17 @@ class PartitionedTable(StoredTable):
 
     A merge rewrites only the parts that its changes fall into. The expression must be non-null
     and have few values, made of characters that need no escaping in a path.
+
+    Rows are shuffled by part before they are written, unless they come ``clustered``: in tasks of
+    moderate size that each hold few parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column, clustered: bool = False
+    ) -> None:
         super().__init__(spark, path)
         self._partition = partition.cast("string")
+        self._clustered = clustered
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts that ``rows`` fall into."""
@@ -240,8 +246,9 @@ class PartitionedTable(StoredTable):
 
     def _save_parts(self, rows: DataFrame) -> dict[str, str]:
         folder = self._new_folder()
+        rows = rows.withColumn(_PART, self._partition)
         # Rebalancing gathers small parts into few files, and splits large ones over many tasks.
-        balanced = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        balanced = rows if self._clustered else rows.hint("rebalance", _PART)
         balanced.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}

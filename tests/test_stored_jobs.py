@@ -4,16 +4,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandloom.operators.cleaning import drop_missing
+from demandloom.operators.skew import TASK_ROWS_SETTING
 from demandloom.plans.features.leak_free import TrainStatistics, leak_free_features
 from demandloom.plans.history.corrections import CorrectedHistory
 from demandloom.plans.history.feature_refresh import FeatureStore, refresh_corrected_features
 from demandloom.plans.history.loads import DailyStore
 from demandloom.plans.quality.validation import validate_feed
-from demandloom.schema import FEED_SCHEMA, KEYS
+from demandloom.schema import FEED_SCHEMA, HISTORY_SCHEMA, KEYS
 from demandloom.sources.folders import Folder
 from demandloom.sources.store import StoredTable
 from demandloom.sources.tables import read_corrections, read_feed, read_history
-from tests.support import assert_same_rows, at, by_sql, frame, rows_written, run_sql
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_sql,
+    day,
+    frame,
+    rows_written,
+    run_sql,
+    setting,
+    spark_stages,
+)
 
 
 def stop(*_):
@@ -89,3 +100,22 @@ def test_saved_train_statistics_ignore_the_test_side(spark, awkward_dir, tmp_pat
     records = records.withColumn("demand_units", spoiled)
     refitted = TrainStatistics.fit(records).featurize(records).select(*features.columns)
     assert_same_rows(refitted.filter("split = 'train'"), features.filter("split = 'train'"))
+
+
+def test_the_daily_table_shuffles_each_day_once_however_often_it_is_restated(spark, tmp_path):
+    days = [(f"r{series}", n) for series in range(50) for n in range(60)]
+    places = list(enumerate(days + [("r0", 0)] * 3_000))
+    records = [(number, at(n), region, "Compute", 1.0) for number, (region, n) in places]
+    lines = [(number, at(n), str(day(n)), region, "Compute", "2") for number, (region, n) in places]
+    store = DailyStore(spark, tmp_path)
+    with setting(spark, TASK_ROWS_SETTING, 2_000):
+        with spark_stages(spark) as creating:
+            store.create(frame(spark, HISTORY_SCHEMA, records))
+        with spark_stages(spark) as merging:
+            store.merge_load(frame(spark, FEED_SCHEMA, lines), "load")
+    for stages, n_sides in [(creating, 1), (merging, 2)]:
+        assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.3 * n_sides * len(days)
+    last = {place: number for number, place in places}
+    expected = [(region, day(n), number, number, 2.0) for (region, n), number in last.items()]
+    shown = ["region", "usage_day", "record_id", "line_id", "demand_units"]
+    assert_same_rows(store.daily.read().select(shown), expected)
