@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.times import time_literal
 from demandloom.operators.cleaning import drop_missing
 from demandloom.operators.groups import aggregate_in_ranges
-from demandloom.operators.skew import task_count
+from demandloom.operators.skew import task_count, task_rows
 from demandloom.schema import DATE, DAY, DEMAND, KEYS
 from demandloom.sources.sizes import bounded_by, most_rows
 
@@ -66,6 +66,15 @@ def spread_series(days: DataFrame) -> DataFrame:
     return bounded_by(days, days.repartition(task_count(days), *KEYS))
 
 
+def spread_for_windows(days: DataFrame) -> DataFrame:
+    """Spread the series of a large table before a chain of windows.
+
+    A task holds its rows once for each sort in the chain, far more than the shuffled size by which
+    Spark would choose the number of tasks.
+    """
+    return spread_series(days) if most_rows(days) > task_rows(days.sparkSession) else days
+
+
 @contextmanager
 def kept_by_series(days: DataFrame) -> Iterator[DataFrame]:
     """Shuffle once for all the windows, aggregates and joins by series within the block.

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.values import clamp, ratio, sorted_quantile
-from demandloom.operators.daily import days_around, latest_per_day
+from demandloom.operators.daily import days_around, latest_in_ranges, spread_for_windows
 from demandloom.plans.forecasting.blend import Blend
 from demandloom.plans.forecasting.seasonal import idle_chance, with_weekday_factor
 from demandloom.schema import COST, DAY, DEMAND, KEYS
 from demandloom.sources.scratch import stage
+from demandloom.sources.sizes import bounded_by
 from demandloom.sources.tables import read_history
 
 HIDDEN_DAYS = (5, 15, 25)
@@ -29,6 +30,7 @@ def learn_fills(days: DataFrame) -> DataFrame:
     demand, so the days that have one can teach how far to trust each hint.
     """
     factor, base = F.col("factor"), F.col("base")
+    days = spread_for_windows(days)
     surroundings = (
         with_weekday_factor(days.withColumn("busy", F.nullifzero(DEMAND)), "busy")
         .withColumn("units_per_dollar", ratio(F.col("busy"), F.col(COST)))
@@ -67,9 +69,10 @@ def learn_fills(days: DataFrame) -> DataFrame:
 
 def impute_demand_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the history's missing demands and three hidden days a month, beside their ``actual``."""
-    days = latest_per_day(read_history(spark, data_dir), [DEMAND, COST])
+    days = latest_in_ranges(read_history(spark, data_dir), [DEMAND, COST])
     visible = F.when(~F.dayofmonth(DAY).isin(*HIDDEN_DAYS), F.col(DEMAND))
-    filled = learn_fills(days.withColumns({"actual": F.col(DEMAND), DEMAND: visible}))
+    masked = days.withColumns({"actual": F.col(DEMAND), DEMAND: visible})
+    filled = learn_fills(bounded_by(days, masked))
     return filled.select(*KEYS, DAY, "actual", "median_fill", "learned_fill")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandloom.functions.values import clamp, ratio, sorted_quantile
-from demandloom.operators.daily import by_day, days_around, days_earlier
+from demandloom.operators.daily import by_day, days_around, days_earlier, spread_for_windows
 from demandloom.operators.quantiles import estimated_quantiles
 from demandloom.schema import DAY, DEMAND, KEYS
 from demandloom.sources.scratch import stage
@@ -95,7 +95,7 @@ def forecast_demand(
     Returns:
         Keys, ``forecast_day``, ``last_week_mean``, the median ``forecast`` and the bounds.
     """
-    fitted = stage(_fit(days.filter(F.col(DAY) <= origin)))
+    fitted = stage(_fit(spread_for_windows(days.filter(F.col(DAY) <= origin))))
     errors = _error_percentiles(fitted, n_weeks=math.ceil(horizon / 7))
     weekday = F.weekday("forecast_day")
     future = (

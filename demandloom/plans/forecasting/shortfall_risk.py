@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.values import clamp, ratio
-from demandloom.operators.daily import by_day, days_around, latest_day, latest_per_day
+from demandloom.operators.daily import (
+    by_day,
+    days_around,
+    latest_day,
+    latest_per_day,
+    spread_for_windows,
+)
 from demandloom.plans.forecasting.seasonal import LEVEL_DAYS, moving_median, with_weekday_factor
 from demandloom.schema import CAPACITY, DAY, DEMAND, KEYS
 from demandloom.sources.scratch import output_folder, stage
@@ -32,6 +38,7 @@ def risk_inputs(days: DataFrame, last_training_day: date) -> DataFrame:
     capacity known so far. A mostly idle series is judged by its busy days. Weekday factors are
     learned from the training days alone.
     """
+    days = spread_for_windows(days)
     training_demand = F.when(F.col(DAY) <= last_training_day, F.col(DEMAND))
     before = by_day().rowsBetween(Window.unboundedPreceding, -1)
     recent = by_day().rowsBetween(-LEVEL_DAYS, -1)

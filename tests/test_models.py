@@ -35,6 +35,7 @@ from tests.support import (
     demand_by_day,
     frame,
     setting,
+    spark_stages,
     tuples,
     write_tables,
 )
@@ -232,6 +233,21 @@ def test_learned_fills_never_see_hidden_demand(spark, awkward_dir, tmp_path):
     assert_same_rows(found.drop("actual"), impute_demand_learned(spark, spoiled).drop("actual"))
 
 
+def test_learned_fills_take_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    limit, n_series = 200, 20 * spark.sparkContext.defaultParallelism
+    records = [
+        (n, at(n // n_series), f"r{n % n_series}", "Compute", 100.0 + n % 13, 150.0, 8.0)
+        for n in range(40 * n_series)
+    ]
+    folder = write_tables(tmp_path, demand_history=records)
+    with setting(spark, TASK_ROWS_SETTING, limit), spark_stages(spark) as stages:
+        found = tuples(impute_demand_learned(spark, folder))
+    writing = [stage for stage in stages if stage.outputRecords()]
+    assert 0 < max(stage.outputRecords() / stage.numCompleteTasks() for stage in writing) <= limit
+    assert len(found) == 4 * n_series
+    assert_same_rows(found, impute_demand_learned(spark, folder))
+
+
 def test_weekly_shapes_form_four_tight_clusters(spark, data_dir, tmp_path):
     rows = cluster_weekly_shapes(spark, data_dir, tmp_path).orderBy(*KEYS, "day_of_week").toPandas()
     expected = []
