@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.functions.parsing import quoted
 from demandloom.functions.times import time_literal
 from demandloom.sources.csv_files import CsvTable, fingerprint
 from demandloom.sources.folders import Folder
@@ -75,7 +76,9 @@ def as_stream(
             placed = rows.withColumn("_source", F.spark_partition_id())
             rows = placed.repartitionByRange(n_files, *order, "_source").drop("_source")
         elif len(rows.inputFiles()) < n_batches:
-            rows = rows.repartition(max(spark.sparkContext.defaultParallelism, n_batches))
+            # Dealing rows in turn, unlike by their hash, would first sort each split in memory.
+            n_files = max(spark.sparkContext.defaultParallelism, n_batches)
+            rows = rows.repartition(n_files, *map(quoted, rows.columns))
         table.replace(rows, tag)
     folder = Folder(spark, table.folders()[0])
     names = folder.names()

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandloom.operators.cleaning import drop_missing
+from demandloom.operators.daily import aggregate_days
 from demandloom.operators.feed import series_lines
+from demandloom.operators.groups import aggregate_in_ranges
+from demandloom.operators.skew import task_count
 from demandloom.schema import DAY, DEMAND, KEYS
 from demandloom.sources.replay import replay_feed, replay_readings
-from demandloom.sources.scratch import output_folder
+from demandloom.sources.scratch import output_folder, stage
 from demandloom.sources.store import PartitionedTable, StoredTable
-from demandloom.streaming.running import first_arrivals, start
+from demandloom.streaming.running import start
 
 MAX_RELATIVE_DIFFERENCE = 0.1
 
+_READING = (DAY, "reading_id", *KEYS, "metered_total")
+
 
 def reconcile(
     readings: DataFrame, lines: DataFrame, output: str, interval: str | None = None
@@ -23,21 +28,35 @@ def reconcile(
     """Keep the table ``series_days``, stored by month, with what each side says about a day.
 
     A join of the two streams would have to buffer every row forever, as nothing may be dropped for
-    being late. Instead both sides are folded into one stored row per series and day.
+    being late. Instead both sides are folded into one stored row per series and day. The readings
+    counted so far are kept by day in the table ``seen_readings``, not in the executors' memory.
     """
-    table = PartitionedTable(lines.sparkSession, f"{output}/series_days", F.trunc(DAY, "month"))
+    spark, month = lines.sparkSession, F.trunc(DAY, "month")
+    table = PartitionedTable(spark, f"{output}/series_days", month, clustered=True)
+    seen = PartitionedTable(spark, f"{output}/seen_readings", F.col(DAY), clustered=True)
     usable = drop_missing(readings, [*KEYS, "read_at", DEMAND]).select(
         "reading_id", *KEYS, F.to_date("read_at").alias(DAY), F.col(DEMAND).alias("metered_total")
     )
-    metered = first_arrivals(usable).drop("reading_id")
     reported = series_lines(lines).select(
         *KEYS, DAY, "line_id", F.col(DEMAND).alias("reported_demand")
     )
-    counted = metered.withColumn("n_readings", F.lit(1))
-    both = counted.unionByName(reported, allowMissingColumns=True)
+    both = usable.unionByName(reported, allowMissingColumns=True)
 
     def apply_batch(rows: DataFrame, name: str) -> None:
-        table.merge(rows, _fold, name)
+        if seen.has_tag(name):
+            return
+        is_reading = F.isnotnull("metered_total")
+        arrived = rows.filter(is_reading).select(*_READING)
+        days = seen.parts_of(arrived)
+        known = stage(_mark_new(seen.read(days) if seen.exists() else arrived.limit(0), arrived))
+        metered = known.filter("is_new").select(*KEYS, DAY, "metered_total")
+        counted = metered.withColumn("n_readings", F.lit(1))
+        reports = rows.filter(~is_reading).select(*reported.columns)
+        table.merge(counted.unionByName(reports, allowMissingColumns=True), _fold, name)
+        # Noting them last lets a batch that is repeated after a stop find the same readings new.
+        if days:
+            by_day = known.repartitionByRange(task_count(known), DAY, "reading_id")
+            seen.replace_parts(days, by_day.drop("is_new"), name)
 
     return start(both, output, apply_batch, interval)
 
@@ -65,14 +84,17 @@ def stream_reconcile_readings(
     return verdicts(StoredTable(spark, f"{output}/series_days").read())
 
 
+def _mark_new(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each distinct reading of both tables, and whether it ``is_new``: not among those seen."""
+    both = seen.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+    return aggregate_in_ranges(both, _READING, F.bool_and("is_new").alias("is_new"))
+
+
 def _fold(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy(*KEYS, DAY)
-        .agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.sum("metered_total").alias("metered_total"),
-            F.max("line_id").alias("line_id"),
-            F.max_by("reported_demand", "line_id").alias("reported_demand"),
-        )
+    return aggregate_days(
+        stored.unionByName(new),
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("metered_total").alias("metered_total"),
+        F.max("line_id").alias("line_id"),
+        F.max_by("reported_demand", "line_id").alias("reported_demand"),
     )

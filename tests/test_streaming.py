@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandloom.catalog import find_jobs
+from demandloom.operators.skew import TASK_ROWS_SETTING
 from demandloom.schema import FEED_SCHEMA, READINGS_SCHEMA
 from demandloom.sources.folders import Folder
 from demandloom.sources.store import StoredTable
@@ -15,6 +16,7 @@ from demandloom.streaming.feed_cleaning import stream_clean_feed
 from demandloom.streaming.gap_watch import stream_gap_watch, watch_gaps
 from demandloom.streaming.latest_features import serve_latest_features
 from demandloom.streaming.overloads import track_overloads
+from demandloom.streaming.reconciliation import reconcile, verdicts
 from demandloom.streaming.utilization import track_utilization
 from tests.support import (
     arrow_table,
@@ -23,6 +25,7 @@ from tests.support import (
     by_sql,
     day,
     rows_written,
+    setting,
     tuples,
     write_tables,
 )
@@ -98,6 +101,25 @@ def test_one_clock_far_in_the_future_costs_no_other_reading(spark, tmp_path):
     assert tuples(incidents) == [("east", "Compute", at(0, 1), at(0, 2), 2, 10)]
 
 
+def test_reconciling_holds_neither_old_readings_nor_a_whole_month_in_a_task(spark, tmp_path):
+    limit, places = 400, list(enumerate((f"r{n % 100}", n // 100) for n in range(2_000)))
+    readings = [(number, at(n), at(n), region, "Compute", 10.0) for number, (region, n) in places]
+    lines = [(number, at(n), str(day(n)), region, "Compute", "9") for number, (region, n) in places]
+    repeated = readings + readings[:1] * 1_000
+    for new_readings, new_lines in [([], lines[:500]), (readings[:900], lines), (repeated, [])]:
+        metered = deliver(spark, tmp_path / "readings", READINGS_SCHEMA, new_readings)
+        reported = deliver(spark, tmp_path / "lines", FEED_SCHEMA, new_lines)
+        with setting(spark, TASK_ROWS_SETTING, limit):
+            query = reconcile(metered, reported, tmp_path / "out")
+            query.awaitTermination()
+    table = StoredTable(spark, tmp_path / "out/series_days")
+    expected = [(region, "Compute", day(n), 1, 10.0, 9.0, "match") for _, (region, n) in places]
+    assert_same_rows(verdicts(table.read()), expected)
+    files = [path for folder in table.folders() for path in Path(folder).glob("*.parquet")]
+    assert max(pq.read_metadata(path).num_rows for path in files) <= limit
+    assert not query.lastProgress.stateOperators
+
+
 def test_the_quarantine_holds_the_undated_lines_as_they_came(spark, awkward_dir, tmp_path):
     stream_clean_feed(spark, awkward_dir, tmp_path)
     undated = {row[0] for row in tuples(by_sql(awkward_dir, "type_feed_fields")) if not row[1]}
