@@ -133,5 +133,8 @@ def _parse_iso(text: Column) -> Column:
 
 
 def _first_present(readings: list[Column]) -> Column:
-    """Unlike a coalesce, this isn't fused with later steps into a method too large to compile."""
-    return F.get(F.array_compact(F.array(*readings)), 0)
+    """The first non-null reading. Later ones aren't tried, as a pattern that fails is very slow.
+
+    Unlike a bare coalesce, this isn't fused with later steps into a method too large to compile.
+    """
+    return F.get(F.array_compact(F.array(F.coalesce(*readings))), 0)

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from demandloom.functions import parsing
 from demandloom.functions.parsing import MISSING_TOKENS, first_fitting_layout, present
 from demandloom.functions.times import epoch_micros, from_epoch_micros
 from demandloom.operators.cleaning import coerce_numeric, parse_time
@@ -103,3 +104,15 @@ def test_epoch_micros_are_exact_across_clock_changes_and_centuries(spark):
     micros = epoch_micros(F.col("time"))
     rows = frame(spark, "time timestamp_ntz", zip(times)).select(micros, from_epoch_micros(micros))
     assert tuples(rows) == [((t - datetime(1970, 1, 1)) // datetime.resolution, t) for t in times]
+
+
+def test_a_layout_is_tried_only_on_dates_that_no_earlier_one_reads(spark, monkeypatch):
+    parse_iso = parsing._parse_iso
+
+    def refuse_dates_already_read(text):
+        return parse_iso(F.when(text == "01-31-2024", F.raise_error("read twice")).otherwise(text))
+
+    monkeypatch.setattr(parsing, "_parse_iso", refuse_dates_already_read)
+    expected = {"01-31-2024": datetime(2024, 1, 31), "2024-02-01": datetime(2024, 2, 1), "x": None}
+    parsed = parse_time(texts(spark, expected), "text", ["MM-dd-yyyy", parsing.ISO_LAYOUT])
+    assert dict(tuples(parsed)) == expected
