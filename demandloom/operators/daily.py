@@ -82,6 +82,10 @@ def kept_by_series(days: DataFrame) -> Iterator[DataFrame]:
     A staged table would forget how it is partitioned, so the rows stay on the executors' disks.
     Spark computes a lost part again from ``days``.
     """
+    # Spark would partition by the value of a constant key instead of by its column, and then
+    # shuffle again for every pass. A condition that always holds keeps each key a column.
+    always = F.pmod(F.hash(DAY), 1) == 0
+    days = bounded_by(days, days.withColumns({key: F.when(always, F.col(key)) for key in KEYS}))
     kept = spread_series(days).sortWithinPartitions(*KEYS, DAY).persist(StorageLevel.DISK_ONLY)
     try:
         # Plans can rely on the partitioning only once a pass has filled the cache.
