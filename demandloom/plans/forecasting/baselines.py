@@ -54,7 +54,13 @@ def fit_linear_model(inputs: DataFrame) -> LinearRegressionModel | None:
     if train.isEmpty():
         return None
     # Only dependent terms need iterations, and those run on the small normal equations.
-    return LinearRegression(labelCol=DEMAND, solver="normal", maxIter=1000, tol=1e-15).fit(train)
+    regression = LinearRegression(labelCol=DEMAND, solver="normal", maxIter=1000, tol=1e-15)
+    model = regression.fit(train)
+    if not model.summary.totalIterations:
+        return model
+    # Iterations can stall short of the optimum; a vanishing ridge allows a direct solution.
+    direct = regression.setRegParam(1e-9).fit(train)
+    return min(model, direct, key=lambda fitted: fitted.summary.rootMeanSquaredError)
 
 
 def describe_linear_model(model: LinearRegressionModel | None, inputs: DataFrame) -> DataFrame:
